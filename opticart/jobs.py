@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opticart.plans import reports
+from opticart.plans import analytics, reports
 from opticart.sources.tables import load_tables
 
 
@@ -64,3 +64,58 @@ def peak_demand_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suppliers_covering_all_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.suppliers_covering_all_brands(_db(spark, tables_dir))
+
+
+# Further analyses -------------------------------------------------------------------------------------
+
+
+def quarterly_revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.quarterly_revenue_rollup(_db(spark, tables_dir))
+
+
+def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.basket_pairs(_db(spark, tables_dir))
+
+
+def payment_method_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.payment_method_by_year(_db(spark, tables_dir))
+
+
+def customer_age_gender_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_age_gender_profile(_db(spark, tables_dir))
+
+
+def supplier_cost_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.supplier_cost_trend(_db(spark, tables_dir))
+
+
+def best_sellers_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.best_sellers_by_age_band(_db(spark, tables_dir))
+
+
+def staff_sales_vs_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.staff_sales_vs_target(_db(spark, tables_dir))
+
+
+def stock_balance_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.stock_balance_by_product(_db(spark, tables_dir))
+
+
+def monthly_revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_by_brand(_db(spark, tables_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_lifetime_value(_db(spark, tables_dir))
+
+
+def warranty_attach_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.warranty_attach_rate(_db(spark, tables_dir))
+
+
+def sale_value_discrepancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sale_value_discrepancy(_db(spark, tables_dir))
+
+
+def prescription_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.prescription_conversion(_db(spark, tables_dir))

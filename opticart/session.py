@@ -26,6 +26,7 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName("opticart").config("spark.ui.enabled", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
