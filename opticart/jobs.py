@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opticart.plans import analytics, reports
+from opticart.plans import analytics, quality, reports
+from opticart.session import work_dir
+from opticart.sources import tables
 from opticart.sources.tables import load_tables
 
 
@@ -119,3 +121,43 @@ def sale_value_discrepancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prescription_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.prescription_conversion(_db(spark, tables_dir))
+
+
+# Audits and table listings ---------------------------------------------------------------------------
+
+
+def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.primary_key_violations(_db(spark, tables_dir))
+
+
+def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.foreign_key_violations(_db(spark, tables_dir))
+
+
+def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.type_violations(_db(spark, tables_dir))
+
+
+def normalise_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.normalise_contacts(_db(spark, tables_dir))
+
+
+def duplicate_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_fact_rows(_db(spark, tables_dir))
+
+
+def late_recorded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_recorded_rows(_db(spark, tables_dir))
+
+
+def prescription_code_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.prescription_code_mismatches(_db(spark, tables_dir))
+
+
+def record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.record_summary(_db(spark, tables_dir))
+
+
+def build_junction_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three junction tables to a new folder and return them, read back, stacked."""
+    return tables.build_junction_tables(_db(spark, tables_dir), work_dir(spark, "junctions"))
