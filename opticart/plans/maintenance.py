@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opticart.operators import changes
+from opticart.operators import changes, hierarchy
 from opticart.operators.relational import scalar
 from opticart.session import work_dir
 from opticart.sources.schema import EARLIEST_PLAUSIBLE_DOB, TABLES
@@ -124,3 +124,14 @@ def upsert_purchase_corrections(spark: SparkSession, tables_dir: str, cutoff=DEF
     merged_path = os.path.join(work_dir(spark, "buys_details-merged"), "buys_details")
     _write(changes.merge_by_key(current, batch, PURCHASE_KEY), merged_path)
     return changes.upsert_actions(current, batch, PURCHASE_KEY)
+
+
+def supervisor_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's chain status, depth and top supervisor."""
+    return hierarchy.supervisor_hierarchy(load_tables(spark, tables_dir)["employee"])
+
+
+def team_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and value sold by each employee together with everyone below them."""
+    db = load_tables(spark, tables_dir)
+    return hierarchy.team_sales_rollup(db["employee"], db["sells_details"], db["product"])

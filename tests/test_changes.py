@@ -127,3 +127,30 @@ def test_latest_per_key_tie_break(spark):
     df = spark.createDataFrame([tuple(r.get(c) for c in spec.column_names) for r in rows], spec.schema)
     (r,) = changes.latest_per_key(df, list(spec.key)).collect()
     assert r.payment_method is None and r.recorded_at == ts("2024-01-05 00:00:00")
+
+
+@pytest.mark.parametrize("name", ["supervisor_hierarchy", "team_sales_rollup"])
+def test_hierarchy_matches_recursive_sql(spark, name):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = getattr(maintenance, name)(spark, tables_dir).collect()
+    _, want = duck_rows(reference_sql(name), tables_dir)
+    assert_same_rows(got, want)
+
+
+def test_hierarchy_statuses_on_a_long_chain_and_cycles(spark):
+    from opticart.operators.hierarchy import supervisor_hierarchy
+
+    chain = [{"emp_person_id": i, "supervisor_emp_person_id": i - 1 if i > 1 else None} for i in range(1, 40)]
+    odd = [
+        {"emp_person_id": 100, "supervisor_emp_person_id": 100},  # supervises themself
+        {"emp_person_id": 101, "supervisor_emp_person_id": 102},
+        {"emp_person_id": 102, "supervisor_emp_person_id": 101},
+        {"emp_person_id": 103, "supervisor_emp_person_id": 101},  # leads into a cycle
+        {"emp_person_id": 104, "supervisor_emp_person_id": 999},  # names nobody
+        {"emp_person_id": 105, "supervisor_emp_person_id": 104},
+    ]
+    db = make_db(spark, employee=chain + odd)
+    got = {r.emp_person_id: (r.status, r.depth, r.top_emp_person_id) for r in supervisor_hierarchy(db["employee"]).collect()}
+    assert got[39] == ("ok", 38, 1) and got[1] == ("ok", 0, 1)
+    assert got[100] == got[101] == got[103] == ("cycle", None, None)
+    assert got[104] == ("dangling", 0, 104) and got[105] == ("dangling", 1, 104)
