@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opticart.plans import analytics, quality, reports
+from opticart.plans import analytics, quality, reports, sketches
 from opticart.session import work_dir
 from opticart.sources import tables
 from opticart.sources.tables import load_tables
@@ -161,3 +161,26 @@ def record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_junction_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three junction tables to a new folder and return them, read back, stacked."""
     return tables.build_junction_tables(_db(spark, tables_dir), work_dir(spark, "junctions"))
+
+
+# Approximate answers ---------------------------------------------------------------------------------
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_monthly(_db(spark, tables_dir))
+
+
+def approx_sale_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_sale_value_quantiles(_db(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_products(_db(spark, tables_dir))
+
+
+def stratified_purchase_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.stratified_purchase_sample(_db(spark, tables_dir))
+
+
+def approx_product_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_product_buyers(_db(spark, tables_dir))
