@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opticart.plans import analytics, quality, reports, sketches
+from opticart.plans import analytics, models, quality, reports, sketches
 from opticart.session import work_dir
 from opticart.sources import tables
 from opticart.sources.tables import load_tables
@@ -184,3 +184,26 @@ def stratified_purchase_sample(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_product_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_product_buyers(_db(spark, tables_dir))
+
+
+# Learned models -------------------------------------------------------------------------------------
+
+
+def warranty_claim_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.warranty_claim_model(_db(spark, tables_dir))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_demand_forecast(_db(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_segments(_db(spark, tables_dir))
+
+
+def customer_product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_product_affinity(_db(spark, tables_dir))
+
+
+def store_staffing_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.store_staffing_model(_db(spark, tables_dir))
