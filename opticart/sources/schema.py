@@ -35,12 +35,8 @@ class TableSpec:
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType(
-            [
-                T.StructField(c.name, c.dtype, nullable=c.name not in self.key)
-                for c in self.columns
-            ]
-        )
+        """Read schema of the raw extract: every field nullable, since audits must see null keys too."""
+        return T.StructType([T.StructField(c.name, c.dtype, nullable=True) for c in self.columns])
 
     def column(self, name: str) -> Column:
         for c in self.columns:

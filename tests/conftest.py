@@ -11,7 +11,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from opticart.session import build_session
 
-    session = build_session("local[*]", shuffle_partitions=8)
+    session = build_session("local[*]", shuffle_partitions=8, extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
