@@ -207,3 +207,7 @@ def customer_product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def store_staffing_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.store_staffing_model(_db(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.forecast_backtest(_db(spark, tables_dir))

@@ -118,16 +118,25 @@ def top_staff_per_quarter(db: Mapping[str, DataFrame], top_n: int = 3) -> DataFr
         F.sum("quantity").alias("total_qty"),
         F.sum(F.col("quantity") * F.col("price")).alias("total_value"),
     )
-    by_qty = rank_within(
+    # Each ranking is filtered on its own rank, so Spark limits every quarter to top_n rows per task before
+    # the shuffle (a window group limit); the two short lists are then matched on (quarter, seller).
+    by_qty = per_seller.withColumn("qty_rank", rank_within(
         ["quarter_label"],
         [F.desc_nulls_first("total_qty"), F.desc_nulls_first("total_value"), F.asc("emp_person_id")],
-    )
-    by_value = rank_within(
+    )).where(F.col("qty_rank") <= top_n)
+    by_value = per_seller.withColumn("value_rank", rank_within(
         ["quarter_label"],
         [F.desc_nulls_first("total_value"), F.desc_nulls_first("total_qty"), F.asc("emp_person_id")],
-    )
-    ranked = per_seller.select("*", by_qty.alias("qty_rank"), by_value.alias("value_rank")).where(
-        (F.col("qty_rank") <= top_n) | (F.col("value_rank") <= top_n)
+    )).where(F.col("value_rank") <= top_n)
+    ranked = by_qty.join(
+        by_value.select("quarter_label", "emp_person_id", "value_rank",
+                        F.col("total_qty").alias("_v_qty"), F.col("total_value").alias("_v_value")),
+        ["quarter_label", "emp_person_id"], "full",
+    ).select(
+        "quarter_label", "emp_person_id",
+        F.coalesce(F.col("total_qty"), F.col("_v_qty")).alias("total_qty"),
+        F.coalesce(F.col("total_value"), F.col("_v_value")).alias("total_value"),
+        "qty_rank", "value_rank",
     )
     result = ranked.join(db["employee"].select("emp_person_id", "emp_id"), "emp_person_id").select(
         "quarter_label",

@@ -49,3 +49,10 @@ def stream_stock_shortfalls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_purchase_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.incremental_purchase_load(spark, tables_dir, work_dir(spark, "incremental-purchases"))
+
+
+def too_late_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines the daily totals drop as recorded too late, per purchase day (their side output)."""
+    state = work_dir(spark, "stream-daily-sales")
+    purchases.stream_daily_sales(spark, tables_dir, state)
+    return purchases.too_late_counts(spark, state)

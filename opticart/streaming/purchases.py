@@ -290,43 +290,70 @@ def first_shortfall(daily: DataFrame) -> DataFrame:
 
 # Incremental load of the current purchase table ------------------------------------------------------------
 
+MANIFEST_SCHEMA = T.StructType([T.StructField("month", T.StringType()), T.StructField("version", T.LongType())])
+
+
 def incremental_purchase_load(
     spark: SparkSession, source_dir: str, state_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep one current row per purchase key (newest ``recorded_at``) as files arrive.
 
-    Each micro-batch is reduced to its newest row per key and merged with the previous version of the
-    current table into a new version folder named by the batch id.  A replayed batch rewrites the same
-    version from the same inputs; the newest complete version is the current table.  The merge rule is
-    associative and commutative, so batch boundaries and arrival order do not change the result.
+    The current table is stored by purchase month, copy-on-write: a micro-batch is reduced to its newest row
+    per key, merged only with the months it touches, and those months are written as a new version; a
+    manifest per batch (one row per month, bounded by the calendar) names each month's current version.
+    A key lives in one month, so it is written once per version.  A replayed batch rebuilds the same
+    version from the previous manifest, and the merge rule is associative and commutative, so batch
+    boundaries and arrival order do not change the result.
     """
     checkpoint, output = _paths(state_dir)
     key = list(BUYS.key)
     lines = read_stream(spark, source_dir, "buys_details", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_version(spark, output, before=batch_id)
-        incoming = latest_per_key(batch, key)
-        merged = incoming if previous is None else latest_per_key(previous.unionByName(incoming), key)
-        merged.write.mode("overwrite").parquet(os.path.join(output, f"v={batch_id:012d}"))
+        manifest = _manifest(spark, output, before=batch_id)
+        incoming = latest_per_key(batch, key).withColumn("month", year_month(F.col("buy_date"))).cache()
+        touched = [r.month for r in incoming.select("month").distinct().collect()]
+        merged = incoming
+        previous = [m for m in touched if m in manifest]
+        if previous:
+            old = _read_months(spark, output, {m: manifest[m] for m in previous})
+            merged = latest_per_key(old.unionByName(incoming.drop("month")), key).withColumn(
+                "month", year_month(F.col("buy_date"))
+            )
+        merged.write.mode("overwrite").partitionBy("month").parquet(os.path.join(output, "parts", f"v={batch_id:012d}"))
+        manifest.update({m: batch_id for m in touched})
+        spark.createDataFrame(sorted(manifest.items()), MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(output, "manifest", f"v={batch_id:012d}")
+        )
+        incoming.unpersist()
 
     run_available(lines.writeStream.foreachBatch(merge), checkpoint)
-    current = _latest_version(spark, output)
-    return current if current is not None else spark.createDataFrame([], BUYS.schema)
+    manifest = _manifest(spark, output)
+    if not manifest:
+        return spark.createDataFrame([], BUYS.schema)
+    return _read_months(spark, output, manifest)
+
+
+def _read_months(spark: SparkSession, output: str, versions: dict) -> DataFrame:
+    paths = [os.path.join(output, "parts", f"v={v:012d}", f"month={m}") for m, v in versions.items()]
+    return spark.read.schema(BUYS.schema).parquet(*paths)
 
 
-def _latest_version(spark: SparkSession, output: str, before: int | None = None) -> DataFrame | None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(output)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
+def _manifest(spark: SparkSession, output: str, before: int | None = None) -> dict:
+    """Month -> version of the newest committed manifest (older than ``before`` when given)."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(os.path.join(output, "manifest"))
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
     versions = []
-    for status in fs.listStatus(jvm_path):
+    for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             number = int(name[2:])
             if before is None or number < before:
                 versions.append(number)
     if not versions:
-        return None
-    return spark.read.schema(BUYS.schema).parquet(os.path.join(output, f"v={max(versions):012d}"))
+        return {}
+    path = os.path.join(output, "manifest", f"v={max(versions):012d}")
+    return {r.month: r.version for r in spark.read.schema(MANIFEST_SCHEMA).parquet(path).collect()}
