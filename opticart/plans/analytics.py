@@ -95,9 +95,12 @@ def basket_pairs(db: Mapping[str, DataFrame], min_baskets: int = 20) -> DataFram
 
 def payment_method_by_year(db: Mapping[str, DataFrame]) -> DataFrame:
     """Usage of each conformed payment method per year, with its share of the year's lines."""
-    usage = db["buys_details"].groupBy(
-        F.year("buy_date").alias("buy_year"), fold_payment_method(F.col("payment_method")).alias("method")
-    ).agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("cust_person_id").alias("distinct_customers"))
+    per_customer = db["buys_details"].groupBy(
+        F.year("buy_date").alias("buy_year"), fold_payment_method(F.col("payment_method")).alias("method"), "cust_person_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    usage = per_customer.groupBy("buy_year", "method").agg(
+        F.sum("n").cast("long").alias("lines"), F.count("cust_person_id").alias("distinct_customers")
+    )
     year_total = F.sum("lines").over(Window.partitionBy("buy_year"))
     return usage.select(
         "buy_year", "method", "lines", "distinct_customers", (F.col("lines") / year_total).cast("double").alias("share")
@@ -243,13 +246,20 @@ def monthly_revenue_by_brand(db: Mapping[str, DataFrame]) -> DataFrame:
 
 def customer_lifetime_value(db: Mapping[str, DataFrame]) -> DataFrame:
     """Lines, units, spend, first and last purchase and distinct products of every customer."""
-    per_customer = db["buys_details"].groupBy("cust_person_id").agg(
+    per_product = db["buys_details"].groupBy("cust_person_id", "product_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("long").alias("units"),
-        F.sum("total_sale_value").cast("decimal(38,2)").alias("spend"),
+        F.sum("quantity").alias("units"),
+        F.sum("total_sale_value").alias("spend"),
         F.min("buy_date").alias("first_buy"),
         F.max("buy_date").alias("last_buy"),
-        F.count_distinct("product_id").alias("distinct_products"),
+    )
+    per_customer = per_product.groupBy("cust_person_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("spend").cast("decimal(38,2)").alias("spend"),
+        F.min("first_buy").alias("first_buy"),
+        F.max("last_buy").alias("last_buy"),
+        F.count("product_id").alias("distinct_products"),
     )
     return (
         db["shop_customer"].select("cust_person_id", "cust_id")

@@ -94,9 +94,8 @@ def top_models_by_age(
 ) -> DataFrame:
     """The ``top_n`` most-bought models among customers aged ``min_age``..``max_age`` on ``as_of``."""
     people = eligible_customers(db, as_of, min_age, max_age).select(F.col("person_id").alias("cust_person_id"))
-    lines = db["buys_details"].select("cust_person_id", "product_id", "quantity").join(
-        people, "cust_person_id", "left_semi"
-    )
+    per_pair = db["buys_details"].groupBy("cust_person_id", "product_id").agg(F.sum("quantity").alias("quantity"))
+    lines = per_pair.join(people, "cust_person_id", "left_semi")
     by_model = (
         _units_per_product(lines)
         .join(db["product"].select("product_id", "model"), "product_id")
@@ -226,9 +225,12 @@ def seasonal_sellouts(db: Mapping[str, DataFrame]) -> DataFrame:
 
 def top_payment_method(db: Mapping[str, DataFrame], top_n: int = 1) -> DataFrame:
     """The most used payment method (exact text) and how many distinct customers used it."""
-    usage = db["buys_details"].groupBy("payment_method").agg(
-        F.count(F.lit(1)).alias("usage_count"),
-        F.count_distinct("cust_person_id").alias("distinct_customers"),
+    # Lines per (method, customer) first, then per method: two partial aggregations instead of the
+    # row-duplicating expansion a distinct count beside a plain count would need.
+    per_customer = db["buys_details"].groupBy("payment_method", "cust_person_id").agg(F.count(F.lit(1)).alias("n"))
+    usage = per_customer.groupBy("payment_method").agg(
+        F.sum("n").cast("long").alias("usage_count"),
+        F.count("cust_person_id").alias("distinct_customers"),
     )
     order = [F.desc_nulls_last("usage_count"), F.asc_nulls_last("payment_method")]
     return with_fallback_row(top_k(usage, order, top_n), (NO_DATA, 0, 0)).orderBy(*order)
