@@ -22,7 +22,14 @@ from pyspark.sql.window import Window
 from opticart.functions.expressions import fold_payment_method, year_month
 from opticart.operators.changes import latest_per_key
 from opticart.sources.schema import TABLES
-from opticart.streaming.runner import Changelog, changelog_sink, read_appended, read_stream, run_available
+from opticart.streaming.runner import (
+    Changelog,
+    changelog_sink,
+    committed_versions,
+    read_appended,
+    read_stream,
+    run_available,
+)
 
 BUYS = TABLES["buys_details"]
 
@@ -341,19 +348,9 @@ def _read_months(spark: SparkSession, output: str, versions: dict) -> DataFrame:
 
 def _manifest(spark: SparkSession, output: str, before: int | None = None) -> dict:
     """Month -> version of the newest committed manifest (older than ``before`` when given)."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(os.path.join(output, "manifest"))
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return {}
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            number = int(name[2:])
-            if before is None or number < before:
-                versions.append(number)
+    root = os.path.join(output, "manifest")
+    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
     if not versions:
         return {}
-    path = os.path.join(output, "manifest", f"v={max(versions):012d}")
+    path = os.path.join(root, f"v={versions[-1]:012d}")
     return {r.month: r.version for r in spark.read.schema(MANIFEST_SCHEMA).parquet(path).collect()}

@@ -33,27 +33,64 @@ def run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers N of the ``v=N`` folders under ``root`` whose write completed (a ``_SUCCESS`` marker)."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
 class Changelog:
     """Rows emitted per micro-batch, keyed; the current value of a key is its row from the latest batch.
 
     Fed by a stateful aggregation in update mode, it holds every key's running result without rewriting
-    unchanged keys, and reading it back is one partial aggregation per key.
+    unchanged keys.  Every ``compact_every`` batches the current values are also written as a snapshot, so
+    reading the current state touches one snapshot and the batches after it (pruned by batch id), not the
+    whole history.  Snapshots are rebuilt identically when a batch is replayed.
     """
 
-    def __init__(self, path: str, key: Sequence[str], schema: T.StructType):
+    def __init__(self, path: str, key: Sequence[str], schema: T.StructType, compact_every: int = 50):
         self.path = path
         self.key = list(key)
         self.schema = schema
+        self.compact_every = compact_every
+
+    @property
+    def _log(self) -> str:
+        return os.path.join(self.path, "log")
+
+    @property
+    def _snapshots(self) -> str:
+        return os.path.join(self.path, "snapshots")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(self._log, f"batch_id={batch_id}"))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            spark = batch.sparkSession
+            snapshot = self.current(spark, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(os.path.join(self._snapshots, f"v={batch_id:012d}"))
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         with_batch = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
-            log = spark.read.schema(with_batch).parquet(self.path)
+            log = spark.read.schema(with_batch).parquet(self._log)
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        bases = [v for v in committed_versions(spark, self._snapshots) if upto is None or v < upto]
+        if bases:
+            base = bases[-1]
+            snapshot = spark.read.schema(self.schema).parquet(os.path.join(self._snapshots, f"v={base:012d}"))
+            log = snapshot.withColumn("batch_id", F.lit(base).cast("long")).unionByName(log.where(F.col("batch_id") > base))
         values = [c for c in self.schema.fieldNames() if c not in self.key]
         latest = log.groupBy(*self.key).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
         return latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values])

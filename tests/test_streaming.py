@@ -82,3 +82,19 @@ def test_incremental_load_ignores_arrival_order(spark, tmp_path):
     _, want = duck_rows(reference_sql("incremental_purchase_load"), src)
     assert_same_rows(got, want)
     assert len({(r.cust_person_id, r.product_id, r.buy_date) for r in got}) == len(got)
+
+
+def test_changelog_snapshots_keep_the_current_values(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from opticart.streaming.runner import Changelog
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = Changelog(str(tmp_path / "log"), ["k"], schema, compact_every=2)
+    for batch_id in range(5):  # key 0 changes every batch, key batch_id appears once
+        rows = [(0, batch_id), (batch_id + 10, batch_id)]
+        log.write(spark.createDataFrame(rows, schema), batch_id)
+    got = sorted(tuple(r) for r in log.current(spark).collect())
+    assert got == [(0, 4), (10, 0), (11, 1), (12, 2), (13, 3), (14, 4)]
+    assert os.path.isdir(tmp_path / "log" / "snapshots" / "v=000000000003")
+    assert sorted(tuple(r) for r in log.current(spark, upto=2).collect()) == [(0, 2), (10, 0), (11, 1), (12, 2)]
