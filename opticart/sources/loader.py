@@ -146,3 +146,32 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFram
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def bulk_load(
+    table: DataFrame, rows: DataFrame, name: str, parents: Mapping[str, DataFrame], out_path: str
+) -> DataFrame:
+    """Append rows given by position to a loaded table, keeping only rows that pass every declared rule.
+
+    ``rows`` carries the table's columns in declared order under any names; they are renamed and cast to
+    the declared types, checked together with the existing rows (a new row may not repeat an existing key)
+    and against the loaded ``parents``.  The grown table is written to ``out_path``; the returned frame
+    lists the new rows with their ``broken_rule`` (null when loaded).
+    """
+    spec = TABLES[name]
+    typed = rows.toDF(*spec.column_names).select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
+    refs = dict(LOAD_ORDER)[name]
+    checked = settle_table(table.unionByName(typed), spec, parents, refs)
+    if name == "employee":
+        checked = _supervisor_check(checked)
+    new_rows = typed.groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_new"))
+    # Null-safe match on every column: rows with nulls must find their own verdict too.
+    verdict = new_rows.alias("n").join(
+        checked.alias("c"), [F.col(f"n.{c}").eqNullSafe(F.col(f"c.{c}")) for c in spec.column_names], "left"
+    ).select(*[F.col(f"n.{c}").alias(c) for c in spec.column_names], F.col("c._problem").alias("broken_rule"))
+    checkpoint_root(table.sparkSession)
+    verdict = verdict.checkpoint(eager=True)
+    accepted = verdict.where(F.col("broken_rule").isNull()).select(*spec.column_names)
+    existing = table.join(accepted.select(*spec.key), list(spec.key), "left_anti")
+    existing.unionByName(accepted).write.mode("overwrite").parquet(out_path)
+    return verdict
