@@ -70,3 +70,15 @@ def test_bulk_load_by_position_rejects_repeated_keys_and_orphans(spark, tmp_path
     got = {r.cust_person_id: r.broken_rule for r in verdict.collect()}
     assert got == {2: None, 1: "duplicate_key", 9: "orphan:cust_person_id"}
     assert sorted(r.cust_person_id for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [1, 2]
+
+
+def test_load_counts_match_reference_sql(spark, tmp_path):
+    from compare import assert_same_rows, duck_rows
+
+    from opticart.plans.reference_sql import reference_sql
+
+    for folder in ("sf0.01", "odd"):
+        src = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        got = load_raw_tables(spark, src, str(tmp_path / folder)).collect()
+        _, want = duck_rows(reference_sql("load_raw_tables"), src)
+        assert_same_rows(got, want)
