@@ -123,6 +123,14 @@ def prescription_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.prescription_conversion(_db(spark, tables_dir))
 
 
+def warranty_claim_rate_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.warranty_claim_rate_by_period(_db(spark, tables_dir))
+
+
+def stock_days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.stock_days_of_cover(_db(spark, tables_dir))
+
+
 # Audits and table listings ---------------------------------------------------------------------------
 
 

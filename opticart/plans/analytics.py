@@ -20,7 +20,8 @@ from opticart.functions.expressions import (
     ten_year_band,
     year_month,
 )
-from opticart.operators.relational import rank_within
+from opticart.operators.relational import rank_within, scalar
+from opticart.plans.models import period_months
 from opticart.plans.reports import DEFAULT_AS_OF
 
 
@@ -336,6 +337,54 @@ def prescription_conversion(db: Mapping[str, DataFrame], days: int = 90) -> Data
     )
 
 
+
+
+def warranty_claim_rate_by_period(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Claim rate of labelled warranty plans per conformed length in months (lifetime and unknown apart).
+
+    A plan is labelled when its trimmed, lower-cased status is claimed, active or expired.
+    """
+    status = F.lower(F.trim(F.col("status")))
+    text = F.lower(F.col("period"))
+    length = (
+        F.when(text.contains("lifetime"), F.lit("lifetime"))
+        .when(period_months(F.col("period")).isNotNull(), period_months(F.col("period")).cast("int").cast("string"))
+        .otherwise(F.lit("unknown"))
+    )
+    plans = db["warranty"].dropDuplicates(["warr_no"]).where(status.isin("claimed", "active", "expired"))
+    return (
+        plans.groupBy(length.alias("period_months"))
+        .agg(F.count(F.lit(1)).alias("plans"), F.count(F.when(status == "claimed", 1)).alias("claimed"))
+        .withColumn("claim_rate", F.col("claimed") / F.col("plans"))
+        .orderBy("period_months")
+    )
+
+
+def stock_days_of_cover(db: Mapping[str, DataFrame], window_days: int = 90) -> DataFrame:
+    """Per catalogue product: units on hand (all deliveries minus all purchases), the mean daily units
+    bought over the last ``window_days`` days of purchase data, and how many days the stock would last.
+
+    Days of cover is null when nothing was bought in the window or nothing is on hand.
+    """
+    last_day = F.lit(scalar(db["buys_details"], F.max("buy_date")))
+    recent = db["buys_details"].where(F.col("buy_date") > F.date_sub(last_day, window_days)).groupBy("product_id").agg(
+        F.sum("quantity").alias("recent")
+    )
+    supplied = db["supplies_details"].groupBy("product_id").agg(F.sum("quantity").alias("supplied"))
+    bought = db["buys_details"].groupBy("product_id").agg(F.sum("quantity").alias("bought"))
+    on_hand = F.coalesce(F.col("supplied"), F.lit(0)) - F.coalesce(F.col("bought"), F.lit(0))
+    rate = F.coalesce(F.col("recent"), F.lit(0)) / F.lit(float(window_days))
+    return (
+        db["product"].select("product_id", "model")
+        .join(supplied, "product_id", "left").join(bought, "product_id", "left").join(recent, "product_id", "left")
+        .select(
+            "product_id", "model", on_hand.cast("long").alias("on_hand"), rate.alias("daily_units"),
+            F.when((rate > 0) & (on_hand > 0), on_hand / rate).alias("days_of_cover"),
+        )
+        .orderBy("product_id")
+    )
+
+
 ANALYSES = {
     "quarterly_revenue_rollup": quarterly_revenue_rollup,
     "basket_pairs": basket_pairs,
@@ -350,5 +399,6 @@ ANALYSES = {
     "warranty_attach_rate": warranty_attach_rate,
     "sale_value_discrepancy": sale_value_discrepancy,
     "prescription_conversion": prescription_conversion,
+    "warranty_claim_rate_by_period": warranty_claim_rate_by_period,
+    "stock_days_of_cover": stock_days_of_cover,
 }
-
