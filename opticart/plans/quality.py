@@ -44,6 +44,11 @@ def distinct_rows_with_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def key_text_sql(cols: list[str]) -> str:
+    """SQL form of :func:`key_text`."""
+    return "concat_ws('|', " + ", ".join(f"coalesce(CAST(`{c}` AS STRING), 'NULL')" for c in cols) + ")"
+
+
 def primary_key_violations(db: Mapping[str, DataFrame], tables=TABLE_NAMES) -> DataFrame:
     """Key values that have a null part or are held by more than one row, in every table."""
     parts = []
@@ -52,14 +57,14 @@ def primary_key_violations(db: Mapping[str, DataFrame], tables=TABLE_NAMES) -> D
         per_key = distinct_rows_with_copies(db[name]).groupBy(*key).agg(
             F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
         )
-        null_part = F.greatest(*[F.col(c).isNull() for c in key]) if len(key) > 1 else F.col(key[0]).isNull()
+        null_part = " OR ".join(f"`{c}` IS NULL" for c in key)
         parts.append(
-            per_key.where(null_part | (F.col("rows") > 1)).select(
-                F.lit(name).alias("table_name"),
-                key_text(key).alias("key_text"),
-                F.col("rows").cast("long").alias("rows"),
-                F.col("distinct_rows").cast("long").alias("distinct_rows"),
-                F.when(null_part, "null_key").otherwise("duplicate_key").alias("problem"),
+            per_key.where(f"({null_part}) OR rows > 1").selectExpr(
+                f"'{name}' AS table_name",
+                f"{key_text_sql(key)} AS key_text",
+                "CAST(rows AS BIGINT) AS rows",
+                "CAST(distinct_rows AS BIGINT) AS distinct_rows",
+                f"CASE WHEN {null_part} THEN 'null_key' ELSE 'duplicate_key' END AS problem",
             )
         )
     return _union_all(parts)
@@ -70,38 +75,38 @@ def foreign_key_violations(db: Mapping[str, DataFrame], references=REFERENCES) -
     parts = []
     for ref in references:
         (child_col,), (parent_col,) = ref.columns, ref.parent_columns
-        values = db[ref.child].where(F.col(child_col).isNotNull()).groupBy(F.col(child_col).alias("_v")).agg(
+        values = db[ref.child].selectExpr(f"`{child_col}` AS _v").where("_v IS NOT NULL").groupBy("_v").agg(
             F.count(F.lit(1)).alias("child_rows")
         )
-        parents = db[ref.parent].select(F.col(parent_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        parents = db[ref.parent].selectExpr(f"`{parent_col}` AS _v").where("_v IS NOT NULL").distinct()
         parts.append(
-            values.join(parents, "_v", "left_anti").select(
-                F.lit(f"{ref.child}.{child_col}->{ref.parent}.{parent_col}").alias("reference"),
-                F.col("_v").cast("string").alias("orphan_value"),
-                F.col("child_rows").cast("long"),
+            values.join(parents, "_v", "left_anti").selectExpr(
+                f"'{ref.child}.{child_col}->{ref.parent}.{parent_col}' AS reference",
+                "CAST(_v AS STRING) AS orphan_value",
+                "CAST(child_rows AS BIGINT) AS child_rows",
             )
         )
     return _union_all(parts)
 
 
-def _type_rules(name: str) -> list[tuple[str, str, Column]]:
-    """(column, rule, violating condition) for every declared rule of a table."""
+def _type_rules(name: str) -> list[tuple[str, str, str]]:
+    """(column, rule, violating condition as a SQL expression) for every declared rule of a table."""
     rules = []
     for col in TABLES[name].columns:
-        c = F.col(col.name)
+        c = f"`{col.name}`"
         if isinstance(col.dtype, T.StringType) and col.max_len is not None:
-            rules.append((col.name, "too_long", F.length(c) > col.max_len))
+            rules.append((col.name, "too_long", f"length({c}) > {col.max_len}"))
         elif isinstance(col.dtype, T.IntegerType):
             lo, hi = QUANTITY_RANGE
-            rules.append((col.name, "out_of_range", (c < lo) | (c > hi)))
+            rules.append((col.name, "out_of_range", f"({c} < {lo} OR {c} > {hi})"))
         elif isinstance(col.dtype, T.DecimalType):
             bound = 10 ** (col.dtype.precision - col.dtype.scale)
-            rules.append((col.name, "out_of_range", F.abs(c) >= bound))
+            rules.append((col.name, "out_of_range", f"abs({c}) >= {bound}"))
         elif isinstance(col.dtype, T.DateType):
-            bad = c > F.lit(LATEST_PLAUSIBLE_DATE).cast("date")
+            bad = f"{c} > DATE'{LATEST_PLAUSIBLE_DATE}'"
             if col.name == "dob":
-                bad = bad | (c < F.lit(EARLIEST_PLAUSIBLE_DOB).cast("date"))
-            rules.append((col.name, "implausible_date", bad))
+                bad += f" OR {c} < DATE'{EARLIEST_PLAUSIBLE_DOB}'"
+            rules.append((col.name, "implausible_date", f"({bad})"))
     return rules
 
 
@@ -109,7 +114,8 @@ def type_violations(db: Mapping[str, DataFrame], tables=TABLE_NAMES) -> DataFram
     """Counts of values breaking declared lengths, numeric ranges or date sanity, per table, column and rule.
 
     One scan per table: every rule becomes a conditional count and a conditional minimum in a single
-    aggregate, whose one row is then unpivoted.
+    aggregate, whose one row is then unpivoted with ``stack``.  The rules are written as SQL expressions,
+    which keeps building the plan cheap for wide tables.
     """
     parts = []
     for name in tables:
@@ -118,19 +124,14 @@ def type_violations(db: Mapping[str, DataFrame], tables=TABLE_NAMES) -> DataFram
             continue
         aggs = []
         for i, (col, _, bad) in enumerate(rules):
-            hit = F.coalesce(bad, F.lit(False))
-            aggs += [F.count(F.when(hit, 1)).alias(f"n{i}"), F.min(F.when(hit, F.col(col))).cast("string").alias(f"e{i}")]
-        one = db[name].agg(*aggs)
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"),
-                     F.col(f"n{i}").alias("violations"), F.col(f"e{i}").alias("example"))
-            for i, (col, rule, _) in enumerate(rules)
-        ]))
+            hit = f"coalesce({bad}, false)"
+            aggs += [f"count(CASE WHEN {hit} THEN 1 END) AS n{i}", f"CAST(min(CASE WHEN {hit} THEN `{col}` END) AS STRING) AS e{i}"]
+        cells = ", ".join(f"'{col}', '{rule}', n{i}, e{i}" for i, (col, rule, _) in enumerate(rules))
         parts.append(
-            one.select(stacked.alias("r")).select(
-                F.lit(name).alias("table_name"), "r.column_name", "r.rule",
-                F.col("r.violations").cast("long").alias("violations"), "r.example",
-            ).where(F.col("violations") > 0)
+            db[name].selectExpr(*aggs).selectExpr(
+                f"'{name}' AS table_name", f"stack({len(rules)}, {cells}) AS (column_name, rule, violations, example)"
+            ).selectExpr("table_name", "column_name", "rule", "CAST(violations AS BIGINT) AS violations", "example")
+            .where("violations > 0")
         )
     return _union_all(parts)
 
