@@ -53,3 +53,11 @@ def test_staffing_model_one_row_per_month(db):
     out = models.store_staffing_model(db)
     months = db["sells_details"].select(F.date_format("date_sold", "yyyy-MM")).distinct().count()
     assert out.count() == months
+
+
+def test_dense_ids_are_consecutive_and_unique(spark):
+    df = spark.range(0, 5000, 7, numPartitions=6).select((F.col("id") * 1_000_003).alias("k")).unionByName(
+        spark.range(0, 5000, 7, numPartitions=3).select((F.col("id") * 1_000_003).alias("k")))
+    ids = models.dense_ids(df, "k", "i").collect()
+    assert sorted(r.i for r in ids) == list(range(len(ids)))
+    assert len({r.k for r in ids}) == len(ids) == df.distinct().count()
