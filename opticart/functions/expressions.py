@@ -60,12 +60,19 @@ def quarter_start(d: Column) -> Column:
     return F.trunc(d, "quarter")
 
 
+def shift_months(d: Column, months: int) -> Column:
+    """``d`` moved by ``months`` calendar months; the last day of a month maps to the last day of the
+    target month (30 November minus three months is 31 August), other days as ``add_months``."""
+    moved = F.add_months(d, months)
+    return F.when(d == F.last_day(d), F.last_day(moved)).otherwise(moved)
+
+
 def previous_quarter_bounds(as_of) -> tuple[Column, Column]:
     """Half-open date range [start, end) of the calendar quarter holding ``as_of`` minus three months.
 
     A range (rather than a test on a formatted label) reaches the Parquet scan as a pushed filter.
     """
-    start = F.trunc(F.add_months(as_date(as_of), -3), "quarter")
+    start = F.trunc(shift_months(as_date(as_of), -3), "quarter")
     return start, F.add_months(start, 3)
 
 
