@@ -131,6 +131,10 @@ def stock_days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.stock_days_of_cover(_db(spark, tables_dir))
 
 
+
+def supplier_sell_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.supplier_sell_through(_db(spark, tables_dir))
+
 # Audits and table listings ---------------------------------------------------------------------------
 
 

@@ -385,6 +385,37 @@ def stock_days_of_cover(db: Mapping[str, DataFrame], window_days: int = 90) -> D
     )
 
 
+def supplier_sell_through(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Per supplier: deliveries, how many were followed by a purchase of the product, and the mean and
+    longest days from delivery to that product's next purchase (a purchase on the delivery day counts).
+
+    The same as-of lookup as prescription conversion: deliveries and the product's distinct purchase days
+    form one date-ordered sequence per product (bounded by the calendar), and each delivery reads the next
+    purchase day at or after it.
+    """
+    deliveries = db["supplies_details"].where(F.col("supply_date").isNotNull()).select(
+        "product_id", F.col("supply_date").alias("day"), F.lit(0).alias("kind"), "supplier_id"
+    )
+    purchase_days = db["buys_details"].select("product_id", F.col("buy_date").alias("day")).distinct().select(
+        "product_id", "day", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("supplier_id")
+    )
+    following = Window.partitionBy("product_id").orderBy("day", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    marked = deliveries.unionByName(purchase_days).withColumn(
+        "next_sale", F.min(F.when(F.col("kind") == 1, F.col("day"))).over(following)
+    ).where(F.col("kind") == 0)
+    days = F.datediff(F.col("next_sale"), F.col("day"))
+    return (
+        marked.groupBy("supplier_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count("next_sale").alias("sold_after"),
+            F.avg(days).alias("mean_days_to_sale"),
+            F.max(days).cast("int").alias("max_days_to_sale"),
+        )
+        .orderBy("supplier_id")
+    )
+
+
 ANALYSES = {
     "quarterly_revenue_rollup": quarterly_revenue_rollup,
     "basket_pairs": basket_pairs,
@@ -401,4 +432,5 @@ ANALYSES = {
     "prescription_conversion": prescription_conversion,
     "warranty_claim_rate_by_period": warranty_claim_rate_by_period,
     "stock_days_of_cover": stock_days_of_cover,
+    "supplier_sell_through": supplier_sell_through,
 }
