@@ -19,3 +19,12 @@ def test_record_summary_counts_stored_rows(spark):
     got = {r.table_name: r.row_count for r in tables.record_summary(src).collect()}
     assert list(got) == list(TABLE_NAMES)
     assert got["person"] == src["person"].count()
+
+
+def test_command_line_lists_every_job():
+    from opticart.__main__ import available
+
+    names = set(available())
+    assert {"brand_profitability", "load_raw_tables", "run_report_suite", "stream_daily_sales",
+            "delete_persons_with_rules", "warranty_claim_model"} <= names
+    assert "report_suite_job" not in names
