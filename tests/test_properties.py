@@ -64,3 +64,16 @@ def test_reports_survive_repartitioning(spark):
         fn = reports.REPORTS[name]
         # Double sums may differ in the last bit with the summation order; compare within 1e-9.
         assert_same_rows(fn(shuffled).collect(), fn(db).collect(), ordered=True)
+
+
+@PROPS
+@given(pairs=st.lists(st.tuples(st.integers(0, 10**12), st.integers(1, 10**9)), min_size=1, max_size=20))
+def test_ratio_half_up_matches_decimal_rounding(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from opticart.functions.expressions import ratio_half_up
+
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r.q for r in df.select(ratio_half_up(F.col("n"), F.col("d"), 2, 38).alias("q")).collect()]
+    want = [(Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for n, d in pairs]
+    assert got == want
