@@ -111,7 +111,7 @@ def write_tables(db: Mapping[str, DataFrame], out_dir: str, names) -> dict[str,
 
 def create_tables(spark: SparkSession, namespace: str, location: str) -> DataFrame:
     """Create the twelve typed, empty tables as Parquet tables of the catalog under ``location``."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
     for n in TABLE_NAMES:
         spark.catalog.createTable(
             f"{namespace}.{n}", path=os.path.join(location, n), source="parquet", schema=TABLES[n].schema
