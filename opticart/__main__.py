@@ -44,7 +44,7 @@ def main(argv=None) -> None:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
-    run.add_argument("--master", default="local[*]")
+    run.add_argument("--master", default=None, help="e.g. local[*]; leave unset under spark-submit")
     args = parser.parse_args(argv)
 
     table = available()
@@ -57,7 +57,7 @@ def main(argv=None) -> None:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     from opticart.session import build_session
 
-    spark = build_session(args.master)
+    spark = build_session(args.master, shuffle_partitions=None if args.master is None else 8)
     result = table[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

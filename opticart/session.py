@@ -25,9 +25,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName("opticart").config("spark.ui.enabled", "false")
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int | None = 8, extra: dict | None = None
+) -> SparkSession:
+    """A session with the recommended settings.
+
+    Pass ``master=None`` and ``shuffle_partitions=None`` under ``spark-submit`` on a cluster, so that the
+    cluster's own master and partition count apply.
+    """
+    builder = SparkSession.builder.appName("opticart").config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.showConsoleProgress", "false")
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
