@@ -135,6 +135,10 @@ def stock_days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
 def supplier_sell_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.supplier_sell_through(_db(spark, tables_dir))
 
+
+def repeat_purchase_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.repeat_purchase_interval(_db(spark, tables_dir))
+
 # Audits and table listings ---------------------------------------------------------------------------
 
 

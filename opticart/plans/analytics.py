@@ -416,6 +416,33 @@ def supplier_sell_through(db: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def repeat_purchase_interval(db: Mapping[str, DataFrame], accuracy: int = 10_000) -> DataFrame:
+    """Per conformed category: how many repeat purchases there are and the days between a customer's
+    consecutive purchase days in that category (approximate median, rank error at most 1/``accuracy``;
+    exact mean).
+
+    Gaps come from each customer's distinct purchase days per category, ordered within the customer (a
+    sequence bounded by the calendar); the median is a mergeable quantile sketch, so a popular category is
+    combined map-side like any other.
+    """
+    days = (
+        db["buys_details"].select("cust_person_id", "product_id", "buy_date")
+        .join(db["product"].select("product_id", F.coalesce(F.lower(F.trim("category")), F.lit("unknown")).alias("category")), "product_id")
+        .select("cust_person_id", "category", "buy_date").distinct()
+    )
+    order = Window.partitionBy("cust_person_id", "category").orderBy("buy_date")
+    gaps = days.select("category", F.datediff("buy_date", F.lag("buy_date").over(order)).alias("gap")).where(F.col("gap").isNotNull())
+    return (
+        gaps.groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("repeats"),
+            F.percentile_approx("gap", 0.5, accuracy).cast("int").alias("median_days"),
+            F.avg("gap").alias("mean_days"),
+        )
+        .orderBy("category")
+    )
+
+
 ANALYSES = {
     "quarterly_revenue_rollup": quarterly_revenue_rollup,
     "basket_pairs": basket_pairs,
@@ -433,4 +460,5 @@ ANALYSES = {
     "warranty_claim_rate_by_period": warranty_claim_rate_by_period,
     "stock_days_of_cover": stock_days_of_cover,
     "supplier_sell_through": supplier_sell_through,
+    "repeat_purchase_interval": repeat_purchase_interval,
 }

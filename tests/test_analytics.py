@@ -8,8 +8,8 @@ from opticart.plans import analytics
 from opticart.plans.reference_sql import reference_sql
 from opticart.sources.tables import load_tables
 
-# basket_pairs has its own test below: at the default threshold the small folders hold no pair.
-NAMES = [n for n in analytics.ANALYSES if n != "basket_pairs"]
+# basket_pairs and the approximate repeat_purchase_interval have their own tests below.
+NAMES = [n for n in analytics.ANALYSES if n not in ("basket_pairs", "repeat_purchase_interval")]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -72,3 +72,27 @@ def test_sale_value_discrepancy_zero_expected(spark):
     )
     rows = analytics.sale_value_discrepancy(db).collect()
     assert sorted(r.cust_person_id for r in rows) == [1, 3]
+
+
+def test_repeat_interval_median_within_rank_bound(spark):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = analytics.repeat_purchase_interval(load_tables(spark, tables_dir)).collect()
+    sql = """
+        WITH days AS (
+            SELECT DISTINCT b.cust_person_id, coalesce(lower(trim(p.category)), 'unknown') AS category, b.buy_date
+            FROM buys_details b JOIN product p ON p.product_id = b.product_id)
+        SELECT category, date_diff('day', lag(buy_date) OVER (PARTITION BY cust_person_id, category ORDER BY buy_date), buy_date)
+        FROM days"""
+    _, gaps = duck_rows(sql, tables_dir)
+    by_cat = {}
+    for cat, gap in gaps:
+        if gap is not None:
+            by_cat.setdefault(cat, []).append(gap)
+    assert {r.category for r in rows} == set(by_cat)
+    for r in rows:
+        values = sorted(by_cat[r.category])
+        n = len(values)
+        assert r.repeats == n and r.mean_days == pytest.approx(sum(values) / n)
+        below = sum(1 for v in values if v < r.median_days)
+        at_most = sum(1 for v in values if v <= r.median_days)
+        assert below - 0.01 * n <= 0.5 * n <= at_most + 0.01 * n
