@@ -227,3 +227,7 @@ def store_staffing_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.forecast_backtest(_db(spark, tables_dir))
+
+
+def warranty_refund_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.warranty_refund_exposure(_db(spark, tables_dir))

@@ -61,3 +61,12 @@ def test_dense_ids_are_consecutive_and_unique(spark):
     ids = models.dense_ids(df, "k", "i").collect()
     assert sorted(r.i for r in ids) == list(range(len(ids)))
     assert len({r.k for r in ids}) == len(ids) == df.distinct().count()
+
+
+def test_refund_exposure_adds_up_over_active_plans(db):
+    out = models.warranty_refund_exposure(db).collect()
+    active = db["warranty"].where(F.lower(F.trim("status")) == "active")
+    assert sum(r.active_plans for r in out) == active.count()
+    refunds = active.agg(F.sum(F.col("refund_amt").cast("double"))).first()[0]
+    assert sum(r.refund_total or 0.0 for r in out) == pytest.approx(refunds)
+    assert all((r.expected_refunds or 0.0) <= (r.refund_total or 0.0) + 1e-6 for r in out)
