@@ -25,6 +25,19 @@ RECOMMENDED_CONF = {
 }
 
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this library from the folder the caller has it from.
+
+    Needed where the library is on the caller's path but not installed; the workers' own path stays.
+    """
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_ROOT not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [PACKAGE_ROOT, *paths]))
+
+
 def build_session(
     master: str | None = "local[*]", shuffle_partitions: int | None = 8, extra: dict | None = None
 ) -> SparkSession:
@@ -41,7 +54,9 @@ def build_session(
     builder = builder.config("spark.ui.showConsoleProgress", "false")
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    share_package(spark)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
