@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 
 def as_date(value) -> Column:
-    """A date literal from a ``date`` or an ISO ``yyyy-MM-dd`` string."""
+    """A date literal from a ``date`` or an ISO ``yyyy-MM-dd`` string; ``None`` is the day of the run."""
+    if value is None:
+        return F.current_date()
     if isinstance(value, Column):
         return value
     if isinstance(value, dt.datetime):
@@ -114,7 +116,7 @@ def null_safe_differs(a: Column, b: Column) -> Column:
 
 
 def ratio_half_up(num: Column, den: Column, scale: int = 2, precision: int = 10) -> Column:
-    """Exact ``num / den`` rounded half away from zero to ``scale`` places, for integral num >= 0, den > 0.
+    """Exact ``num / den`` rounded half away from zero to ``scale`` places, for integral num and den > 0.
 
     Uses integer division on decimal(38,0) so that no intermediate rounding can move a value across a
     rounding boundary.  Null when ``den`` is 0 or null.
@@ -122,5 +124,5 @@ def ratio_half_up(num: Column, den: Column, scale: int = 2, precision: int = 10)
     k = 10**scale
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    q = F.call_function("div", n * (2 * k) + d, d * 2)
+    q = F.call_function("div", F.abs(n) * (2 * k) + d, d * 2) * F.when(n < 0, -1).otherwise(1)
     return F.when(d != 0, (q.cast("decimal(38,0)") / F.lit(k)).cast(f"decimal({precision},{scale})"))

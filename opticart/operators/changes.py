@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opticart.plans.quality import key_text
-from opticart.sources.schema import TABLES, TableSpec
+from opticart.operators.relational import spread_nulls
+from opticart.sources.schema import REFERENCES, TABLES, TableSpec
 
 
 # Newest version per key --------------------------------------------------------------------------------
@@ -59,8 +60,8 @@ def insert_statuses(table: DataFrame, batch: DataFrame, spec: TableSpec, parents
     flagged = batch.join(existing, key, "left").join(repeats, key, "left")
     orphan = F.lit(False)
     for i, p in enumerate(parents):
-        keys = p.parent.select(F.col(p.parent_column).alias(p.column)).dropna().distinct().withColumn(f"_p{i}", F.lit(True))
-        flagged = flagged.join(keys, p.column, "left")
+        keys = p.parent.select(F.col(p.parent_column).cast("string").alias("_ref")).dropna().distinct().withColumn(f"_p{i}", F.lit(True))
+        flagged = flagged.withColumn("_ref", spread_nulls(p.column, key)).join(keys, "_ref", "left").drop("_ref")
         orphan = orphan | (F.col(p.column).isNotNull() & F.col(f"_p{i}").isNull())
     status = (
         F.when(null_key, "null_key")
@@ -123,6 +124,50 @@ def delete_rows(df: DataFrame, where: Column) -> DataFrame:
     return df.where(~F.coalesce(where, F.lit(False)))
 
 
+@dataclass
+class RuledDelete:
+    """The tables a delete changes, how many rows it removes from its own table, and how many rows forbid it."""
+
+    tables: dict[str, DataFrame]
+    deleted: int
+    blocking: int
+
+
+def delete_by_rules(db: Mapping[str, DataFrame], table: str, where: Column) -> RuledDelete:
+    """Delete the rows where ``where`` is true together with what the declared references ask for.
+
+    Cascading references delete their rows in turn, set-null references are cleared, and one row behind a
+    blocking reference refuses the whole delete (then ``tables`` is empty).
+    """
+    first = db[table].where(F.coalesce(where, F.lit(False)))
+    new = {table: delete_rows(db[table], where)}
+    gone, blocking = [(table, first)], 0
+    while gone:
+        parent, rows = gone.pop()
+        for ref in (r for r in REFERENCES if r.parent == parent):
+            pairs = list(zip(ref.parent_columns, ref.columns))
+            lost = rows.select(*(F.col(p).alias(c) for p, c in pairs)).dropna().distinct()
+            child = new.get(ref.child, db[ref.child])
+            hit = child.join(lost, list(ref.columns), "left_semi")
+            if ref.on_delete == "block":
+                blocking += hit.count()
+            elif ref.on_delete == "cascade" and not hit.isEmpty():
+                new[ref.child] = child.join(lost, list(ref.columns), "left_anti").select(child.columns)
+                gone.append((ref.child, hit))
+            elif ref.on_delete == "set_null":
+                marked = child.withColumn("_ref", spread_nulls(ref.columns[0], TABLES[ref.child].key)).join(
+                    lost.select(F.col(ref.columns[0]).cast("string").alias("_ref"), F.lit(True).alias("_lost")), "_ref", "left")
+                new[ref.child] = marked.withColumns(
+                    {c: F.when(F.col("_lost").isNull(), F.col(c)) for c in ref.columns}).select(child.columns)
+    return RuledDelete({} if blocking else new, first.count(), blocking)
+
+
+def repeats_key(before: DataFrame, after: DataFrame, spec: TableSpec) -> bool:
+    """Whether a change made more rows share a key than before."""
+    spare = lambda df: df.count() - df.select(*spec.key).distinct().count()
+    return spare(after) > spare(before)
+
+
 # Person deletes with cascade, set-null and blocking rules ----------------------------------------------
 
 def _ids(df: DataFrame, column: str, name: str = "id") -> DataFrame:

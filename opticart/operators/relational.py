@@ -28,6 +28,14 @@ def with_fallback_row(df: DataFrame, values: Sequence) -> DataFrame:
     return df.unionByName(placeholder_row(df, values).where(~df.exists()))
 
 
+def spread_nulls(column: str, by: Sequence[str]) -> Column:
+    """A join key equal to ``column`` as text, with nulls spread over the tasks by a hash of ``by``.
+
+    For left joins on references that most rows leave empty; a null still has to be told apart afterwards.
+    """
+    return F.coalesce(F.col(column).cast("string"), F.concat(F.lit("no reference "), F.xxhash64(*by).cast("string")))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame:
     """First ``n`` rows under a total order (planned as a bounded top-k, not a full sort)."""
     ordered = df.orderBy(*order)

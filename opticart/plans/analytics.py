@@ -269,7 +269,6 @@ def customer_lifetime_value(db: Mapping[str, DataFrame]) -> DataFrame:
             "cust_person_id", "cust_id", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "units", "spend",
             "first_buy", "last_buy", F.coalesce("distinct_products", F.lit(0)).cast("long").alias("distinct_products"),
         )
-        .orderBy("cust_person_id")
     )
 
 
@@ -308,30 +307,33 @@ def sale_value_discrepancy(db: Mapping[str, DataFrame], max_gap: float = 0.25) -
     )
 
 
+def next_purchase_day(events: DataFrame, purchases: DataFrame, party: str) -> DataFrame:
+    """``events`` (party, day, ...) with ``next_buy``: the party's first purchase day at or after the event's day.
+
+    Events and distinct purchase days form one sequence per party, latest first; a running minimum carries the
+    next purchase day along, in time proportional to the sequence.
+    """
+    days = purchases.select(party, "day").distinct().withColumn("next_buy", F.col("day"))
+    both = events.withColumn("_event", F.lit(1)).unionByName(days, allowMissingColumns=True)
+    later = Window.partitionBy(party).orderBy(F.desc("day"), F.desc_nulls_last("next_buy")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn("next_buy", F.min("next_buy").over(later)).where(F.col("_event") == 1).drop("_event")
+
+
 def prescription_conversion(db: Mapping[str, DataFrame], days: int = 90) -> DataFrame:
     """Share of each optometrist's prescriptions followed by a purchase of the customer within ``days``.
 
-    An as-of lookup without a range join: prescriptions and the customer's distinct purchase days are put in
-    one date-ordered sequence per customer, and each prescription reads the next purchase day after it (a
-    purchase on the issue day itself included).  A customer's sequence is bounded by the calendar.
+    An as-of lookup without a range join (see ``next_purchase_day``); a purchase on the issue day counts.
+    Prescriptions without a customer never convert and are counted apart from the lookup.
     """
     rx = db["prescription"].where(F.col("issue_date").isNotNull() & F.col("opti_emp_person_id").isNotNull())
-    events = rx.select(
-        "cust_person_id", F.col("issue_date").alias("day"), F.lit(0).alias("kind"),
-        "prescription_id", "opti_emp_person_id",
-    ).unionByName(
-        db["buys_details"].select("cust_person_id", F.col("buy_date").alias("day")).distinct().select(
-            "cust_person_id", "day", F.lit(1).alias("kind"),
-            F.lit(None).cast("long").alias("prescription_id"), F.lit(None).cast("long").alias("opti_emp_person_id"),
-        )
-    )
-    following = Window.partitionBy("cust_person_id").orderBy("day", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    next_buy = F.min(F.when(F.col("kind") == 1, F.col("day"))).over(following)
-    marked = events.withColumn("next_buy", next_buy).where(F.col("kind") == 0)
-    converted = F.col("next_buy").isNotNull() & (F.col("next_buy") <= F.date_add(F.col("day"), days))
+    rx = rx.groupBy("cust_person_id", F.col("issue_date").alias("day"), "opti_emp_person_id").agg(F.count(F.lit(1)).alias("n"))
+    bought = db["buys_details"].select("cust_person_id", F.col("buy_date").alias("day"))
+    known = next_purchase_day(rx.where(F.col("cust_person_id").isNotNull()), bought, "cust_person_id")
+    marked = known.unionByName(rx.where(F.col("cust_person_id").isNull()).withColumn("next_buy", F.lit(None).cast("date")))
+    converted = F.col("next_buy") <= F.date_add(F.col("day"), days)
     return (
         marked.groupBy("opti_emp_person_id")
-        .agg(F.count(F.lit(1)).alias("prescriptions"), F.count(F.when(converted, 1)).alias("converted"))
+        .agg(F.sum("n").alias("prescriptions"), F.coalesce(F.sum(F.when(converted, F.col("n"))), F.lit(0)).alias("converted"))
         .withColumn("conversion_rate", F.col("converted") / F.col("prescriptions"))
         .orderBy("opti_emp_person_id")
     )
@@ -389,27 +391,19 @@ def supplier_sell_through(db: Mapping[str, DataFrame]) -> DataFrame:
     """Per supplier: deliveries, how many were followed by a purchase of the product, and the mean and
     longest days from delivery to that product's next purchase (a purchase on the delivery day counts).
 
-    The same as-of lookup as prescription conversion: deliveries and the product's distinct purchase days
-    form one date-ordered sequence per product (bounded by the calendar), and each delivery reads the next
-    purchase day at or after it.
+    The same as-of lookup as prescription conversion, on deliveries counted per supplier, product and day.
     """
-    deliveries = db["supplies_details"].where(F.col("supply_date").isNotNull()).select(
-        "product_id", F.col("supply_date").alias("day"), F.lit(0).alias("kind"), "supplier_id"
-    )
-    purchase_days = db["buys_details"].select("product_id", F.col("buy_date").alias("day")).distinct().select(
-        "product_id", "day", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("supplier_id")
-    )
-    following = Window.partitionBy("product_id").orderBy("day", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    marked = deliveries.unionByName(purchase_days).withColumn(
-        "next_sale", F.min(F.when(F.col("kind") == 1, F.col("day"))).over(following)
-    ).where(F.col("kind") == 0)
-    days = F.datediff(F.col("next_sale"), F.col("day"))
+    deliveries = db["supplies_details"].where(F.col("supply_date").isNotNull()).groupBy(
+        "product_id", F.col("supply_date").alias("day"), "supplier_id").agg(F.count(F.lit(1)).alias("n"))
+    marked = next_purchase_day(deliveries, db["buys_details"].select("product_id", F.col("buy_date").alias("day")), "product_id")
+    days = F.datediff(F.col("next_buy"), F.col("day"))
+    sold = F.coalesce(F.sum(F.when(F.col("next_buy").isNotNull(), F.col("n"))), F.lit(0))
     return (
         marked.groupBy("supplier_id")
         .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.count("next_sale").alias("sold_after"),
-            F.avg(days).alias("mean_days_to_sale"),
+            F.sum("n").alias("deliveries"),
+            sold.alias("sold_after"),
+            (F.sum(days * F.col("n")) / F.sum(F.when(F.col("next_buy").isNotNull(), F.col("n")))).alias("mean_days_to_sale"),
             F.max(days).cast("int").alias("max_days_to_sale"),
         )
         .orderBy("supplier_id")

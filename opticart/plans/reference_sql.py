@@ -6,6 +6,7 @@ named after them.  They exist to test the Spark queries; nothing in the library
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from importlib import resources
 
 PACKAGES = ("opticart.plans", "opticart.operators", "opticart.sources", "opticart.streaming")
@@ -26,3 +27,9 @@ def all_reference_sql() -> dict[str, str]:
             if entry.name.endswith(".sql"):
                 out[entry.name[: -len(".sql")]] = entry.read_text()
     return out
+
+
+def report_counts_sql(reports: Iterable[str]) -> str:
+    """The row count of each report, from the reports' own statements."""
+    counts = (f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({reference_sql(name)})) AS row_count" for name in reports)
+    return "\nUNION ALL\n".join(counts)

@@ -8,7 +8,7 @@ exact, and at 2^14 buckets its relative standard error is about 0.8%.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,12 +73,15 @@ def approx_top_products(db: Mapping[str, DataFrame], share: float = 0.01) -> Dat
 
 
 def stratified_sample(
-    df: DataFrame, stratum: str, fractions: Mapping[object, float] | float, seed: int = 42, default: float | None = None
+    df: DataFrame, stratum: str, fractions: Mapping[object, float] | float, seed: int = 42, default: float | None = None,
+    row: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep each row independently with its stratum's probability (a Bernoulli sample per stratum).
 
     ``fractions`` maps stratum values to probabilities (``None`` names the null stratum) or is one
-    probability for every stratum.  The same seed, input and partitioning give the same sample.
+    probability for every stratum.  A row's draw is a hash of the seed and the columns ``row`` that tell it
+    apart (all columns by default, so that exact copies share their fate): the same seed and rows give the same
+    sample, however they are split into tasks.
     """
     if isinstance(fractions, (int, float)):
         p = F.lit(float(fractions))
@@ -87,9 +90,13 @@ def stratified_sample(
         for value, frac in fractions.items():
             cond = F.col(stratum).isNull() if value is None else (F.col(stratum) == F.lit(value))
             p = F.when(cond, F.lit(float(frac))).otherwise(p)
-    return df.where(F.rand(seed) < p)
+    drawn = F.xxhash64(F.lit(seed), *(row or df.columns))
+    return df.where(F.shiftrightunsigned(drawn, 11) / F.lit(float(1 << 53)) < p)
 
 
 def stratified_purchase_sample(db: Mapping[str, DataFrame], fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """About ``fraction`` of the purchase lines of every payment method, as stored."""
-    return stratified_sample(db["buys_details"], "payment_method", fraction, seed)
+    """About ``fraction`` of the purchase lines of every payment method, as stored.
+
+    Lines are told apart by file and place in it, as exact copies are lines of their own.
+    """
+    return stratified_sample(db["buys_details"], "payment_method", fraction, seed, row=("_metadata.file_name", "_metadata.row_index"))

@@ -29,7 +29,7 @@ class ReportFailed(RuntimeError):
 
 
 def run_report_suite(db: Mapping[str, DataFrame], out_dir: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
-    """Write every report to ``out_dir/<report>`` in its stated order; one row per report with its row count.
+    """Write every report to ``out_dir/<report>``, part files in its stated order; one row per report with its row count.
 
     Reports run one after another; a failure stops the run and names the report.
     """
@@ -40,7 +40,7 @@ def run_report_suite(db: Mapping[str, DataFrame], out_dir: str, as_of=reports.DE
         try:
             result = fn(db, as_of=as_of) if "as_of" in fn.__code__.co_varnames else fn(db)
             path = os.path.join(out_dir, name)
-            result.coalesce(1).write.mode("overwrite").parquet(path)
+            result.write.mode("overwrite").parquet(path)
             counts.append((name, spark.read.parquet(path).count()))
         except Exception as exc:
             raise ReportFailed(f"report {name} failed: {exc}") from exc
@@ -87,7 +87,7 @@ def apply_changes(db: TableSet, batch: Sequence, out_dir: str) -> ChangeOutcome:
     """Apply an ordered batch of changes; each step sees the tables left by the previous one.
 
     Inserts keep only rows whose key is new and whose references resolve; updates are refused whole when a
-    value does not fit its column; a person delete applies cascade and set-null rules or, when any row
+value does not fit its column or would repeat a key; a delete applies cascade and set-null rules or, when any row
     blocks it, changes nothing.  Every changed table is written to ``out_dir`` and read back, so the next
     step's plan starts from files rather than from a growing lineage.
     """
@@ -109,14 +109,20 @@ def apply_changes(db: TableSet, batch: Sequence, out_dir: str) -> ChangeOutcome:
             except changes.ChangeRefused:
                 outcome.steps.append((step, "update", change.table, 0, "refused"))
                 continue
+            spec = TABLES[change.table]
+            if set(spec.key) & set(change.assignments) and changes.repeats_key(current[change.table], new, spec):
+                outcome.steps.append((step, "update", change.table, 0, "refused"))
+                continue
             hit = current[change.table].where(F.coalesce(change.where, F.lit(False))).count()
             outcome.db = _store(current, {change.table: new}, out_dir, step)
             outcome.steps.append((step, "update", change.table, hit, "applied"))
         elif isinstance(change, Delete):
-            hit = current[change.table].where(F.coalesce(change.where, F.lit(False))).count()
-            new = changes.delete_rows(current[change.table], change.where)
-            outcome.db = _store(current, {change.table: new}, out_dir, step)
-            outcome.steps.append((step, "delete", change.table, hit, "applied"))
+            result = changes.delete_by_rules(current, change.table, change.where)
+            if result.blocking:
+                outcome.steps.append((step, "delete", change.table, result.blocking, "blocked"))
+                continue
+            outcome.db = _store(current, result.tables, out_dir, step)
+            outcome.steps.append((step, "delete", change.table, result.deleted, "applied"))
         elif isinstance(change, DeletePersons):
             result = changes.delete_persons(current, change.persons)
             if result.blocked:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opticart.operators.relational import spread_nulls
 from opticart.session import checkpoint_root
 from opticart.sources.schema import QUANTITY_RANGE, TABLES, TableSpec
 from opticart.sources.tables import read_table
@@ -93,8 +94,8 @@ def settle_table(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
     )
     flagged = flagged.withColumn("_problem", problem)
     for i, (column, parent, parent_column) in enumerate(refs):
-        known = parents[parent].select(F.col(parent_column).alias(column)).distinct().withColumn(f"_ok{i}", F.lit(True))
-        flagged = flagged.join(known, column, "left").withColumn(
+        known = parents[parent].select(F.col(parent_column).cast("string").alias("_ref")).distinct().withColumn(f"_ok{i}", F.lit(True))
+        flagged = flagged.withColumn("_ref", spread_nulls(column, key)).join(known, "_ref", "left").drop("_ref").withColumn(
             "_problem",
             F.when(F.col("_problem").isNull() & F.col(column).isNotNull() & F.col(f"_ok{i}").isNull(),
                    F.lit(f"orphan:{column}")).otherwise(F.col("_problem")),
@@ -160,6 +161,7 @@ def bulk_load(
     """
     spec = TABLES[name]
     typed = rows.toDF(*spec.column_names).select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
+    typed = conform(typed, spec)
     refs = dict(LOAD_ORDER)[name]
     checked = settle_table(table.unionByName(typed), spec, parents, refs)
     if name == "employee":

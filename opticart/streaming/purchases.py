@@ -84,14 +84,14 @@ def too_late_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 # Exact repeats and late alerts ------------------------------------------------------------------------------
 
 def stream_dedupe_purchases(
-    spark: SparkSession, source_dir: str, state_dir: str, max_disorder: str | None = "1 day",
+    spark: SparkSession, source_dir: str, state_dir: str, max_disorder: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Each distinct purchase line once, appended to a Parquet sink as it first arrives.
 
-    Exact repeats share ``recorded_at``; with files arriving in load-time order, a watermark of
-    ``max_disorder`` on it bounds the dedupe state to recent rows.  ``None`` keeps every row seen (exact
-    under any arrival order, with state growing with the data).
+    By default every row seen stays in the state store on disk, so that files may arrive in any order.  Where
+    they are known to arrive in load-time order, ``max_disorder`` bounds the state by a watermark on
+    ``recorded_at``; rows that arrive later than that are then dropped.
     """
     checkpoint, output = _paths(state_dir)
     lines = read_stream(spark, source_dir, "buys_details", max_files_per_trigger)

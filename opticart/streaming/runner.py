@@ -19,18 +19,38 @@ from pyspark.sql import types as T
 from opticart.sources.schema import TABLES
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in ``source_dir`` (``<table>*.parquet``), declared schema."""
-    reader = spark.readStream.schema(TABLES[table].schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream what arrives in ``source_dir`` as ``<table>*.parquet``, files or folders of part files, declared schema.
+
+    Refuses a folder that holds neither, so that a wrong path is not taken for an empty stream.
+    """
+    arriving = f"{source_dir.rstrip('/')}/{table}*.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(arriving)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path):
+        raise FileNotFoundError(f"nothing matches {arriving}")
+    reader = spark.readStream.schema(TABLES[table].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(arriving)
 
 
 def run_available(writer, checkpoint: str) -> None:
-    """Process everything available now, in as many micro-batches as the source allows, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    """Process everything available now, in as many micro-batches as the source allows, then stop.
+
+    State is kept in RocksDB, on disk rather than on the executors' heap.
+    """
+    spark = SparkSession.active()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:

@@ -87,9 +87,9 @@ def test_load_counts_match_reference_sql(spark, tmp_path):
 def test_suite_and_change_batch_match_reference_sql(spark):
     from compare import assert_same_rows, duck_rows
 
-    from opticart.plans.reference_sql import reference_sql
+    from opticart.plans.reference_sql import reference_sql, report_counts_sql
 
     src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    for name, job in (("run_report_suite", suite.report_suite_job), ("apply_change_batch", suite.apply_change_batch)):
-        _, want = duck_rows(reference_sql(name), src)
+    for sql, job in ((report_counts_sql(suite.SUITE_ORDER), suite.report_suite_job), (reference_sql("apply_change_batch"), suite.apply_change_batch)):
+        _, want = duck_rows(sql, src)
         assert_same_rows(job(spark, src).collect(), want)

@@ -12,6 +12,7 @@ def test_create_write_read_and_drop_catalog_tables(spark, tmp_path):
     src["product"].write.insertInto("store_test.product")
     assert spark.table("store_test.product").count() == src["product"].count()
     assert tables.drop_tables(spark, "store_test").count() == 0
+    assert not list((tmp_path / "warehouse").rglob("*.parquet"))
 
 
 def test_record_summary_counts_stored_rows(spark):
