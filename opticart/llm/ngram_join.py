@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opticart.llm.components import connected_components
-from opticart.llm.flat import WHITESPACE, bounded_slices, distinct, list_array, rows_per_batch, runs, text_bytes
-from opticart.session import checkpoint_root
+from opticart.llm.flat import WHITESPACE, bounded_slices, distinct, rows_per_batch, runs, text_bytes
+from opticart.session import work_dir
 
+GRAM_BITS = 40
 _KIND = np.ones(256, np.uint8)
 _KIND[list(WHITESPACE)] = 0
 _PLACE = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5,
@@ -58,73 +59,85 @@ def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return found
 
 
-def common_ngrams(docs: DataFrame, words: int, least: int, most: int, slice_bytes: int) -> np.ndarray:
-    """The ``most`` most frequent n-grams of all documents among those met ``least`` times, by 44 bits of their hash.
+def pack_set(grams: np.ndarray) -> bytes:
+    """Sorted hashes as their first 40 bits, by differences in byte planes, which compress well."""
+    steps = np.diff(np.sort(grams >> np.uint64(64 - GRAM_BITS)), prepend=np.uint64(0))
+    return steps.view(np.uint8).reshape(-1, 8)[:, :GRAM_BITS // 8].T.tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    steps = np.zeros((len(packed) * 8 // GRAM_BITS, 8), np.uint8)
+    steps[:, :GRAM_BITS // 8] = np.frombuffer(packed, np.uint8).reshape(GRAM_BITS // 8, -1).T
+    return np.cumsum(steps.view(np.uint64)[:, 0], dtype=np.uint64)
+
+
+def _sets(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
+    """Per document: set size, a fingerprint of the set (null if empty) and the packed set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, 1, slice_bytes):
+            sets = ngram_sets(batch.column(1), words)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary()),
+                 pa.array([pack_set(x) for x in sets], pa.binary())], ["id", "n", "fingerprint", "grams"])
+
+    return docs.mapInArrow(run, "id long, n long, fingerprint binary, grams binary")
+
+
+def common_ngrams(sets: DataFrame, least: int, most: int) -> np.ndarray:
+    """The ``most`` most frequent n-grams of all documents among those met ``least`` times.
 
     They only decide the order of columns, never the result, so that the bound costs time at most.
     """
-    buckets = 12
+    buckets = 256
+    width = np.uint64(GRAM_BITS - 8)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, 1, slice_bytes):
-            marks = np.sort(np.concatenate(ngram_sets(batch.column(1), words)) >> np.uint64(20))
-            first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1]))) if len(marks) else marks
-            counts = np.diff(np.append(first, len(marks)))
-            marks = np.repeat(marks[first], np.minimum(counts, least)) if len(marks) else marks
-            cuts = np.searchsorted(marks >> np.uint64(32), np.arange((1 << buckets) + 1, dtype=np.uint64))
-            tails = marks.astype(np.uint32)
-            rows = [(i, tails[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        for batch in batches:
+            marks = np.sort(np.concatenate([unpack_set(x.as_buffer()) for x in batch.column(0)] or [np.zeros(0, np.uint64)]))
+            if len(marks):
+                first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1])))
+                marks = np.repeat(marks[first], np.minimum(np.diff(np.append(first, len(marks))), least))
+            cuts = np.searchsorted(marks >> width, np.arange(buckets + 1, dtype=np.uint64))
+            rows = [(i, pack_set(marks[a:b] << np.uint64(64 - GRAM_BITS))) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([i for i, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary())], ["bucket", "marks"])
 
     def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for b in batches for x in b.column(1).to_pylist()]))
+        marks = np.sort(np.concatenate([unpack_set(x.as_buffer()) for b in batches for x in b.column(1)]))
         first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1])))
         counts = np.diff(np.append(first, len(marks)))
         often = counts >= least
-        found = marks[first[often]].astype(np.int64) | key[0].as_py() << 32
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[often])], ["mark", "met"])
+        yield pa.RecordBatch.from_arrays([pa.array(marks[first[often]].astype(np.int64)), pa.array(counts[often])], ["mark", "met"])
 
-    found = docs.mapInArrow(spread, "bucket int, marks binary").groupBy("bucket").applyInArrow(count, "mark long, met long")
+    found = sets.select("grams").mapInArrow(spread, "bucket int, marks binary").groupBy("bucket").applyInArrow(count, "mark long, met long")
     top = found.orderBy(F.desc("met"), "mark").limit(most).select("mark").toArrow()
     return np.sort(top["mark"].to_numpy().astype(np.uint64))
 
 
-def _signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray, slice_bytes: int) -> DataFrame:
-    """Per document: set size, a fingerprint of the set and the columns that decide, rare ones first."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def _columns(sets: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
+    """The columns of each document that decide, rare ones first; ``spot`` holds the set's size and the place in that
+    order in one number, which keeps the largest shuffle small."""
+    shared = sets.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, 1, slice_bytes):
-            sets = ngram_sets(batch.column(1), words)
-            sizes = np.array([len(x) for x in sets], np.int64)
-            flat = np.concatenate(sets) if len(sets) else np.zeros(0, np.uint64)
-            hot = np.zeros(len(flat), bool)
-            if len(shared.value):
-                at = np.minimum(np.searchsorted(shared.value, flat >> np.uint64(20)), len(shared.value) - 1)
-                hot = shared.value[at] == flat >> np.uint64(20)
-            ends = np.cumsum(sizes)
-            keys, columns = [], []
-            for own, end in zip(sets, ends.tolist()):
-                late = hot[end - len(own):end]
-                keys.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
-                take = len(own) - (len(own) * percent + 99) // 100 + 1 if len(own) else 0
-                columns.append(np.concatenate((own[~late][:take], own[late]))[:take].astype(np.int64))
-            borders = np.concatenate(([0], np.cumsum([len(x) for x in columns])))
+        for batch in batches:
+            taken = []
+            for packed in batch.column(2):
+                own = unpack_set(packed.as_buffer())
+                if len(shared.value):
+                    at = np.minimum(np.searchsorted(shared.value, own), len(shared.value) - 1)
+                    own = own[np.argsort(shared.value[at] == own, kind="stable")]
+                taken.append(own[:len(own) - (len(own) * percent + 99) // 100 + 1])
+            counts = np.array([len(x) for x in taken], np.int64)
+            rows = pa.array(np.repeat(np.arange(len(taken)), counts))
+            place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(keys, pa.binary()),
-                 list_array(np.concatenate(columns), borders, pa.int64())], ["id", "n", "fingerprint", "grams"])
+                [batch.column(0).take(rows), pa.array(np.repeat(batch.column(1).to_numpy(), counts) << 31 | place),
+                 pa.array(np.concatenate(taken or [np.zeros(0)]).astype(np.int64))], ["id", "spot", "gram"])
 
-    return docs.mapInArrow(run, "id long, n long, fingerprint binary, grams array<long>")
-
-
-def _sets(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, 1, slice_bytes):
-            packed = [x.tobytes() for x in ngram_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "grams"])
-
-    return docs.mapInArrow(run, "id long, grams binary")
+    return sets.where("n > 0").select("id", "n", "grams").mapInArrow(run, "id long, spot long, gram long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -134,8 +147,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             kept = []
             for one, two in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((x, y)), kind="stable")
+                both = np.sort(np.concatenate((unpack_set(one.as_buffer()), unpack_set(two.as_buffer()))), kind="stable")
                 met = int((both[1:] == both[:-1]).sum())
                 kept.append(100 * met >= percent * (len(both) - met))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
@@ -156,26 +168,26 @@ def jaccard_components(
     rows with a null id are left out, rows that repeat an id are taken as one document each and share its group;
     other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    common = common_ngrams(texts, words, common_least, common_most, slice_bytes)
-    signed = _signatures(texts, words, percent, common, slice_bytes).checkpoint()
-
-    classes = signed.where("n > 0").groupBy("fingerprint").agg(F.min("id").alias("id"))
-    single = signed.join(classes.withColumnRenamed("fingerprint", "own"), "id").where("fingerprint = own").dropDuplicates(["id", "fingerprint"])
-    columns = single.select("id", "n", F.posexplode("grams").alias("place", "gram"))
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "ngram-join")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    sets = stored(_sets(texts, words, slice_bytes), "sets")
+    classes = sets.where("n > 0").groupBy("fingerprint").agg(F.min("id").alias("id"))
+    columns = _columns(sets, percent, common_ngrams(sets, common_least, common_most))
     several = columns.groupBy("gram").agg(F.count("*").alias("met")).where("met > 1").select("gram")
-    columns = columns.join(several, "gram").checkpoint()
-    wanted = columns.select("id").distinct()
-    sets = _sets(texts.join(wanted, "id"), words, slice_bytes).dropDuplicates(["id"]).checkpoint()
+    columns = columns.join(several, "gram").join(classes.select("id").distinct(), "id")
+    columns = stored(columns.selectExpr("gram", "id", "shiftright(spot, 31) AS n", "spot & 2147483647 AS place"), "columns")
 
     def possible(a: str, b: str) -> str:
         """Whether two sets that share a column can still reach the similarity, by sizes and places."""
         most = f"least({a}.place, {b}.place) + 1 + least({a}.n - {a}.place, {b}.n - {b}.place) - 1"
         return f"{100 + percent} * ({most}) >= {percent} * ({a}.n + {b}.n)"
 
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    links = spark.createDataFrame([], "a long, b long")
     placed = columns.withColumn("group", F.col("id"))
     for step in range(star_rounds + 1):
         counts = placed.groupBy("gram", "group").agg(F.count("*").alias("k")).groupBy("gram").agg(
@@ -192,16 +204,17 @@ def jaccard_components(
             a, b = placed.alias("a"), hub.select("gram", "hub.*").alias("b")
             pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.`group` != b.`group` AND {possible('a', 'b')}"))
         pairs = pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
-        with rows_per_batch(docs.sparkSession, 1000):
-            links = links.union(_linked(pairs, sets, percent)).checkpoint()
+        pairs = stored(pairs, f"pairs-{step}")
+        with rows_per_batch(spark, 1000):
+            links = links.union(_linked(pairs, sets.where("n > 0"), percent)).checkpoint()
         groups = connected_components(links)
         if last:
             break
         groups = groups.select("id", F.col("component_id").alias("found"))
-        placed = columns.join(groups, "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found").checkpoint()
+        placed = columns.join(groups, "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found")
 
     groups = connected_components(links).withColumnRenamed("id", "own")
     classes = classes.join(groups, F.col("id") == F.col("own"), "left").select(
         "fingerprint", F.coalesce("component_id", "id").alias("component_id"))
-    return signed.join(classes, "fingerprint", "left").select(
+    return sets.select("id", "n", "fingerprint").join(classes, "fingerprint", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
