@@ -5,7 +5,7 @@ that can decide are multiplied: with common n-grams ordered last, two sets that
 their first ``n - ceil(t n) + 1`` n-grams.  Products that the set sizes rule out are discarded, the others are
 checked on the whole sets.
 
-Groups of near copies never become all pairs: each column first links its documents to one hub; only documents
+Groups of near copies never become all pairs: each column first links its documents to a few hubs; only documents
 still in different components are paired with each other afterwards.
 """
 
@@ -24,6 +24,7 @@ from opticart.llm.flat import WHITESPACE, bounded_slices, distinct, rows_per_bat
 from opticart.session import work_dir
 
 GRAM_BITS = 40
+HUBS = 2
 _KIND = np.ones(256, np.uint8)
 _KIND[list(WHITESPACE)] = 0
 _PLACE = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5,
@@ -159,7 +160,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def jaccard_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
-    common_least: int = 16, common_most: int = 1_000_000, star_rounds: int = 4, slice_bytes: int = 8 << 20,
+    common_least: int = 16, common_most: int = 1_000_000, star_rounds: int = 2, slice_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` or more, directly or in steps.
 
@@ -200,8 +201,9 @@ def jaccard_components(
             a, b = placed.alias("a"), placed.alias("b")
             pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.id < b.id AND a.`group` != b.`group` AND {possible('a', 'b')}"))
         else:
-            hub = placed.groupBy("gram").agg(F.min(F.struct(F.xxhash64("id", F.lit(step)), "id", "n", "place", "group")).alias("hub"))
-            a, b = placed.alias("a"), hub.select("gram", "hub.*").alias("b")
+            chosen = [F.min(F.struct(F.xxhash64("id", F.lit(HUBS * step + i)).alias("order"), "id", "n", "place", "group")) for i in range(HUBS)]
+            hubs = placed.groupBy("gram").agg(F.array(*chosen).alias("hubs"))
+            a, b = placed.alias("a"), hubs.select("gram", F.inline("hubs")).alias("b")
             pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.`group` != b.`group` AND {possible('a', 'b')}"))
         pairs = pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
         pairs = stored(pairs, f"pairs-{step}")
