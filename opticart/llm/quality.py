@@ -7,7 +7,7 @@ whole text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opticart.llm.features import ngram_indicators
-from opticart.llm.flat import by_slices
+from opticart.llm.flat import bounded_slices, by_slices, list_array
 
 BITS = 18
 
@@ -38,16 +38,36 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.steepness * margin, -30, 30)))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, id_col: str, text_col: str) -> pa.Table:
-    """At most ``most`` labelled texts, taken by hash order of their ids, as an Arrow table (text, label)."""
-    ids = F.col(id_col).cast("string")
+def labelled_features(
+    docs: DataFrame, labels: DataFrame, label: str, most: int, id_col: str, text_col: str,
+    features: Callable[[pa.Array], tuple[np.ndarray, ...]], names: tuple[str, ...], slice_bytes: int = 8 << 20,
+) -> tuple[np.ndarray, ...]:
+    """Labels and features of at most ``most`` labelled texts, taken by hash order of their ids.
+
+    ``features`` gives the sorted row number and then the ``names`` of each feature.  It runs where the texts lie, so
+    that the caller gets numbers and no text.
+    """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull())
-        .select(id_col, F.col(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64(ids), id_col).limit(most)
+        .select(F.col(id_col).cast("string").alias("key"), F.col(label).cast("int").alias("label"))
+        .orderBy(F.xxhash64("key"), "key").limit(most)
     )
-    texts = docs.select(id_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), id_col).select(id_col, "text", "label").toArrow().sort_by(id_col).select(["text", "label"])
+    texts = docs.select(F.col(id_col).cast("string").alias("key"), F.col(text_col).cast("string").alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, 2, slice_bytes):
+            rows, *columns = features(batch.column(2))
+            borders = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], *(list_array(c.astype(np.int32), borders, pa.int32()) for c in columns)], ["key", "label", *names])
+
+    found = texts.join(F.broadcast(chosen), "key").select("key", "label", "text").mapInArrow(
+        run, "key string, label int, " + ", ".join(f"{name} array<int>" for name in names))
+    sample = found.toArrow().sort_by("key")
+    columns = [sample[name].combine_chunks() for name in names]
+    sizes = np.diff(columns[0].offsets.to_numpy()) if len(sample) else []
+    rows = np.repeat(np.arange(len(sample), dtype=np.int32), sizes)
+    return sample["label"].to_numpy(), rows, *(c.flatten().to_numpy() for c in columns)
 
 
 def dual_coordinate_descent(
@@ -86,12 +106,12 @@ def fit_quality(
     Without labels of both classes every text scores 0.5 or as the only class.  Null labels are left out and
     null texts count as empty; a text with two labels counts twice.
     """
-    sample = labelled_sample(docs, labels, label, most_rows, id_col, text_col)
-    good = sample["label"].to_numpy() == 1
+    found, rows, buckets = labelled_features(
+        docs, labels, label, most_rows, id_col, text_col, lambda texts: ngram_indicators(texts, BITS), ("bucket",))
+    good = found == 1
     size = 1 << BITS
     if good.all() or not good.any():
         return QualityModel(np.zeros(size), np.zeros(size), 0.0 if not len(good) else 1.0 if good.all() else -1.0, 2.0)
-    rows, buckets = ngram_indicators(sample["text"].combine_chunks(), BITS)
     counts = [np.bincount(buckets[good[rows] == c], minlength=size) + 1.0 for c in (True, False)]
     ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
     ratio[counts[0] + counts[1] < 5] = 0

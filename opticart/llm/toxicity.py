@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opticart.llm.features import stem_counts
 from opticart.llm.flat import by_slices
-from opticart.llm.quality import labelled_sample
+from opticart.llm.quality import labelled_features
 
 BITS = 20
 
@@ -34,7 +34,9 @@ class SeverityModel:
     thresholds: np.ndarray
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows, buckets, counts = stem_counts(texts, BITS)
+        return self.kept_features(*stem_counts(texts, BITS))
+
+    def kept_features(self, rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = self.column[buckets]
         return rows[at >= 0], at[at >= 0], np.log1p(counts[at >= 0])
 
@@ -67,17 +69,16 @@ def fit_severity(
     first fit finds more than the toxic texts' median signal get grade 2.  Without labels of both kinds every text is
     graded 0.
     """
-    sample = labelled_sample(docs, labels, label, most_rows, id_col, text_col)
-    grade = np.maximum(sample["label"].to_numpy(), 0)
+    grade, *found = labelled_features(
+        docs, labels, label, most_rows, id_col, text_col, lambda texts: stem_counts(texts, BITS), ("bucket", "count"))
+    grade = np.maximum(grade, 0)
     toxic = grade > 0
     model = SeverityModel(np.full(1 << BITS, -1, np.int32), np.zeros(0), np.array([30.0]))
     if toxic.all() or not toxic.any():
         return model
-    texts = sample["text"].combine_chunks()
-    rows, buckets, counts = stem_counts(texts, BITS)
-    kept = _telling(rows, buckets, toxic, most_features)
+    kept = _telling(*found[:2], toxic, most_features)
     model.column[kept] = np.arange(len(kept))
-    rows, at, values = model.features(texts)
+    rows, at, values = model.kept_features(*found)
     if grade.max() == 1:
         weight, _ = _fit_cumulative(rows, at, values, toxic[:, None], len(kept), steps, penalty)
         signal = np.bincount(rows, weight[at] * values, len(grade))
