@@ -5,8 +5,8 @@ that can decide are multiplied: with common n-grams ordered last, two sets that
 their first ``n - ceil(t n) + 1`` n-grams.  Products that the set sizes rule out are discarded, the others are
 checked on the whole sets.
 
-Groups of near copies never become all pairs: each column first links its documents to a few hubs; only documents
-still in different components are paired with each other afterwards.
+Groups of near copies never become all pairs: each document is first compared with the hub that it shares most
+columns with; only documents still in different components are paired with each other afterwards.
 """
 
 from __future__ import annotations
@@ -72,8 +72,23 @@ def unpack_set(packed: bytes) -> np.ndarray:
     return np.cumsum(steps.view(np.uint64)[:, 0], dtype=np.uint64)
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """Whether the n-grams in each class of hashes are odd in number; about as many classes as n-grams."""
+    size = min(max(64, 1 << len(grams).bit_length()), 1 << 24)
+    classes = (grams >> np.uint64(64 - GRAM_BITS)) & np.uint64(size - 1)
+    return np.packbits((np.bincount(classes.astype(np.int64), minlength=size) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, two: bytes) -> int:
+    """A lower bound, by their sketches, of the number of n-grams that only one of two sets holds."""
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(two, np.uint8)), key=len)
+    while len(long) > len(short):
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 def _sets(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
-    """Per document: set size, a fingerprint of the set (null if empty) and the packed set."""
+    """Per document: set size, a fingerprint of the set (null if empty), its parity sketch and the packed set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, 1, slice_bytes):
@@ -81,9 +96,10 @@ def _sets(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary()),
-                 pa.array([pack_set(x) for x in sets], pa.binary())], ["id", "n", "fingerprint", "grams"])
+                 pa.array([parity_sketch(x) for x in sets], pa.binary()), pa.array([pack_set(x) for x in sets], pa.binary())],
+                ["id", "n", "fingerprint", "sketch", "grams"])
 
-    return docs.mapInArrow(run, "id long, n long, fingerprint binary, grams binary")
+    return docs.mapInArrow(run, "id long, n long, fingerprint binary, sketch binary, grams binary")
 
 
 def common_ngrams(sets: DataFrame, least: int, most: int) -> np.ndarray:
@@ -141,6 +157,20 @@ def _columns(sets: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
     return sets.where("n > 0").select("id", "n", "grams").mapInArrow(run, "id long, spot long, gram long")
 
 
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those whose sketches prove that they miss the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [least_difference(one.as_buffer(), two.as_buffer()) for one, two in zip(batch.column(3), batch.column(4))]
+            kept = (100 + percent) * np.array(apart, np.int64) <= (100 - percent) * batch.column(2).to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    one = sets.select(F.col("id").alias("a"), F.col("n").alias("n1"), F.col("sketch").alias("x"))
+    two = sets.select(F.col("id").alias("b"), F.col("n").alias("n2"), F.col("sketch").alias("y"))
+    return pairs.join(one, "a").join(two, "b").selectExpr("a", "b", "n1 + n2 AS n", "x", "y").mapInArrow(run, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the similarity."""
 
@@ -176,11 +206,13 @@ def jaccard_components(
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = stored(_sets(texts, words, slice_bytes), "sets")
-    classes = sets.where("n > 0").groupBy("fingerprint").agg(F.min("id").alias("id"))
-    columns = _columns(sets, percent, common_ngrams(sets, common_least, common_most))
+    # The checkpoint keeps the sets dealt by id, so that no join on ids shuffles them again.
+    sets = _sets(texts, words, slice_bytes).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").checkpoint()
+    classes = stored(sets.where("n > 0").groupBy("fingerprint").agg(F.min("id").alias("id")), "classes")
+    chosen = sets.where("n > 0").join(classes.select("id").distinct(), "id")
+    columns = _columns(chosen, percent, common_ngrams(chosen, common_least, common_most))
     several = columns.groupBy("gram").agg(F.count("*").alias("met")).where("met > 1").select("gram")
-    columns = columns.join(several, "gram").join(classes.select("id").distinct(), "id")
+    columns = columns.join(several, "gram")
     columns = stored(columns.selectExpr("gram", "id", "shiftright(spot, 31) AS n", "spot & 2147483647 AS place"), "columns")
 
     def possible(a: str, b: str) -> str:
@@ -205,8 +237,11 @@ def jaccard_components(
             hubs = placed.groupBy("gram").agg(F.array(*chosen).alias("hubs"))
             a, b = placed.alias("a"), hubs.select("gram", F.inline("hubs")).alias("b")
             pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.`group` != b.`group` AND {possible('a', 'b')}"))
-        pairs = pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
-        pairs = stored(pairs, f"pairs-{step}")
+            shared = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "b.order").agg(F.count("*").alias("met"))
+            pairs = shared.groupBy("a").agg(F.max(F.struct("met", "order", "b"))["b"].alias("b"))
+        if last:
+            pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+        pairs = stored(_near(pairs, sets, percent), f"pairs-{step}")
         with rows_per_batch(spark, 1000):
             links = links.union(_linked(pairs, sets.where("n > 0"), percent)).checkpoint()
         groups = connected_components(links)
