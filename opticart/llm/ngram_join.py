@@ -24,6 +24,8 @@ from opticart.llm.flat import WHITESPACE, bounded_slices, distinct, rows_per_bat
 from opticart.session import work_dir
 
 GRAM_BITS = 40
+ORDER_BITS = 32
+BLOCK_COLUMNS = 2_000_000
 HUBS = 2
 _KIND = np.ones(256, np.uint8)
 _KIND[list(WHITESPACE)] = 0
@@ -88,73 +90,137 @@ def least_difference(one: bytes, two: bytes) -> int:
 
 
 def _sets(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
-    """Per document: set size, a fingerprint of the set (null if empty), its parity sketch and the packed set."""
+    """Per document: set size, parity sketch and the packed set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, 1, slice_bytes):
             sets = ngram_sets(batch.column(1), words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary()),
                  pa.array([parity_sketch(x) for x in sets], pa.binary()), pa.array([pack_set(x) for x in sets], pa.binary())],
-                ["id", "n", "fingerprint", "sketch", "grams"])
+                ["id", "n", "sketch", "grams"])
 
-    return docs.mapInArrow(run, "id long, n long, fingerprint binary, sketch binary, grams binary")
+    return docs.mapInArrow(run, "id long, n long, sketch binary, grams binary")
 
 
-def common_ngrams(sets: DataFrame, least: int, most: int) -> np.ndarray:
-    """The ``most`` most frequent n-grams of all documents among those met ``least`` times.
+def _summaries(docs: DataFrame, words: int, least: int, slice_bytes: int) -> DataFrame:
+    """Rows of two kinds from one pass over the texts: each document's set size and fingerprint (null if empty), and
+    for each slice of texts the first bits of all its n-grams, by bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, 1, slice_bytes):
+            sets = ngram_sets(batch.column(1), words)
+            marks, met = np.unique(np.concatenate(sets) >> np.uint64(64 - ORDER_BITS), return_counts=True)
+            marks = np.repeat(marks, np.minimum(met, least))
+            cuts = np.searchsorted(marks >> np.uint64(ORDER_BITS - 8), np.arange(257, dtype=np.uint64))
+            dealt = [(i, pack_set(marks[x:y] << np.uint64(64 - ORDER_BITS))) for i, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if y > x]
+            none = [None] * len(dealt)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch.column(0).to_pylist() + none, pa.int64()), pa.array([len(x) for x in sets] + none, pa.int64()),
+                 pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets] + none, pa.binary()),
+                 pa.array([None] * len(sets) + [i for i, _ in dealt], pa.int32()),
+                 pa.array([None] * len(sets) + [x for _, x in dealt], pa.binary())], ["id", "n", "fingerprint", "bucket", "marks"])
+
+    return docs.mapInArrow(run, "id long, n long, fingerprint binary, bucket int, marks binary")
+
+
+def common_ngrams(summaries: DataFrame, least: int, most: int) -> np.ndarray:
+    """The first bits of the ``most`` most frequent n-grams of all documents among those met ``least`` times.
 
     They only decide the order of columns, never the result, so that the bound costs time at most.
     """
-    buckets = 256
-    width = np.uint64(GRAM_BITS - 8)
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            marks = np.sort(np.concatenate([unpack_set(x.as_buffer()) for x in batch.column(0)] or [np.zeros(0, np.uint64)]))
-            if len(marks):
+            for at in range(0, batch.num_rows, 256):
+                fresh = np.concatenate([unpack_set(x.as_buffer()) for x in batch.column(1).slice(at, 256)])
+                weights = np.concatenate((counts, np.ones(len(fresh), np.int64)))
+                marks = np.concatenate((marks, fresh))
+                order = np.argsort(marks, kind="stable")
+                marks, weights = marks[order], weights[order]
                 first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1])))
-                marks = np.repeat(marks[first], np.minimum(np.diff(np.append(first, len(marks))), least))
-            cuts = np.searchsorted(marks >> width, np.arange(buckets + 1, dtype=np.uint64))
-            rows = [(i, pack_set(marks[a:b] << np.uint64(64 - GRAM_BITS))) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([i for i, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary())], ["bucket", "marks"])
-
-    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.sort(np.concatenate([unpack_set(x.as_buffer()) for b in batches for x in b.column(1)]))
-        first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1])))
-        counts = np.diff(np.append(first, len(marks)))
+                marks, counts = marks[first], np.add.reduceat(weights, first)
         often = counts >= least
-        yield pa.RecordBatch.from_arrays([pa.array(marks[first[often]].astype(np.int64)), pa.array(counts[often])], ["mark", "met"])
+        found = marks[often] >> np.uint64(GRAM_BITS - ORDER_BITS)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts[often])], ["mark", "met"])
 
-    found = sets.select("grams").mapInArrow(spread, "bucket int, marks binary").groupBy("bucket").applyInArrow(count, "mark long, met long")
+    found = summaries.where("marks IS NOT NULL").select("bucket", "marks").groupBy("bucket").applyInArrow(count, "mark long, met long")
     top = found.orderBy(F.desc("met"), "mark").limit(most).select("mark").toArrow()
     return np.sort(top["mark"].to_numpy().astype(np.uint64))
 
 
-def _columns(sets: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
-    """The columns of each document that decide, rare ones first; ``spot`` holds the set's size and the place in that
-    order in one number, which keeps the largest shuffle small."""
-    shared = sets.sparkSession.sparkContext.broadcast(common)
+def deciding_columns(sets: list[np.ndarray], percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of each set that decide, with common ones ordered last: n-gram, index of its set, place in the order."""
+    sizes = np.array([len(x) for x in sets], np.int64)
+    grams = np.concatenate([*sets, np.zeros(0, np.uint64)]) >> np.uint64(64 - GRAM_BITS)
+    which = np.repeat(np.arange(len(sets)), sizes)
+    if len(common):
+        marks = grams >> np.uint64(GRAM_BITS - ORDER_BITS)
+        last = common[np.minimum(np.searchsorted(common, marks), len(common) - 1)] == marks
+        grams = grams[np.argsort(2 * which + last, kind="stable")]
+    place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    taken = place < (sizes - (sizes * percent + 99) // 100 + 1)[which]
+    return grams[taken], which[taken], place[taken]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            taken = []
-            for packed in batch.column(2):
-                own = unpack_set(packed.as_buffer())
-                if len(shared.value):
-                    at = np.minimum(np.searchsorted(shared.value, own), len(shared.value) - 1)
-                    own = own[np.argsort(shared.value[at] == own, kind="stable")]
-                taken.append(own[:len(own) - (len(own) * percent + 99) // 100 + 1])
-            counts = np.array([len(x) for x in taken], np.int64)
-            rows = pa.array(np.repeat(np.arange(len(taken)), counts))
-            place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), pa.array(np.repeat(batch.column(1).to_numpy(), counts) << 31 | place),
-                 pa.array(np.concatenate(taken or [np.zeros(0)]).astype(np.int64))], ["id", "spot", "gram"])
 
-    return sets.where("n > 0").select("id", "n", "grams").mapInArrow(run, "id long, spot long, gram long")
+def pack_entries(entries: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers in byte planes, most of which are zeros and compress to nothing."""
+    return np.ascontiguousarray(entries).view(np.uint8).reshape(len(entries), -1, 8).transpose(0, 2, 1).tobytes()
+
+
+def unpack_entries(packed: bytes, rows: int) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(rows, 8, -1).transpose(0, 2, 1)
+    return planes.copy("C").view(np.uint64)[:, :, 0]
+
+
+def _columns(docs: DataFrame, words: int, percent: int, common: np.ndarray, buckets: int, slice_bytes: int) -> DataFrame:
+    """The deciding columns that several documents share: n-gram, id, size of the set ``n`` and place in the order.
+
+    Blocks of columns travel packed.  Of a column that a slice of texts holds repeatedly, only one entry goes to the
+    column's block; the others are known to be shared and are spread, so that no block grows with a group of copies.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, 1, slice_bytes):
+            ids, sets, known = batch.column(0).to_numpy(), ngram_sets(batch.column(1), words), {}
+            for i in np.argsort(ids, kind="stable").tolist():
+                known.setdefault(xxhash.xxh3_128_digest(sets[i].tobytes()), i)
+            chosen = list(known.values())
+            sets = [sets[i] for i in chosen]
+            grams, which, place = deciding_columns(sets, percent, shared.value)
+            order = np.argsort(grams, kind="stable")
+            same = np.concatenate((grams[order][1:] == grams[order][:-1], [False]))[:len(grams)]
+            again, repeated = np.zeros(len(grams), bool), np.zeros(len(grams), bool)
+            again[order[1:]], repeated[order] = same[:-1], same
+            bucket = ((grams >> np.uint64(GRAM_BITS - 24)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
+            bucket[again] = buckets + int(ids[0]) % buckets
+            order = np.argsort(bucket, kind="stable")
+            own = ids[chosen][which[order]].astype(np.uint64)
+            sizes = np.array([len(x) for x in sets], np.uint64)[which[order]]
+            entries = np.array([grams[order], own, sizes, 2 * place[order] + repeated[order]], np.uint64)
+            starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+            packed = []
+            for part in np.split(entries, starts[1:], 1) if len(starts) else []:
+                part[1] = np.diff(part[1], prepend=np.uint64(0))
+                packed.append(pack_entries(part))
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[order][starts]), pa.array(packed, pa.binary())], ["bucket", "entries"])
+
+    def match(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for packed in (x for batch in batches for x in batch.column(1)):
+            parts.append(unpack_entries(packed.as_buffer(), 4))
+            parts[-1][1] = np.cumsum(parts[-1][1], dtype=np.uint64)
+        entries = np.concatenate(parts, 1)
+        if key[0].as_py() < buckets:
+            entries = entries[:, np.argsort(entries[0], kind="stable")]
+            same = entries[0, 1:] == entries[0, :-1]
+            entries = entries[:, np.append(same, False) | np.append(False, same) | (entries[3] & np.uint64(1) > 0)]
+        entries[3] >>= np.uint64(1)
+        yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in entries], ["gram", "id", "n", "place"])
+
+    return docs.mapInArrow(deal, "bucket long, entries binary").groupBy("bucket").applyInArrow(match, "gram long, id long, n long, place long")
 
 
 def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -206,14 +272,16 @@ def jaccard_components(
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    # The checkpoint keeps the sets dealt by id, so that no join on ids shuffles them again.
-    sets = _sets(texts, words, slice_bytes).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").checkpoint()
-    classes = stored(sets.where("n > 0").groupBy("fingerprint").agg(F.min("id").alias("id")), "classes")
-    chosen = sets.where("n > 0").join(classes.select("id").distinct(), "id")
-    columns = _columns(chosen, percent, common_ngrams(chosen, common_least, common_most))
-    several = columns.groupBy("gram").agg(F.count("*").alias("met")).where("met > 1").select("gram")
-    columns = columns.join(several, "gram")
-    columns = stored(columns.selectExpr("gram", "id", "shiftright(spot, 31) AS n", "spot & 2147483647 AS place"), "columns")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    summaries = stored(_summaries(texts, words, common_least, slice_bytes), "summaries")
+    every = summaries.where("n IS NOT NULL").select("id", "n", "fingerprint")
+    classes = stored(every.where("n > 0").groupBy("fingerprint").agg(F.min("id").alias("id")), "classes")
+    total = every.agg(F.sum("n")).first()[0] or 0
+    buckets = max(partitions, total * (100 - percent) // 100 // BLOCK_COLUMNS)
+    columns = _columns(texts, words, percent, common_ngrams(summaries, common_least, common_most), buckets, slice_bytes)
+    columns = stored(columns.join(classes.select("id"), "id", "left_semi"), "columns")
+    # Only documents that share a column are compared; the checkpoint keeps their sets dealt by id.
+    sets = _sets(texts.join(columns.select("id").distinct(), "id", "left_semi"), words, slice_bytes).repartition(partitions, "id").checkpoint()
 
     def possible(a: str, b: str) -> str:
         """Whether two sets that share a column can still reach the similarity, by sizes and places."""
@@ -253,5 +321,5 @@ def jaccard_components(
     groups = connected_components(links).withColumnRenamed("id", "own")
     classes = classes.join(groups, F.col("id") == F.col("own"), "left").select(
         "fingerprint", F.coalesce("component_id", "id").alias("component_id"))
-    return sets.select("id", "n", "fingerprint").join(classes, "fingerprint", "left").select(
+    return every.join(classes, "fingerprint", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
