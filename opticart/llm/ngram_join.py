@@ -1,9 +1,9 @@
 """Exact Jaccard join of documents on word n-grams.
 
 The document by n-gram incidence matrix is multiplied with its transpose in blocks of columns.  Only the columns
-that can decide are multiplied: with common n-grams ordered last, two sets that reach the similarity share one of
-their first ``n - ceil(t n) + 1`` n-grams.  Products that the set sizes rule out are discarded, the others are
-checked on the whole sets.
+that can decide are multiplied: with common n-grams ordered last, two sets that reach the similarity share ``k`` of
+their first ``n - ceil(t n) + k`` n-grams, where ``k`` grows with the smaller set.  Documents and products with fewer
+shared columns than their sizes demand are discarded, the others are checked on the whole sets.
 
 Groups of near copies never become all pairs: each document is first compared with the hub that it shares most
 columns with; only documents still in different components are paired with each other afterwards.
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opticart.llm.components import connected_components
@@ -26,6 +26,7 @@ from opticart.session import work_dir
 GRAM_BITS = 40
 ORDER_BITS = 32
 BLOCK_COLUMNS = 2_000_000
+MEMBER_BITS = 1 << 26
 HUBS = 2
 _KIND = np.ones(256, np.uint8)
 _KIND[list(WHITESPACE)] = 0
@@ -89,18 +90,39 @@ def least_difference(one: bytes, two: bytes) -> int:
     return int(np.bitwise_count(short ^ long).sum())
 
 
-def _sets(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
-    """Per document: set size, parity sketch and the packed set."""
+def _slot(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(MEMBER_BITS))
+
+
+def member_bits(ids: DataFrame) -> np.ndarray:
+    """A bit for the hash of each id, 8 MB in all however many ids there are."""
+    slot = _slot("id") + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
+    found = np.zeros((MEMBER_BITS >> 15, 4096), np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"]):
+        found[part - 1] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return found.reshape(-1)
+
+
+def _sets(docs: DataFrame, members: np.ndarray, words: int, slice_bytes: int) -> DataFrame:
+    """Set size, parity sketch and packed set of all documents whose ids are members, and of a few others whose ids
+    have the same hash."""
+    shared = docs.sparkSession.sparkContext.broadcast(members)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch.column(2).to_numpy()
+            yield batch.filter(pa.array(shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0, pa.bool_()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, 1, slice_bytes):
+        for batch in bounded_slices(chosen(batches), 1, slice_bytes):
             sets = ngram_sets(batch.column(1), words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
                  pa.array([parity_sketch(x) for x in sets], pa.binary()), pa.array([pack_set(x) for x in sets], pa.binary())],
                 ["id", "n", "sketch", "grams"])
 
-    return docs.mapInArrow(run, "id long, n long, sketch binary, grams binary")
+    return docs.select("id", "text", _slot("id")).mapInArrow(run, "id long, n long, sketch binary, grams binary")
 
 
 def _summaries(docs: DataFrame, words: int, least: int, slice_bytes: int) -> DataFrame:
@@ -160,7 +182,7 @@ def deciding_columns(sets: list[np.ndarray], percent: int, common: np.ndarray) -
         last = common[np.minimum(np.searchsorted(common, marks), len(common) - 1)] == marks
         grams = grams[np.argsort(2 * which + last, kind="stable")]
     place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    taken = place < (sizes - (sizes * percent + 99) // 100 + 1)[which]
+    taken = place < (sizes - (sizes * percent + 99) // 100 + 1 + sizes * percent // 1600)[which]
     return grams[taken], which[taken], place[taken]
 
 
@@ -279,9 +301,13 @@ def jaccard_components(
     total = every.agg(F.sum("n")).first()[0] or 0
     buckets = max(partitions, total * (100 - percent) // 100 // BLOCK_COLUMNS)
     columns = _columns(texts, words, percent, common_ngrams(summaries, common_least, common_most), buckets, slice_bytes)
-    columns = stored(columns.join(classes.select("id"), "id", "left_semi"), "columns")
-    # Only documents that share a column are compared; the checkpoint keeps their sets dealt by id.
-    sets = _sets(texts.join(columns.select("id").distinct(), "id", "left_semi"), words, slice_bytes).repartition(partitions, "id").checkpoint()
+    columns = stored(columns.join(classes.select("id"), "id", "left_semi"), "shared")
+    # A partner has at least ceil(t n) n-grams and so shares at least this many columns.
+    enough = columns.groupBy("id").agg(F.count("*").alias("met"), F.max("n").alias("n")).where(
+        f"met > (n * {percent} + 99) div 100 * {percent} div 1600").select("id")
+    columns = stored(columns.join(enough, "id", "left_semi"), "columns")
+    # Only these documents are compared; the checkpoint keeps their sets dealt by id.
+    sets = _sets(texts, member_bits(columns.select("id")), words, slice_bytes).repartition(partitions, "id").checkpoint()
 
     def possible(a: str, b: str) -> str:
         """Whether two sets that share a column can still reach the similarity, by sizes and places."""
@@ -308,7 +334,8 @@ def jaccard_components(
             shared = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "b.order").agg(F.count("*").alias("met"))
             pairs = shared.groupBy("a").agg(F.max(F.struct("met", "order", "b"))["b"].alias("b"))
         if last:
-            pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+            pairs = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
+                F.count("*").alias("met"), F.min(F.least("a.n", "b.n")).alias("n")).where(f"met > n * {percent} div 1600").select("a", "b")
         pairs = stored(_near(pairs, sets, percent), f"pairs-{step}")
         with rows_per_batch(spark, 1000):
             links = links.union(_linked(pairs, sets.where("n > 0"), percent)).checkpoint()
