@@ -187,13 +187,18 @@ def deciding_columns(sets: list[np.ndarray], percent: int, common: np.ndarray) -
 
 
 def pack_entries(entries: np.ndarray) -> bytes:
-    """Rows of 64-bit numbers in byte planes, most of which are zeros and compress to nothing."""
-    return np.ascontiguousarray(entries).view(np.uint8).reshape(len(entries), -1, 8).transpose(0, 2, 1).tobytes()
+    """Rows of 64-bit numbers in byte planes, without the planes that hold zeros only; a bit for each plane leads."""
+    planes = np.ascontiguousarray(entries).view(np.uint8).reshape(len(entries), -1, 8).transpose(0, 2, 1).reshape(8 * len(entries), -1)
+    used = planes.any(1)
+    return np.packbits(used).tobytes() + planes[used].tobytes()
 
 
 def unpack_entries(packed: bytes, rows: int) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(rows, 8, -1).transpose(0, 2, 1)
-    return planes.copy("C").view(np.uint64)[:, :, 0]
+    data = np.frombuffer(packed, np.uint8)
+    used = np.unpackbits(data[:rows]).astype(bool)
+    planes = np.zeros((8 * rows, (len(data) - rows) // used.sum()), np.uint8)
+    planes[used] = data[rows:].reshape(used.sum(), -1)
+    return planes.reshape(rows, 8, -1).transpose(0, 2, 1).copy("C").view(np.uint64)[:, :, 0]
 
 
 def _columns(docs: DataFrame, words: int, percent: int, common: np.ndarray, buckets: int, slice_bytes: int) -> DataFrame:
@@ -278,7 +283,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def jaccard_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
-    common_least: int = 16, common_most: int = 1_000_000, star_rounds: int = 2, slice_bytes: int = 8 << 20,
+    common_least: int = 16, common_most: int = 1_000_000, star_rounds: int = 2, slice_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` or more, directly or in steps.
 

@@ -81,6 +81,12 @@ def brute_components(texts, words=5, percent=80):
     return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
+def test_packed_columns_round_trip():
+    for entries in ([[7], [0], [1 << 63], [256]], [[1, 2, 3], [0, 0, 0], [5, 1 << 40, 0], [9, 9, 9]]):
+        entries = np.array(entries, np.uint64)
+        assert np.array_equal(ngram_join.unpack_entries(ngram_join.pack_entries(entries), 4), entries)
+
+
 def test_jaccard_groups_equal_brute_force(spark):
     order = np.random.default_rng(3)
     base = [f"w{i}" for i in order.integers(0, 4000, 120)]
