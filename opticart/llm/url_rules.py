@@ -49,20 +49,21 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
 
 
 def mine_rules(
-    labelled: DataFrame, most_rows: int = 50_000, most_tokens: int = 8, support: float = 0.005, confidence: float = 0.9,
-    most_rules: int = 500,
+    labelled: DataFrame, most_tokens: int = 8, least: int = 3, confidence: float = 0.9, most_rules: int = 500,
 ) -> list[dict]:
     """Association rules (tokens, label, confidence, support) from rows with ``tokens`` and ``label``.
 
-    Mining takes at most ``most_rows`` rows by hash order and of each the ``most_tokens`` tokens that are first in
-    the alphabet of their hashes, which bounds the sets that a long, often repeated URL can make.
+    A rule needs ``least`` rows that it is right about, however many others there are, so that rare hosts get rules too.
+    Mining takes of each row the ``most_tokens`` tokens that are first in the alphabet of their hashes, which bounds the
+    sets that a long, often repeated URL can make.
     """
-    rows = labelled.where("label IS NOT NULL AND size(tokens) > 0").orderBy(F.xxhash64("key"), "key").limit(most_rows)
+    rows = labelled.where("label IS NOT NULL AND size(tokens) > 0")
     mixed = F.slice(F.array_sort(F.transform("tokens", lambda t: F.struct(F.xxhash64(t).alias("h"), t.alias("t")))), 1, most_tokens)
     items = rows.select(F.concat(F.transform(mixed, lambda x: x["t"]), F.array(F.concat(F.lit(MARK), "label"))).alias("items")).checkpoint()
-    if items.isEmpty():
+    total = items.count()
+    if not total:
         return []
-    found = FPGrowth(minSupport=support, minConfidence=confidence).fit(items).associationRules
+    found = FPGrowth(minSupport=min(1.0, (least - 0.5) / total), minConfidence=confidence).fit(items).associationRules
     found = found.where(F.col("consequent")[0].startswith(MARK) & ~F.exists("antecedent", lambda t: t.startswith(MARK)))
     found = found.orderBy(F.size("antecedent"), F.desc("confidence"), F.desc("support"), F.array_sort("antecedent")).limit(20 * most_rules)
     kept: list[dict] = []

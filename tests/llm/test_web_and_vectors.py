@@ -68,6 +68,14 @@ def test_urls_follow_the_longest_rule_or_mined_ones(spark):
         assert (found[i].host, found[i].path) == ((match[1].lower(), match[2]) if match else ("", ""))
 
 
+def test_a_rare_spam_host_gets_a_rule_among_many_clean_ones(spark):
+    # Made-up URLs: four of 60,004 labelled ones are spam.
+    clean = spark.range(60_000).select("id", F.format_string("http://news%s.org/a", F.translate(F.col("id") % 50, "0123456789", "abcdefghij")).alias("url"))
+    spam = spark.createDataFrame([(-i, "http://casino-win.net/a") for i in range(1, 5)] + [(-9, "http://casino-win.shop.com/a")], "id long, url string")
+    found = url_rules.judge_urls(clean.union(spam), [("net/", "block"), ("org/", "allow")], "id").where("id = -9").first()
+    assert (found.rule, found.verdict) == (None, "block")
+
+
 def test_archives_return_every_payload(spark, tmp_path):
     payloads = ["", None, "short", "short", "é" * 60, "é" * 60, "x" * 100, "x" * 100, "long\r\n\r\n" * 9000]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://h/{i} \n", p) for i, p in enumerate(payloads)], "page_id long, url string, html string")
