@@ -1,8 +1,9 @@
 """URL filter by mined association rules.
 
-Labelled URLs become sets of tokens with their label as one more item.  FP-growth finds frequent sets; those that
-imply a label with enough confidence become rules, without rules that a shorter one already covers.  An inverted
-index from each rule's rarest token finds the rules that a URL can meet.
+Labelled URLs become sets of tokens.  Parallel FP-growth finds the sets that are frequent with a label; those that
+imply it with enough confidence become rules, without rules that a shorter one already covers.  Sets grow only while
+more than one label occurs with them, so that a long URL that is often repeated does not make all its subsets.  An
+inverted index from each rule's rarest token finds the rules that a URL can meet.
 """
 
 from __future__ import annotations
@@ -10,12 +11,15 @@ from __future__ import annotations
 import json
 import re
 import string
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MARK = "label="
+from opticart.session import work_dir
+
 INDEX_TYPE = "map<string, array<struct<tokens: array<string>, label: string, confidence: double>>>"
 
 
@@ -48,27 +52,80 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return found
 
 
-def mine_rules(
-    labelled: DataFrame, most_tokens: int = 8, least: int = 3, confidence: float = 0.9, most_rules: int = 500,
-) -> list[dict]:
+def grow_rules(rows: Counter, chosen: tuple[str, ...], least: int, confidence: float) -> Iterator[tuple[tuple[str, ...], str, float, int]]:
+    """Rules (tokens, label, confidence, support) that add tokens to the ``chosen`` ones.
+
+    ``rows`` counts by (other tokens, label) the rows that hold all chosen tokens.  A token that all of them hold, or
+    that leaves one label only, is not combined further: the shorter set has a rule at least as good.
+    """
+    total, labels, met = rows.total(), Counter(), defaultdict(Counter)
+    for (tokens, label), n in rows.items():
+        labels[label] += n
+        for token in tokens:
+            met[token][label] += n
+    mixed = set()
+    for token, counts in met.items():
+        (label, right), size = counts.most_common(1)[0], counts.total()
+        if right < least or size == total:
+            continue
+        if right >= confidence * size and right * total > labels[label] * size:
+            yield (*chosen, token), label, right / size, right
+        if right < size:
+            mixed.add(token)
+    for token in mixed:
+        inner = Counter()
+        for (tokens, label), n in rows.items():
+            if token in tokens:
+                inner[tuple(t for t in tokens[:tokens.index(token)] if t in mixed), label] += n
+        yield from grow_rules(inner, (*chosen, token), least, confidence)
+
+
+def _combinations(sets: DataFrame, words: DataFrame, least: int, confidence: float) -> DataFrame:
+    """Rules of two and more tokens; ``key`` is the rarest.  Each token's task gets what stands before it by frequency."""
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = Counter()
+        for batch in batches:
+            for before, label, n in zip(*(column.to_pylist() for column in batch.columns[1:])):
+                rows[tuple(before), label] += n
+        word = key[0].as_py()
+        found = [(word, list(tokens), *rest) for tokens, *rest in grow_rules(rows, (word,), least, confidence)]
+        types = (pa.string(), pa.list_(pa.string()), pa.string(), pa.float64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], t) for i, t in enumerate(types)],
+                                         ["key", "tokens", "label", "confidence", "support"])
+
+    mixed = words.where("best.n < total").select("token", "total")
+    ranked = sets.select("*", F.explode("tokens").alias("token")).join(mixed, "token").groupBy("tokens", "label", "n").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("total")).alias("order"), "token")))["token"].alias("ranked"))
+    parts = ranked.select("ranked", "label", "n", F.posexplode("ranked").alias("place", "key"))
+    parts = parts.groupBy("key", F.slice("ranked", F.lit(1), F.col("place")).alias("before"), "label").agg(F.sum("n").alias("n"))
+    return parts.groupBy("key").applyInArrow(run, "key string, tokens array<string>, label string, confidence double, support long")
+
+
+def mine_rules(labelled: DataFrame, least: int = 3, confidence: float = 0.9, most_rules: int = 500) -> list[dict]:
     """Association rules (tokens, label, confidence, support) from rows with ``tokens`` and ``label``.
 
     A rule needs ``least`` rows that it is right about, however many others there are, so that rare hosts get rules too.
-    Mining takes of each row the ``most_tokens`` tokens that are first in the alphabet of their hashes, which bounds the
-    sets that a long, often repeated URL can make.
+    All tokens of a row count; rows with the same tokens and label are mined as one with their number.
     """
+    spark, folder = labelled.sparkSession, work_dir(labelled.sparkSession, "url-rules")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     rows = labelled.where("label IS NOT NULL AND size(tokens) > 0")
-    mixed = F.slice(F.array_sort(F.transform("tokens", lambda t: F.struct(F.xxhash64(t).alias("h"), t.alias("t")))), 1, most_tokens)
-    items = rows.select(F.concat(F.transform(mixed, lambda x: x["t"]), F.array(F.concat(F.lit(MARK), "label"))).alias("items")).checkpoint()
-    total = items.count()
-    if not total:
-        return []
-    found = FPGrowth(minSupport=min(1.0, (least - 0.5) / total), minConfidence=confidence).fit(items).associationRules
-    found = found.where(F.col("consequent")[0].startswith(MARK) & ~F.exists("antecedent", lambda t: t.startswith(MARK)))
-    found = found.orderBy(F.size("antecedent"), F.desc("confidence"), F.desc("support"), F.array_sort("antecedent")).limit(20 * most_rules)
+    sets = stored(rows.groupBy(F.array_sort("tokens").alias("tokens"), "label").agg(F.count("*").alias("n")), "sets")
+    words = sets.select(F.explode("tokens").alias("token"), "label", "n").groupBy("token", "label").agg(F.sum("n").alias("n"))
+    words = words.groupBy("token").agg(F.sum("n").alias("total"), F.max(F.struct("n", "label")).alias("best"))
+    words = stored(words.where(F.col("best.n") >= least), "words")
+    single = words.select(F.col("token").alias("key"), F.array("token").alias("tokens"), "best.label",
+                          (F.col("best.n") / F.col("total")).alias("confidence"), F.col("best.n").alias("support"))
+    found = single.where(F.col("confidence") >= confidence).union(_combinations(sets, words, least, confidence))
+    found = found.orderBy(F.size("tokens"), F.desc("confidence"), F.desc("support"), F.array_sort("tokens")).limit(20 * most_rules)
     kept: list[dict] = []
     for r in found.collect():
-        tokens, label = frozenset(r.antecedent), r.consequent[0][len(MARK):]
+        tokens, label = frozenset(r.tokens), r.label
         if not any(k["label"] == label and k["confidence"] >= r.confidence - 1e-9 and tokens > set(k["tokens"]) for k in kept):
             kept.append({"tokens": sorted(tokens), "label": label, "confidence": r.confidence, "support": r.support})
         if len(kept) == most_rules:

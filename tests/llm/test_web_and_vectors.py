@@ -1,6 +1,7 @@
 """Web page and embedding operators against plain versions on small rows made up for the tests."""
 
 import hashlib
+import itertools
 import re
 
 import numpy as np
@@ -76,6 +77,37 @@ def test_a_rare_spam_host_gets_a_rule_among_many_clean_ones(spark):
     assert (found.rule, found.verdict) == (None, "block")
 
 
+def test_long_urls_are_mined_whole(spark):
+    # Made-up URLs: a word in the host decides, all share a long path.
+    path = "the/quick/brown/fox/jumps/over/a/lazy/dog/in/our/old/garden/every/single/sunny/day/of/this/long/warm/summer/season/here"
+    spam, clean = ["casino", "pills", "bets", "adult", "farm", "cheap", "win", "ads"], ["news", "weather", "sports", "music", "museum", "library", "school", "bakery"]
+    urls = [f"http://{h}.{end}/{path}" for hosts, end in ((spam, "net"), (clean, "org")) for h in hosts for _ in range(3)]
+    urls += [f"http://{h}.shop.com/{path}" for h in spam + clean]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_rules.judge_urls(pages, [("net/", "block"), ("org/", "allow")]).where("rule IS NULL").orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block"] * len(spam) + ["allow"] * len(clean)
+
+
+def test_mined_verdicts_equal_brute_force(spark):
+    order = np.random.default_rng(4)
+    rows = []
+    for i in range(400):
+        tokens = [t for t in "abcdefg" if order.random() < 0.45]
+        spam = {"a", "b"} <= set(tokens) or {"c", "d", "e"} <= set(tokens)
+        rows.append((i, tokens, None if i % 4 == 0 else "block" if spam != (order.random() < 0.04) else "allow"))
+    frame = spark.createDataFrame(rows, "key long, tokens array<string>, label string")
+    found = {r.key: r.verdict for r in frame.select("key", url_rules.learned_verdict(F.col("tokens"), url_rules.mine_rules(frame), "none").alias("verdict")).collect()}
+    for i, tokens, _ in rows:
+        best = (0, "none")
+        for size in range(1, len(tokens) + 1):
+            for part in itertools.combinations(tokens, size):
+                labels = [label for _, other, label in rows if label and set(part) <= set(other)]
+                for label in ("allow", "block"):
+                    if labels.count(label) >= max(3, 0.9 * len(labels)):
+                        best = max(best, (labels.count(label) / len(labels), label))
+        assert found[i] == best[1]
+
+
 def test_archives_return_every_payload(spark, tmp_path):
     payloads = ["", None, "short", "short", "é" * 60, "é" * 60, "x" * 100, "x" * 100, "long\r\n\r\n" * 9000]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://h/{i} \n", p) for i, p in enumerate(payloads)], "page_id long, url string, html string")
