@@ -2,13 +2,12 @@
 
 Labelled URLs become sets of tokens.  Parallel FP-growth finds the sets that are frequent with a label; those that
 imply it with enough confidence become rules, without rules that a shorter one already covers.  Sets grow only while
-more than one label occurs with them, so that a long URL that is often repeated does not make all its subsets.  An
-inverted index from each rule's rarest token finds the rules that a URL can meet.
+more than one label occurs with them, so that a long URL that is often repeated does not make all its subsets.  Rules
+are a table that URLs join on each rule's rarest token.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import string
 from collections import Counter, defaultdict
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 
 from opticart.session import work_dir
 
-INDEX_TYPE = "map<string, array<struct<tokens: array<string>, label: string, confidence: double>>>"
-
 
 def url_host(url: Column) -> Column:
     """From the first ``://`` to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; empty without ``://``."""
@@ -102,54 +99,42 @@ def _combinations(sets: DataFrame, words: DataFrame, least: int, confidence: flo
     return parts.groupBy("key").applyInArrow(run, "key string, tokens array<string>, label string, confidence double, support long")
 
 
-def mine_rules(labelled: DataFrame, least: int = 3, confidence: float = 0.9, most_rules: int = 500) -> list[dict]:
-    """Association rules (tokens, label, confidence, support) from rows with ``tokens`` and ``label``.
+def _stored(rows: DataFrame) -> DataFrame:
+    path = f"{work_dir(rows.sparkSession, 'url-rules')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _met(asked: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows of ``asked`` with each ``rule`` whose tokens are all among theirs."""
+    rules = rules.select("key", F.struct("tokens", "label", "confidence").alias("rule"))
+    return asked.withColumn("key", F.explode("tokens")).join(rules, "key").where(F.size(F.array_except("rule.tokens", "tokens")) == 0)
+
+
+def mine_rules(labelled: DataFrame, least: int = 3, confidence: float = 0.9) -> DataFrame:
+    """Association rules (key, tokens, label, confidence, support) from rows with ``tokens`` and ``label``.
 
     A rule needs ``least`` rows that it is right about, however many others there are, so that rare hosts get rules too.
     All tokens of a row count; rows with the same tokens and label are mined as one with their number.
     """
-    spark, folder = labelled.sparkSession, work_dir(labelled.sparkSession, "url-rules")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     rows = labelled.where("label IS NOT NULL AND size(tokens) > 0")
-    sets = stored(rows.groupBy(F.array_sort("tokens").alias("tokens"), "label").agg(F.count("*").alias("n")), "sets")
+    sets = _stored(rows.groupBy(F.array_sort("tokens").alias("tokens"), "label").agg(F.count("*").alias("n")))
     words = sets.select(F.explode("tokens").alias("token"), "label", "n").groupBy("token", "label").agg(F.sum("n").alias("n"))
     words = words.groupBy("token").agg(F.sum("n").alias("total"), F.max(F.struct("n", "label")).alias("best"))
-    words = stored(words.where(F.col("best.n") >= least), "words")
+    words = _stored(words.where(F.col("best.n") >= least))
     single = words.select(F.col("token").alias("key"), F.array("token").alias("tokens"), "best.label",
                           (F.col("best.n") / F.col("total")).alias("confidence"), F.col("best.n").alias("support"))
-    found = single.where(F.col("confidence") >= confidence).union(_combinations(sets, words, least, confidence))
-    found = found.orderBy(F.size("tokens"), F.desc("confidence"), F.desc("support"), F.array_sort("tokens")).limit(20 * most_rules)
-    kept: list[dict] = []
-    for r in found.collect():
-        tokens, label = frozenset(r.tokens), r.label
-        if not any(k["label"] == label and k["confidence"] >= r.confidence - 1e-9 and tokens > set(k["tokens"]) for k in kept):
-            kept.append({"tokens": sorted(tokens), "label": label, "confidence": r.confidence, "support": r.support})
-        if len(kept) == most_rules:
-            break
-    return kept
-
-
-def learned_verdict(tokens: Column, rules: list[dict], otherwise: str) -> Column:
-    """The label of the most confident rule whose tokens all occur, or ``otherwise``; block comes after allow in ties."""
-    often: dict[str, float] = {}
-    for rule in rules:
-        for token in rule["tokens"]:
-            often[token] = often.get(token, 0) + rule["support"]
-    index: dict[str, list[dict]] = {}
-    for rule in rules:
-        rarest = min(rule["tokens"], key=lambda t: (often[t], t))
-        index.setdefault(rarest, []).append({k: rule[k] for k in ("tokens", "label", "confidence")})
-    if not index:
-        return F.lit(otherwise)
-    listed = F.from_json(F.lit(json.dumps(index)), INDEX_TYPE)
-    found = F.flatten(F.filter(F.transform(tokens, lambda t: listed[t]), lambda x: x.isNotNull()))
-    met = F.filter(found, lambda r: F.size(F.array_except(r["tokens"], tokens)) == 0)
-    best = F.array_max(F.transform(met, lambda r: F.struct(r["confidence"].alias("c"), r["label"].alias("label"))))
-    return F.coalesce(best["label"], F.lit(otherwise))
+    found = _stored(single.where(F.col("confidence") >= confidence).union(_combinations(sets, words, least, confidence)))
+    covered = _met(found.where("size(tokens) > 1").select("tokens", "label", "confidence"), found).where(
+        "size(rule.tokens) < size(tokens) AND rule.label = label AND rule.confidence >= confidence")
+    return _stored(found.join(covered.select("tokens").distinct(), "tokens", "left_anti"))
+
+
+def learned_verdicts(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each distinct ``tokens`` that meets a rule, the most confident one's label as ``learned``; block comes after
+    allow in ties."""
+    best = F.max(F.struct("rule.confidence", "rule.label"))
+    return _met(sets.select("tokens").distinct(), rules).groupBy("tokens").agg(best["label"].alias("learned"))
 
 
 def judge_urls(
@@ -172,6 +157,7 @@ def judge_urls(
     for rule, verdict in rules:
         given = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(given)
     parts = parts.withColumn("label", given)
-    mined = mine_rules(parts, **mining)
-    return parts.select(F.col("key").alias(id_col), "host", "path", "rule",
-                        F.coalesce("label", learned_verdict(F.col("tokens"), mined, otherwise)).alias("verdict"), "tokens")
+    sets = parts.where("label IS NULL").select(F.array_sort("tokens").alias("tokens"))
+    learned = _stored(learned_verdicts(sets, mine_rules(parts, **mining))).withColumnRenamed("tokens", "sorted")
+    return parts.join(learned, F.array_sort("tokens") == F.col("sorted"), "left").select(
+        F.col("key").alias(id_col), "host", "path", "rule", F.coalesce("label", "learned", F.lit(otherwise)).alias("verdict"), "tokens")

@@ -96,8 +96,8 @@ def test_mined_verdicts_equal_brute_force(spark):
         spam = {"a", "b"} <= set(tokens) or {"c", "d", "e"} <= set(tokens)
         rows.append((i, tokens, None if i % 4 == 0 else "block" if spam != (order.random() < 0.04) else "allow"))
     frame = spark.createDataFrame(rows, "key long, tokens array<string>, label string")
-    found = {r.key: r.verdict for r in frame.select("key", url_rules.learned_verdict(F.col("tokens"), url_rules.mine_rules(frame), "none").alias("verdict")).collect()}
-    for i, tokens, _ in rows:
+    found = {tuple(r.tokens): r.learned for r in url_rules.learned_verdicts(frame, url_rules.mine_rules(frame)).collect()}
+    for _, tokens, _ in rows:
         best = (0, "none")
         for size in range(1, len(tokens) + 1):
             for part in itertools.combinations(tokens, size):
@@ -105,7 +105,18 @@ def test_mined_verdicts_equal_brute_force(spark):
                 for label in ("allow", "block"):
                     if labels.count(label) >= max(3, 0.9 * len(labels)):
                         best = max(best, (labels.count(label) / len(labels), label))
-        assert found[i] == best[1]
+        assert found.get(tuple(tokens), "none") == best[1]
+
+
+def test_every_mined_rule_counts(spark):
+    # Made-up URLs: 676 spam hosts, and two words that only together mean spam.
+    hosts = ["".join(x) + "bets" for x in itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=2)]
+    urls = [f"http://{h}.net/" for h in hosts for _ in range(3)] + ["http://cheap.net/pills"] * 9
+    urls += [f"http://{end}/{word}" for word in ("cheap", "pills") for end in ("org", "net") for _ in range(4)]
+    urls += [f"http://{h}.shop.com/" for h in hosts] + ["http://shop.com/cheap/pills"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_rules.judge_urls(pages, [("net/", "block"), ("org/", "allow")]).where("rule IS NULL")
+    assert found.where("verdict = 'block'").count() == found.count() == 677
 
 
 def test_archives_return_every_payload(spark, tmp_path):
