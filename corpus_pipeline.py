@@ -29,10 +29,19 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    groups = ngram_join.jaccard_components(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the smallest id, of each group of near copies.
+
+    Where ids are missing or repeated, each different text under an id is a document of its own.
+    """
+    rows, key = docs, "doc_id"
+    if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        key, path = "row_number", f"{work_dir(spark, 'numbered')}/rows"
+        ordered = docs.dropDuplicates(["doc_id", "text"]).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        ordered.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+        rows = spark.read.parquet(path)
+    groups = ngram_join.jaccard_components(rows, key)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(key)
+    return rows.join(copies, key, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
