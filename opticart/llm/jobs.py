@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opticart.llm import (
-    embedding_dedup, license_scan, ngram_join, packing, quality, sentencepiece_codec, topk_search, toxicity, url_rules, warc,
+    embedding_dedup, license_scan, ngram_join, packing, quality, secret_scan, sentencepiece_codec, topk_search, toxicity,
+    url_rules, warc,
 )
 from opticart.session import share_package, work_dir
 
@@ -96,3 +97,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2048."""
     pieces = packing.cut_documents(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packing.pack_pieces(pieces)
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places in every document that look like passwords, keys or tokens, with counts of the standing kinds."""
+    found = secret_scan.scan_secrets(table(spark, tables_dir, "documents"))
+    standing = [rule.kind for rule in secret_scan.RULES[:3]]
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in standing]
+    base = F.filter("spans", lambda s: s["kind"].isin(standing))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
