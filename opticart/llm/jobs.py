@@ -103,7 +103,8 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places in every document that look like passwords, keys or tokens, with counts of the standing kinds."""
     found = secret_scan.scan_secrets(table(spark, tables_dir, "documents"))
     standing = [rule.kind for rule in secret_scan.RULES[:3]]
+    of_kinds = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(kinds))
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in standing]
-    base = F.filter("spans", lambda s: s["kind"].isin(standing))
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    counts = [F.size(of_kinds([k])).cast("long").alias(f"n_{k}") for k in standing]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(of_kinds(standing)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

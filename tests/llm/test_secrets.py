@@ -67,3 +67,18 @@ def test_rules_without_fixed_trigrams_search_every_text():
     assert trigram_query(r"[0-9a-f]{16,}") is None and trigram_query("a?bc") is None and trigram_query("(abc|.)x") is None
     assert all(trigram_query(r.pattern) is not None for r in RULES if r.kind != "hex")
     assert secret_scan.Rule("k", "a").expression().search("xA") is None and Rule("k", "a", any_case=True).expression().search("xA")
+
+
+def test_digests_of_sample_documents_equal_a_plain_search(spark, sf001):
+    import hashlib
+
+    from opticart.llm.jobs import secrets_in_documents, table
+
+    texts = dict(table(spark, sf001, "documents").select("doc_id", "text").collect())
+    got = secrets_in_documents(spark, sf001).collect()
+    assert len(got) == len(texts) and any(r.n_assign for r in got) and any(r.n_access for r in got)
+    for row in got:
+        found = plain(texts[row.doc_id])
+        kinds = [kind for kind, _, _ in found]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, ("assign", "access", "hex")))
+        assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in found).encode()).hexdigest()
