@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opticart.plans.quality import key_text
+from opticart.operators.references import find_parents
 from opticart.operators.relational import spread_nulls
-from opticart.sources.schema import REFERENCES, TABLES, TableSpec
+from opticart.sources.schema import MODEL, TABLES, TableSpec, declared_references
 
 
 # Newest version per key --------------------------------------------------------------------------------
@@ -38,36 +40,23 @@ def latest_per_key(df: DataFrame, key: Sequence[str], version: str = "recorded_a
 
 # Inserts ------------------------------------------------------------------------------------------------
 
-@dataclass(frozen=True)
-class Parent:
-    """A parent table whose keys a child column must name (null passes)."""
-
-    column: str
-    parent: DataFrame
-    parent_column: str
-
-
-def insert_statuses(table: DataFrame, batch: DataFrame, spec: TableSpec, parents: Sequence[Parent] = ()) -> DataFrame:
+def insert_statuses(table: DataFrame, batch: DataFrame, spec: TableSpec, db: Mapping[str, DataFrame]) -> DataFrame:
     """Every batch row with its status: 'null_key', 'key_exists', 'repeated_in_batch', 'orphan' or 'inserted'.
 
-    Rules apply in that order; only 'inserted' rows may be appended.  Applying the same batch again turns
-    every inserted row into 'key_exists', so a rerun changes nothing.
+    Rules apply in that order; only 'inserted' rows may be appended.  ``db`` holds the tables that the declared
+    references of ``spec`` name.  Applying the same batch again turns every inserted row into 'key_exists', so a
+    rerun changes nothing.
     """
     key = list(spec.key)
     null_key = F.greatest(*[F.col(c).isNull() for c in key]) if len(key) > 1 else F.col(key[0]).isNull()
     existing = table.select(*key).dropna().distinct().withColumn("_exists", F.lit(True))
     repeats = batch.dropna(subset=key).groupBy(*key).agg((F.count(F.lit(1)) > 1).alias("_repeated"))
-    flagged = batch.join(existing, key, "left").join(repeats, key, "left")
-    orphan = F.lit(False)
-    for i, p in enumerate(parents):
-        keys = p.parent.select(F.col(p.parent_column).cast("string").alias("_ref")).dropna().distinct().withColumn(f"_p{i}", F.lit(True))
-        flagged = flagged.withColumn("_ref", spread_nulls(p.column, key)).join(keys, "_ref", "left").drop("_ref")
-        orphan = orphan | (F.col(p.column).isNotNull() & F.col(f"_p{i}").isNull())
+    flagged, missing = find_parents(batch.join(existing, key, "left").join(repeats, key, "left"), db, spec.name)
     status = (
         F.when(null_key, "null_key")
         .when(F.col("_exists").isNotNull(), "key_exists")
         .when(F.coalesce(F.col("_repeated"), F.lit(False)), "repeated_in_batch")
-        .when(orphan, "orphan")
+        .when(reduce(lambda a, b: a | b, missing.values(), F.lit(False)), "orphan")
         .otherwise("inserted")
     )
     return flagged.select(*batch.columns, status.alias("status"))
@@ -144,7 +133,7 @@ def delete_by_rules(db: Mapping[str, DataFrame], table: str, where: Column) -> R
     gone, blocking = [(table, first)], 0
     while gone:
         parent, rows = gone.pop()
-        for ref in (r for r in REFERENCES if r.parent == parent):
+        for ref in (r for r in declared_references(db) if r.parent == parent):
             pairs = list(zip(ref.parent_columns, ref.columns))
             lost = rows.select(*(F.col(p).alias(c) for p, c in pairs)).dropna().distinct()
             child = new.get(ref.child, db[ref.child])
@@ -155,7 +144,7 @@ def delete_by_rules(db: Mapping[str, DataFrame], table: str, where: Column) -> R
                 new[ref.child] = child.join(lost, list(ref.columns), "left_anti").select(child.columns)
                 gone.append((ref.child, hit))
             elif ref.on_delete == "set_null":
-                marked = child.withColumn("_ref", spread_nulls(ref.columns[0], TABLES[ref.child].key)).join(
+                marked = child.withColumn("_ref", spread_nulls(ref.columns[0], MODEL[ref.child].key)).join(
                     lost.select(F.col(ref.columns[0]).cast("string").alias("_ref"), F.lit(True).alias("_lost")), "_ref", "left")
                 new[ref.child] = marked.withColumns(
                     {c: F.when(F.col("_lost").isNull(), F.col(c)) for c in ref.columns}).select(child.columns)

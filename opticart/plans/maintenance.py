@@ -41,14 +41,6 @@ def split_at_cutoff(buys: DataFrame, cutoff=DEFAULT_CUTOFF) -> tuple[DataFrame,
     return buys.where(F.col("recorded_at") < at), buys.where(~(F.col("recorded_at") < at))
 
 
-def purchase_parents(db: Mapping[str, DataFrame]) -> list[changes.Parent]:
-    return [
-        changes.Parent("cust_person_id", db["shop_customer"], "cust_person_id"),
-        changes.Parent("product_id", db["product"], "product_id"),
-        changes.Parent("warr_no", db["warranty"], "warr_no"),
-    ]
-
-
 def insert_purchase_rows(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Insert the lines recorded from ``cutoff`` on into the lines recorded before it.
 
@@ -56,7 +48,7 @@ def insert_purchase_rows(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CU
     """
     db = load_tables(spark, tables_dir)
     table, batch = split_at_cutoff(db["buys_details"], cutoff)
-    statuses = changes.insert_statuses(table, batch, TABLES["buys_details"], purchase_parents(db))
+    statuses = changes.insert_statuses(table, batch, TABLES["buys_details"], db)
     out = work_dir(spark, "buys_details-inserted")
     _write(changes.insert_rows(table, statuses), os.path.join(out, "buys_details"))
     return statuses

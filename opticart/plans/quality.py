@@ -71,18 +71,20 @@ def primary_key_violations(db: Mapping[str, DataFrame], tables=TABLE_NAMES) -> D
 
 
 def foreign_key_violations(db: Mapping[str, DataFrame], references=REFERENCES) -> DataFrame:
-    """Reference values that name no parent row, with how many child rows carry each."""
+    """Reference values that name no parent row, with how many child rows carry each.
+
+    Values of a reference of several columns are joined with '|'; one with a null part passes.
+    """
     parts = []
     for ref in references:
-        (child_col,), (parent_col,) = ref.columns, ref.parent_columns
-        values = db[ref.child].selectExpr(f"`{child_col}` AS _v").where("_v IS NOT NULL").groupBy("_v").agg(
-            F.count(F.lit(1)).alias("child_rows")
-        )
-        parents = db[ref.parent].selectExpr(f"`{parent_col}` AS _v").where("_v IS NOT NULL").distinct()
+        names = [f"_v{i}" for i in range(len(ref.columns))]
+        renamed = lambda columns: [f"`{c}` AS {n}" for c, n in zip(columns, names)]
+        values = db[ref.child].selectExpr(*renamed(ref.columns)).dropna().groupBy(*names).agg(F.count(F.lit(1)).alias("child_rows"))
+        parents = db[ref.parent].selectExpr(*renamed(ref.parent_columns)).dropna().distinct()
         parts.append(
-            values.join(parents, "_v", "left_anti").selectExpr(
-                f"'{ref.child}.{child_col}->{ref.parent}.{parent_col}' AS reference",
-                "CAST(_v AS STRING) AS orphan_value",
+            values.join(parents, names, "left_anti").selectExpr(
+                f"'{ref.label}' AS reference",
+                f"{key_text_sql(names)} AS orphan_value",
                 "CAST(child_rows AS BIGINT) AS child_rows",
             )
         )

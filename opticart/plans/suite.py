@@ -9,12 +9,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opticart.operators import changes
+from opticart.operators import changes, references
 from opticart.plans import reports
-from opticart.plans.maintenance import placeholder_birth_persons, purchase_parents, split_at_cutoff
+from opticart.plans.maintenance import placeholder_birth_persons, split_at_cutoff
 from opticart.session import checkpoint_root, work_dir
 from opticart.sources.loader import load_raw_tables
-from opticart.sources.schema import TABLES
+from opticart.sources.schema import MODEL
 from opticart.sources.tables import TableSet, load_tables
 
 SUITE_ORDER = (
@@ -53,7 +53,6 @@ def run_report_suite(db: Mapping[str, DataFrame], out_dir: str, as_of=reports.DE
 class Insert:
     table: str
     rows: DataFrame
-    parents: Sequence[changes.Parent] = ()
 
 
 @dataclass
@@ -86,8 +85,9 @@ class ChangeOutcome:
 def apply_changes(db: TableSet, batch: Sequence, out_dir: str) -> ChangeOutcome:
     """Apply an ordered batch of changes; each step sees the tables left by the previous one.
 
-    Inserts keep only rows whose key is new and whose references resolve; updates are refused whole when a
-value does not fit its column or would repeat a key; a delete applies cascade and set-null rules or, when any row
+    Inserts keep only rows whose key is new and whose declared references resolve; updates are refused whole when
+    a value does not fit its column, would repeat a key or would leave a reference without its parent, in the table
+    itself or in one that refers to it; a delete applies cascade and set-null rules or, when any row
     blocks it, changes nothing.  Every changed table is written to ``out_dir`` and read back, so the next
     step's plan starts from files rather than from a growing lineage.
     """
@@ -96,21 +96,22 @@ value does not fit its column or would repeat a key; a delete applies cascade an
     for step, change in enumerate(batch, start=1):
         current = outcome.db
         if isinstance(change, Insert):
-            spec = TABLES[change.table]
-            statuses = changes.insert_statuses(current[change.table], change.rows, spec, change.parents)
+            spec = MODEL[change.table]
+            statuses = changes.insert_statuses(current[change.table], change.rows, spec, current)
             statuses = statuses.checkpoint(eager=True)
             accepted = statuses.where(F.col("status") == "inserted").count()
             new = changes.insert_rows(current[change.table], statuses)
             outcome.db = _store(current, {change.table: new}, out_dir, step)
             outcome.steps.append((step, "insert", change.table, accepted, "applied"))
         elif isinstance(change, Update):
+            spec = MODEL[change.table]
             try:
-                new = changes.update_rows(current[change.table], TABLES[change.table], change.assignments, change.where)
+                new = changes.update_rows(current[change.table], spec, change.assignments, change.where)
             except changes.ChangeRefused:
                 outcome.steps.append((step, "update", change.table, 0, "refused"))
                 continue
-            spec = TABLES[change.table]
-            if set(spec.key) & set(change.assignments) and changes.repeats_key(current[change.table], new, spec):
+            if set(spec.key) & set(change.assignments) and changes.repeats_key(current[change.table], new, spec) or (
+                    references.update_leaves_orphans(current, change.table, change.assignments, change.where, new)):
                 outcome.steps.append((step, "update", change.table, 0, "refused"))
                 continue
             hit = current[change.table].where(F.coalesce(change.where, F.lit(False))).count()
@@ -142,7 +143,7 @@ def _store(db: TableSet, frames: Mapping[str, DataFrame], out_dir: str, step: in
     for name, df in frames.items():
         path = os.path.join(out_dir, f"step{step:03d}", name)
         df.write.mode("overwrite").parquet(path)
-        written[name] = db.spark.read.schema(TABLES[name].schema).parquet(path)
+        written[name] = db.spark.read.schema(MODEL[name].schema).parquet(path)
     return db.replace(**written)
 
 
@@ -157,7 +158,7 @@ def standard_change_batch(db: TableSet, cutoff: str = "2025-07-01 00:00:00") ->
     start = db.replace(buys_details=before)
     first_seller = db["sells_details"].agg(F.min("emp_person_id")).first()[0]
     batch = [
-        Insert("buys_details", after, purchase_parents(db)),
+        Insert("buys_details", after),
         Update("product", {"size_mm": "10 inches"}, F.col("product_id") == 100015),
         Update("supplies_details", {"quantity": 1}, F.col("product_id") == 100036),
         Delete("sells_details", F.col("emp_person_id") == F.lit(first_seller)),

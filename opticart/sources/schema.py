@@ -181,6 +181,13 @@ REFERENCES: tuple[Reference, ...] = (
     Reference("buys_details", ("warr_no",), "warranty", ("warr_no",), "set_null"),
 )
 
+# Business date of each detail table.
+BUSINESS_DATE: dict[str, str] = {
+    "buys_details": "buy_date",
+    "sells_details": "date_sold",
+    "supplies_details": "supply_date",
+}
+
 # Junction tables of the model: distinct key pairs of the detail tables.
 JUNCTIONS: dict[str, tuple[str, str, str]] = {
     "sells": ("sells_details", "emp_person_id", "product_id"),
@@ -188,12 +195,23 @@ JUNCTIONS: dict[str, tuple[str, str, str]] = {
     "supplies": ("supplies_details", "supplier_id", "product_id"),
 }
 
-# Business date of each detail table.
-BUSINESS_DATE: dict[str, str] = {
-    "buys_details": "buy_date",
-    "sells_details": "date_sold",
-    "supplies_details": "supply_date",
+# The model's fifteen tables: the twelve above and the junction tables, parents before children.
+MODEL: dict[str, TableSpec] = TABLES | {
+    name: TableSpec(name, (_c(party, L), _c(product, L)), (party, product)) for name, (_, party, product) in JUNCTIONS.items()
 }
+MODEL_NAMES: tuple[str, ...] = (
+    *(n for n in TABLE_NAMES if not n.endswith("_details")), *JUNCTIONS, *(detail for detail, _, _ in JUNCTIONS.values()),
+)
+
+# Declared references of the model: details name a pair of their junction table and go with it.
+MODEL_REFERENCES: tuple[Reference, ...] = (
+    *(r for r in REFERENCES if r.child not in BUSINESS_DATE or r.parent == "warranty"),
+    Reference("sells", ("emp_person_id",), "employee", ("emp_person_id",), "block"),
+    Reference("buys", ("cust_person_id",), "shop_customer", ("cust_person_id",), "block"),
+    Reference("supplies", ("supplier_id",), "shop_supplier", ("supplier_id",), "block"),
+    *(Reference(name, ("product_id",), "product", ("product_id",), "block") for name in JUNCTIONS),
+    *(Reference(detail, (party, product), name, (party, product), "cascade") for name, (detail, party, product) in JUNCTIONS.items()),
+)
 
 # Sanity bounds for stored values.
 QUANTITY_RANGE = (-99999, 99999)
@@ -203,3 +221,8 @@ EARLIEST_PLAUSIBLE_DOB = "1901-01-01"
 
 def spec(name: str) -> TableSpec:
     return TABLES[name]
+
+
+def declared_references(names) -> tuple[Reference, ...]:
+    """The references that hold among the tables ``names``: through the junction tables where they are present."""
+    return MODEL_REFERENCES if set(JUNCTIONS) <= set(names) else REFERENCES

@@ -43,17 +43,16 @@ def test_insert_statuses_and_rerun(spark):
         dict(_line(1, 1, "2024-01-04", "2024-02-01 10:00:00"), product_id=None),
     ]
     db = make_db(spark, shop_customer=[{"cust_person_id": 1}, {"cust_person_id": 2}], product=[{"product_id": 1}])
-    parents = maintenance.purchase_parents(db)
     spec = TABLES["buys_details"]
     t = spark.createDataFrame([tuple(r.get(c) for c in spec.column_names) for r in table], spec.schema)
     b = spark.createDataFrame([tuple(r.get(c) for c in spec.column_names) for r in batch], spec.schema)
-    st = changes.insert_statuses(t, b, spec, parents)
+    st = changes.insert_statuses(t, b, spec, db)
     assert sorted(r.status for r in st.collect()) == sorted(
         ["key_exists", "repeated_in_batch", "repeated_in_batch", "orphan", "orphan", "inserted", "null_key"]
     )
     grown = changes.insert_rows(t, st)
     assert grown.count() == 2
-    again = changes.insert_statuses(grown, b, spec, parents)
+    again = changes.insert_statuses(grown, b, spec, db)
     assert "inserted" not in {r.status for r in again.collect()}
 
 

@@ -28,8 +28,8 @@ def test_change_batch_steps_and_refused_update(spark, tmp_path):
 
     new_line = db["buys_details"].withColumn("buy_date", F.lit("2024-02-01").cast("date"))
     batch = [
-        suite.Insert("buys_details", new_line, []),
-        suite.Insert("buys_details", new_line, []),  # the same batch again changes nothing
+        suite.Insert("buys_details", new_line),
+        suite.Insert("buys_details", new_line),  # the same batch again changes nothing
         suite.Update("product", {"size_mm": "x" * 60}, F.col("product_id") == 1),
         suite.Delete("buys_details", F.col("buy_date") == F.lit("2024-01-01").cast("date")),
     ]
