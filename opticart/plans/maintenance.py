@@ -14,10 +14,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opticart.operators import changes, hierarchy
-from opticart.operators.relational import scalar
+from opticart.operators import changes, hierarchy, references
+from opticart.operators.relational import scalar, spread_nulls
 from opticart.session import work_dir
-from opticart.sources.schema import EARLIEST_PLAUSIBLE_DOB, TABLES
+from opticart.sources import model
+from opticart.sources.loader import Folders
+from opticart.sources.schema import EARLIEST_PLAUSIBLE_DOB, JUNCTIONS, TABLES
 from opticart.sources.tables import load_tables
 
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
@@ -127,3 +129,50 @@ def team_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and value sold by each employee together with everyone below them."""
     db = load_tables(spark, tables_dir)
     return hierarchy.team_sales_rollup(db["employee"], db["sells_details"], db["product"])
+
+
+def rebuild_model_tables(spark: SparkSession, tables_dir: str, namespace: str = "optical_store") -> DataFrame:
+    """Rebuild the model's fifteen catalog tables from the raw files; one row per table with the rows it holds.
+
+    A second run in the same catalog replaces the first one's tables and removes their files.
+    """
+    return model.rebuild_model_tables(spark, tables_dir, namespace, work_dir(spark, "model"))
+
+
+def bulk_load(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Load the deliveries, staff sales and purchases recorded from ``cutoff`` on beside those recorded before it.
+
+    The rows that load, the junction pairs they need and the rejects with their reasons go to a new folder.
+    """
+    db, stored, batches = load_tables(spark, tables_dir), {}, {}
+    for detail, _, _ in JUNCTIONS.values():
+        stored[detail], batches[detail] = split_at_cutoff(db[detail], cutoff)
+    return model.load_details(db.replace(**stored), batches, Folders(spark, work_dir(spark, "bulk-load")))
+
+
+def purge_unused_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete every product and supplier that nothing refers to and every expired warranty plan.
+
+    Each delete is judged by itself under the declared rules: pairs of a party and a product block theirs, and
+    purchase lines that name a deleted plan lose it.  The changed tables go to a new folder.  Returns one row per
+    requested delete.
+    """
+    db = load_tables(spark, tables_dir)
+    pairs = {j: db[detail].select(party, product).dropna().distinct() for j, (detail, party, product) in JUNCTIONS.items()}
+    requests = {"product": db["product"], "shop_supplier": db["shop_supplier"],
+                "warranty": db["warranty"].where(F.lower(F.trim("status")) == "expired")}
+    out, outcomes = work_dir(spark, "catalogue-purged"), None
+    for name, requested in requests.items():
+        (key,) = TABLES[name].key
+        judged = references.judge_deletes(db.replace(**pairs), name, requested).checkpoint()
+        gone = judged.where("blocking = 0").select(key)
+        db[name].join(gone, key, "left_anti").select(db[name].columns).write.parquet(os.path.join(out, name))
+        part = judged.select(
+            F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.when(F.col("blocking") == 0, "deleted").otherwise("blocked").alias("outcome"),
+            F.col("blocking").alias("blocking_pairs"), F.col("cleared").alias("lines_cleared"))
+        outcomes = part if outcomes is None else outcomes.unionByName(part)
+    lines = db["buys_details"].withColumn("_plan", spread_nulls("warr_no", PURCHASE_KEY))
+    cleared = lines.join(gone.select(F.col("warr_no").alias("_plan"), F.lit(True).alias("_gone")), "_plan", "left")
+    cleared.withColumn("warr_no", F.when(F.col("_gone").isNull(), F.col("warr_no"))).select(db["buys_details"].columns).write.parquet(
+        os.path.join(out, "buys_details"))
+    return outcomes

@@ -6,7 +6,7 @@ named after them.  They exist to test the Spark queries; nothing in the library
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from importlib import resources
 
 PACKAGES = ("opticart.plans", "opticart.operators", "opticart.sources", "opticart.streaming")
@@ -33,3 +33,11 @@ def report_counts_sql(reports: Iterable[str]) -> str:
     """The row count of each report, from the reports' own statements."""
     counts = (f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({reference_sql(name)})) AS row_count" for name in reports)
     return "\nUNION ALL\n".join(counts)
+
+
+def model_counts_sql(specs: Mapping, junctions: Mapping) -> str:
+    """The rows of each of the model's tables, from the statement of the typed load."""
+    rules = reference_sql("load_raw_tables").partition("\nSELECT 'person'")[0]
+    counts = [f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}_ok" for name in specs]
+    counts += [f"SELECT '{name}', count(*) FROM (SELECT DISTINCT {party}, {product} FROM {detail}_ok)" for name, (detail, party, product) in junctions.items()]
+    return rules + "\n" + "\nUNION ALL\n".join(counts)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from opticart.operators.relational import spread_nulls
 from opticart.session import checkpoint_root
-from opticart.sources.schema import QUANTITY_RANGE, TABLES, TableSpec
+from opticart.sources.schema import MODEL, QUANTITY_RANGE, TABLES, TableSpec
 from opticart.sources.tables import read_table
 
 # Load order: parents before children; each reference names the loaded parent it is checked against.
@@ -49,7 +49,7 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     ])
 
 
-def _type_problem(spec: TableSpec) -> Column:
+def type_problem(spec: TableSpec) -> Column:
     problem = F.lit(None).cast("string")
     for c in reversed(spec.columns):
         col = F.col(c.name)
@@ -89,7 +89,7 @@ def settle_table(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
         keep = F.col("_versions") == 1
     problem = (
         F.when(null_key, F.lit("null_key"))
-        .when(_type_problem(spec).isNotNull(), _type_problem(spec))
+        .when(type_problem(spec).isNotNull(), type_problem(spec))
         .when(~F.coalesce(keep, F.lit(True)), F.lit("duplicate_key"))
     )
     flagged = flagged.withColumn("_problem", problem)
@@ -114,11 +114,35 @@ def _supervisor_check(candidates: DataFrame) -> DataFrame:
     ).drop("_sup_ok")
 
 
+class Folders:
+    """Keeps each loaded table in its own folder of ``out_dir`` and rejects under ``_quarantine``."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark, self.out_dir = spark, out_dir
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        path = os.path.join(self.out_dir, name)
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(MODEL[name].schema).parquet(path)
+
+    def reject(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(self.out_dir, "_quarantine", name))
+
+
 def load_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Load every raw table of ``raw_dir`` into ``out_dir/<table>``, rejects into ``out_dir/_quarantine/<table>``.
 
     Returns one row per table: rows_read, rows_loaded and rows_quarantined.
     """
+    return load_into(spark, raw_dir, Folders(spark, out_dir))
+
+
+def load_into(spark: SparkSession, raw_dir: str, store) -> DataFrame:
+    """Load every raw table of ``raw_dir``, parents before children.
+
+    ``store.keep(name, rows)`` takes the rows that load and returns the stored table; ``store.reject(name, rows)``
+    takes the others with their ``broken_rule`` and number of ``copies``.
+    """
     loaded: dict[str, DataFrame] = {}
     counts = []
     for name, refs in LOAD_ORDER:
@@ -129,12 +153,9 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFram
             settled = _supervisor_check(settled)
         checkpoint_root(spark)
         settled = settled.checkpoint(eager=True)
-        good_path = os.path.join(out_dir, name)
-        settled.where(F.col("_problem").isNull()).select(*spec.column_names).write.mode("overwrite").parquet(good_path)
-        settled.where(F.col("_problem").isNotNull()).select(
-            *spec.column_names, F.col("_problem").alias("broken_rule"), F.col("_copies").alias("copies")
-        ).write.mode("overwrite").parquet(os.path.join(out_dir, "_quarantine", name))
-        loaded[name] = spark.read.schema(spec.schema).parquet(good_path)
+        loaded[name] = store.keep(name, settled.where(F.col("_problem").isNull()).select(*spec.column_names))
+        store.reject(name, settled.where(F.col("_problem").isNotNull()).select(
+            *spec.column_names, F.col("_problem").alias("broken_rule"), F.col("_copies").alias("copies")))
         counts.append(
             settled.agg(
                 F.sum("_copies").alias("rows_read"),
@@ -147,33 +168,3 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFram
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
-
-
-def bulk_load(
-    table: DataFrame, rows: DataFrame, name: str, parents: Mapping[str, DataFrame], out_path: str
-) -> DataFrame:
-    """Append rows given by position to a loaded table, keeping only rows that pass every declared rule.
-
-    ``rows`` carries the table's columns in declared order under any names; they are renamed and cast to
-    the declared types, checked together with the existing rows (a new row may not repeat an existing key)
-    and against the loaded ``parents``.  The grown table is written to ``out_path``; the returned frame
-    lists the new rows with their ``broken_rule`` (null when loaded).
-    """
-    spec = TABLES[name]
-    typed = rows.toDF(*spec.column_names).select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
-    typed = conform(typed, spec)
-    refs = dict(LOAD_ORDER)[name]
-    checked = settle_table(table.unionByName(typed), spec, parents, refs)
-    if name == "employee":
-        checked = _supervisor_check(checked)
-    new_rows = typed.groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_new"))
-    # Null-safe match on every column: rows with nulls must find their own verdict too.
-    verdict = new_rows.alias("n").join(
-        checked.alias("c"), [F.col(f"n.{c}").eqNullSafe(F.col(f"c.{c}")) for c in spec.column_names], "left"
-    ).select(*[F.col(f"n.{c}").alias(c) for c in spec.column_names], F.col("c._problem").alias("broken_rule"))
-    checkpoint_root(table.sparkSession)
-    verdict = verdict.checkpoint(eager=True)
-    accepted = verdict.where(F.col("broken_rule").isNull()).select(*spec.column_names)
-    existing = table.join(accepted.select(*spec.key), list(spec.key), "left_anti")
-    existing.unionByName(accepted).write.mode("overwrite").parquet(out_path)
-    return verdict

@@ -107,18 +107,3 @@ def write_tables(db: Mapping[str, DataFrame], out_dir: str, names) -> dict[str,
         db[n].write.mode("overwrite").parquet(p)
         paths[n] = p
     return paths
-
-
-def create_tables(spark: SparkSession, namespace: str, location: str) -> DataFrame:
-    """Create the twelve typed, empty tables in a namespace at ``location``; the catalog manages their data."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
-    for n in TABLE_NAMES:
-        spark.catalog.createTable(f"{namespace}.{n}", source="parquet", schema=TABLES[n].schema)
-    return spark.sql(f"SHOW TABLES IN {namespace}")
-
-
-def drop_tables(spark: SparkSession, namespace: str) -> DataFrame:
-    """Drop the tables of ``namespace`` with their data, children first."""
-    for n in reversed(TABLE_NAMES):
-        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{n}")
-    return spark.sql(f"SHOW TABLES IN {namespace}")

@@ -61,17 +61,6 @@ def test_load_quarantines_and_accounts_for_every_row(spark, tmp_path):
     assert [r.quantity for r in loaded] == [2]
 
 
-def test_bulk_load_by_position_rejects_repeated_keys_and_orphans(spark, tmp_path):
-    from opticart.sources.loader import bulk_load
-
-    db = make_db(spark, person=[{"person_id": 1}, {"person_id": 2}], shop_customer=[{"cust_person_id": 1, "cust_id": "C1"}])
-    rows = spark.createDataFrame([(2, "C2"), (1, "C1-again"), (9, "C9")], "a long, b string")
-    verdict = bulk_load(db["shop_customer"], rows, "shop_customer", {"person": db["person"]}, str(tmp_path / "t"))
-    got = {r.cust_person_id: r.broken_rule for r in verdict.collect()}
-    assert got == {2: None, 1: "duplicate_key", 9: "orphan:cust_person_id"}
-    assert sorted(r.cust_person_id for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [1, 2]
-
-
 def test_load_counts_match_reference_sql(spark, tmp_path):
     from compare import assert_same_rows, duck_rows
 

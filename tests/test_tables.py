@@ -1,18 +1,7 @@
 import os
 
 from opticart.sources import tables
-from opticart.sources.schema import TABLE_NAMES, TABLES
-
-
-def test_create_write_read_and_drop_catalog_tables(spark, tmp_path):
-    listing = tables.create_tables(spark, "store_test", str(tmp_path / "warehouse"))
-    assert sorted(r.tableName for r in listing.collect()) == sorted(TABLE_NAMES)
-    assert spark.table("store_test.product").schema == TABLES["product"].schema
-    src = tables.load_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
-    src["product"].write.insertInto("store_test.product")
-    assert spark.table("store_test.product").count() == src["product"].count()
-    assert tables.drop_tables(spark, "store_test").count() == 0
-    assert not list((tmp_path / "warehouse").rglob("*.parquet"))
+from opticart.sources.schema import TABLE_NAMES
 
 
 def test_record_summary_counts_stored_rows(spark):
