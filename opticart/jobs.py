@@ -6,228 +6,93 @@ the library function of the same name with that function's default parameters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from opticart.plans import analytics, models, quality, reports, sketches
+from opticart.plans import analytics, customers, history, models, quality, reports, sketches
 from opticart.session import work_dir
 from opticart.sources import tables
 from opticart.sources.tables import load_tables
 
 
-def _db(spark: SparkSession, tables_dir: str):
-    return load_tables(spark, tables_dir)
-
-
-# Standing reports ---------------------------------------------------------------------------------------
-
-def brand_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.brand_profitability(_db(spark, tables_dir))
-
-
-def top_models_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_models_by_age(_db(spark, tables_dir))
-
-
-def top_staff_per_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_staff_per_quarter(_db(spark, tables_dir))
-
-
-def underperforming_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.underperforming_products(_db(spark, tables_dir))
-
-
-def category_month_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.category_month_cube(_db(spark, tables_dir))
-
-
-def seasonal_sellouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.seasonal_sellouts(_db(spark, tables_dir))
-
-
-def top_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_payment_method(_db(spark, tables_dir))
-
-
-def optometrist_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.optometrist_workload(_db(spark, tables_dir))
-
-
-def supplier_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.supplier_revenue_share(_db(spark, tables_dir))
-
-
-def warranty_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.warranty_rollup(_db(spark, tables_dir))
-
-
-def peak_demand_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.peak_demand_months(_db(spark, tables_dir))
-
-
-def suppliers_covering_all_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.suppliers_covering_all_brands(_db(spark, tables_dir))
-
-
-# Further analyses -------------------------------------------------------------------------------------
-
-
-def quarterly_revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.quarterly_revenue_rollup(_db(spark, tables_dir))
-
-
-def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.basket_pairs(_db(spark, tables_dir))
-
-
-def payment_method_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.payment_method_by_year(_db(spark, tables_dir))
-
-
-def customer_age_gender_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.customer_age_gender_profile(_db(spark, tables_dir))
-
-
-def supplier_cost_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.supplier_cost_trend(_db(spark, tables_dir))
-
-
-def best_sellers_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.best_sellers_by_age_band(_db(spark, tables_dir))
-
-
-def staff_sales_vs_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.staff_sales_vs_target(_db(spark, tables_dir))
-
-
-def stock_balance_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.stock_balance_by_product(_db(spark, tables_dir))
-
-
-def monthly_revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.monthly_revenue_by_brand(_db(spark, tables_dir))
-
-
-def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.customer_lifetime_value(_db(spark, tables_dir))
-
-
-def warranty_attach_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.warranty_attach_rate(_db(spark, tables_dir))
-
-
-def sale_value_discrepancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.sale_value_discrepancy(_db(spark, tables_dir))
-
-
-def prescription_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.prescription_conversion(_db(spark, tables_dir))
-
-
-def warranty_claim_rate_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.warranty_claim_rate_by_period(_db(spark, tables_dir))
-
-
-def stock_days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.stock_days_of_cover(_db(spark, tables_dir))
-
-
-
-def supplier_sell_through(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.supplier_sell_through(_db(spark, tables_dir))
-
-
-def repeat_purchase_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.repeat_purchase_interval(_db(spark, tables_dir))
-
-# Audits and table listings ---------------------------------------------------------------------------
-
-
-def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.primary_key_violations(_db(spark, tables_dir))
-
-
-def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.foreign_key_violations(_db(spark, tables_dir))
-
-
-def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.type_violations(_db(spark, tables_dir))
-
-
-def normalise_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.normalise_contacts(_db(spark, tables_dir))
-
-
-def duplicate_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_fact_rows(_db(spark, tables_dir))
-
-
-def late_recorded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.late_recorded_rows(_db(spark, tables_dir))
-
-
-def prescription_code_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.prescription_code_mismatches(_db(spark, tables_dir))
-
-
-def record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.record_summary(_db(spark, tables_dir))
+def _over_folder(plan: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``plan``, which takes a set of tables, for the tables of a folder."""
+
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return plan(load_tables(spark, tables_dir))
+
+    job.__name__, job.__doc__ = plan.__name__, plan.__doc__
+    return job
+
+
+# Standing reports
+brand_profitability = _over_folder(reports.brand_profitability)
+top_models_by_age = _over_folder(reports.top_models_by_age)
+top_staff_per_quarter = _over_folder(reports.top_staff_per_quarter)
+underperforming_products = _over_folder(reports.underperforming_products)
+category_month_cube = _over_folder(reports.category_month_cube)
+seasonal_sellouts = _over_folder(reports.seasonal_sellouts)
+top_payment_method = _over_folder(reports.top_payment_method)
+optometrist_workload = _over_folder(reports.optometrist_workload)
+supplier_revenue_share = _over_folder(reports.supplier_revenue_share)
+warranty_rollup = _over_folder(reports.warranty_rollup)
+peak_demand_months = _over_folder(reports.peak_demand_months)
+suppliers_covering_all_brands = _over_folder(reports.suppliers_covering_all_brands)
+
+# Further analyses
+quarterly_revenue_rollup = _over_folder(analytics.quarterly_revenue_rollup)
+basket_pairs = _over_folder(analytics.basket_pairs)
+payment_method_by_year = _over_folder(analytics.payment_method_by_year)
+customer_age_gender_profile = _over_folder(analytics.customer_age_gender_profile)
+supplier_cost_trend = _over_folder(analytics.supplier_cost_trend)
+best_sellers_by_age_band = _over_folder(analytics.best_sellers_by_age_band)
+staff_sales_vs_target = _over_folder(analytics.staff_sales_vs_target)
+stock_balance_by_product = _over_folder(analytics.stock_balance_by_product)
+monthly_revenue_by_brand = _over_folder(analytics.monthly_revenue_by_brand)
+customer_lifetime_value = _over_folder(analytics.customer_lifetime_value)
+warranty_attach_rate = _over_folder(analytics.warranty_attach_rate)
+sale_value_discrepancy = _over_folder(analytics.sale_value_discrepancy)
+prescription_conversion = _over_folder(analytics.prescription_conversion)
+warranty_claim_rate_by_period = _over_folder(analytics.warranty_claim_rate_by_period)
+stock_days_of_cover = _over_folder(analytics.stock_days_of_cover)
+supplier_sell_through = _over_folder(analytics.supplier_sell_through)
+repeat_purchase_interval = _over_folder(analytics.repeat_purchase_interval)
+fifo_cost_of_sales = _over_folder(history.fifo_cost_of_sales)
+month_close_restatement = _over_folder(history.month_close_restatement)
+customer_cohort_retention = _over_folder(history.customer_cohort_retention)
+prescription_changes = _over_folder(history.prescription_changes)
+employee_tenure_sales = _over_folder(history.employee_tenure_sales)
+customer_master = _over_folder(customers.customer_master)
+eye_exam_recall = _over_folder(customers.eye_exam_recall)
+
+# Audits and table listings
+primary_key_violations = _over_folder(quality.primary_key_violations)
+foreign_key_violations = _over_folder(quality.foreign_key_violations)
+type_violations = _over_folder(quality.type_violations)
+normalise_contacts = _over_folder(quality.normalise_contacts)
+duplicate_fact_rows = _over_folder(quality.duplicate_fact_rows)
+late_recorded_rows = _over_folder(quality.late_recorded_rows)
+prescription_code_mismatches = _over_folder(quality.prescription_code_mismatches)
+record_summary = _over_folder(tables.record_summary)
+
+# Approximate answers
+approx_distinct_customers_monthly = _over_folder(sketches.approx_distinct_customers_monthly)
+approx_sale_value_quantiles = _over_folder(sketches.approx_sale_value_quantiles)
+approx_top_products = _over_folder(sketches.approx_top_products)
+stratified_purchase_sample = _over_folder(sketches.stratified_purchase_sample)
+approx_product_buyers = _over_folder(sketches.approx_product_buyers)
+
+# Learned models
+warranty_claim_model = _over_folder(models.warranty_claim_model)
+product_demand_forecast = _over_folder(models.product_demand_forecast)
+customer_segments = _over_folder(models.customer_segments)
+customer_product_affinity = _over_folder(models.customer_product_affinity)
+store_staffing_model = _over_folder(models.store_staffing_model)
+forecast_backtest = _over_folder(models.forecast_backtest)
+warranty_refund_exposure = _over_folder(models.warranty_refund_exposure)
 
 
 def build_junction_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three junction tables to a new folder and return them, read back, stacked."""
-    return tables.build_junction_tables(_db(spark, tables_dir), work_dir(spark, "junctions"))
-
-
-# Approximate answers ---------------------------------------------------------------------------------
-
-
-def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_customers_monthly(_db(spark, tables_dir))
-
-
-def approx_sale_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_sale_value_quantiles(_db(spark, tables_dir))
-
-
-def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_top_products(_db(spark, tables_dir))
-
-
-def stratified_purchase_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.stratified_purchase_sample(_db(spark, tables_dir))
-
-
-def approx_product_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_product_buyers(_db(spark, tables_dir))
-
-
-# Learned models -------------------------------------------------------------------------------------
-
-
-def warranty_claim_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.warranty_claim_model(_db(spark, tables_dir))
-
-
-def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.product_demand_forecast(_db(spark, tables_dir))
-
-
-def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.customer_segments(_db(spark, tables_dir))
-
-
-def customer_product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.customer_product_affinity(_db(spark, tables_dir))
-
-
-def store_staffing_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.store_staffing_model(_db(spark, tables_dir))
-
-
-def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.forecast_backtest(_db(spark, tables_dir))
-
-
-def warranty_refund_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.warranty_refund_exposure(_db(spark, tables_dir))
+    return tables.build_junction_tables(load_tables(spark, tables_dir), work_dir(spark, "junctions"))

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opticart.functions.expressions import as_date
 from opticart.operators import changes, hierarchy, references
 from opticart.operators.relational import scalar, spread_nulls
 from opticart.session import work_dir
@@ -176,3 +177,26 @@ def purge_unused_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleared.withColumn("warr_no", F.when(F.col("_gone").isNull(), F.col("warr_no"))).select(db["buys_details"].columns).write.parquet(
         os.path.join(out, "buys_details"))
     return outcomes
+
+
+def plan_ends(warranty: DataFrame, buys: DataFrame) -> DataFrame:
+    """Warranty plans with ``end_date``: their first purchase plus their period, which is free text.
+
+    The first number counts years if a 'y' follows, else months; the end is null without a number or a purchase.
+    """
+    term = F.regexp_extract("period", r"([0-9]+)\s*([yY]?)", 1).try_cast("int") * F.when(F.regexp_extract("period", r"([0-9]+)\s*([yY]?)", 2) != "", 12).otherwise(1)
+    starts = buys.where("warr_no IS NOT NULL").groupBy(F.col("warr_no").alias("_plan")).agg(F.min("buy_date").alias("_start"))
+    return warranty.join(starts, F.col("warr_no") == F.col("_plan"), "left").withColumn("end_date", F.add_months("_start", term)).drop("_plan", "_start")
+
+
+def expire_warranties(spark: SparkSession, tables_dir: str, as_of="2026-01-15") -> DataFrame:
+    """Mark active warranty plans expired once their period since purchase has run out.
+
+    Writes the updated warranty table to a new folder; returns every plan with its end, old and new status.
+    """
+    db = load_tables(spark, tables_dir)
+    over = (F.lower(F.trim("status")) == "active") & (F.col("end_date") < as_date(as_of))
+    plans = plan_ends(db["warranty"], db["buys_details"]).withColumn("new_status", F.when(over, "Expired").otherwise(F.col("status")))
+    updated = plans.withColumn("status", F.col("new_status")).select(db["warranty"].columns)
+    updated.write.parquet(os.path.join(work_dir(spark, "warranty-expired"), "warranty"))
+    return plans.select("warr_no", "end_date", F.col("status").alias("old_status"), "new_status")

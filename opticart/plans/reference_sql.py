@@ -35,9 +35,9 @@ def report_counts_sql(reports: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(counts)
 
 
-def model_counts_sql(specs: Mapping, junctions: Mapping) -> str:
+def model_counts_sql(names: Iterable[str], junctions: Mapping) -> str:
     """The rows of each of the model's tables, from the statement of the typed load."""
     rules = reference_sql("load_raw_tables").partition("\nSELECT 'person'")[0]
-    counts = [f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}_ok" for name in specs]
+    counts = [f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}_ok" for name in names]
     counts += [f"SELECT '{name}', count(*) FROM (SELECT DISTINCT {party}, {product} FROM {detail}_ok)" for name, (detail, party, product) in junctions.items()]
     return rules + "\n" + "\nUNION ALL\n".join(counts)

@@ -53,7 +53,7 @@ def test_rebuilt_tables_replace_the_old_ones(spark, tmp_path, namespace):
     model.rebuild_model_tables(spark, folder("sf0.001"), namespace, space).collect()
     for _ in range(2):
         got = model.rebuild_model_tables(spark, folder("odd"), namespace, space).collect()
-        assert_same_rows(got, duck_rows(model_counts_sql(dict.fromkeys(TABLE_NAMES), JUNCTIONS), folder("odd"))[1])
+        assert_same_rows(got, duck_rows(model_counts_sql(TABLE_NAMES, JUNCTIONS), folder("odd"))[1])
     db = model.model_tables(spark, namespace)
     for name in MODEL_NAMES:
         assert db[name].groupBy(*MODEL[name].key).count().where("count > 1").isEmpty()
