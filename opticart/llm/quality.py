@@ -40,7 +40,7 @@ class QualityModel:
 
 def labelled_features(
     docs: DataFrame, labels: DataFrame, label: str, most: int, id_col: str, text_col: str,
-    features: Callable[[pa.Array], tuple[np.ndarray, ...]], names: tuple[str, ...], slice_bytes: int = 8 << 20,
+    features: Callable[[pa.Array], tuple[np.ndarray, ...]], names: tuple[str, ...], slice_bytes: int = 2 << 20,
 ) -> tuple[np.ndarray, ...]:
     """Labels and features of at most ``most`` labelled texts, taken by hash order of their ids.
 
@@ -126,7 +126,7 @@ def fit_quality(
     return QualityModel(ratio, ratio * weight, bias, 2.0)
 
 
-def quality_score(spark: SparkSession, model: QualityModel, slice_bytes: int = 8 << 20) -> Callable[[Column], Column]:
+def quality_score(spark: SparkSession, model: QualityModel, slice_bytes: int = 1 << 20) -> Callable[[Column], Column]:
     """A column function from text to score, for filters that keep all other columns where they are."""
     shared = spark.sparkContext.broadcast(model)
 

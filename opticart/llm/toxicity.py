@@ -120,7 +120,7 @@ def _fit_cumulative(
     return state[:width], state[width] + np.concatenate(([0.0], np.cumsum(np.exp(state[width + 1:]))))
 
 
-def severity_grade(spark: SparkSession, model: SeverityModel, slice_bytes: int = 8 << 20) -> Callable[[Column], Column]:
+def severity_grade(spark: SparkSession, model: SeverityModel, slice_bytes: int = 2 << 20) -> Callable[[Column], Column]:
     """A column function from text to a struct of ``severity`` (expected grade) and ``grade``."""
     shared = spark.sparkContext.broadcast(model)
 
