@@ -28,6 +28,15 @@ def with_fallback_row(df: DataFrame, values: Sequence) -> DataFrame:
     return df.unionByName(placeholder_row(df, values).where(~df.exists()))
 
 
+def rows_or_placeholder(df: DataFrame, placeholder: DataFrame) -> DataFrame:
+    """A small result such as a rollup, or ``placeholder`` when it is empty, without computing the result twice.
+
+    All rows meet in one task to be counted, so this is for results that do not grow with the data.
+    """
+    both = df.withColumn("_found", F.lit(1)).unionByName(placeholder.withColumn("_found", F.lit(0)))
+    return both.withColumn("_any", F.max("_found").over(Window.partitionBy())).where("_found = _any").drop("_found", "_any")
+
+
 def spread_nulls(column: str, by: Sequence[str]) -> Column:
     """A join key equal to ``column`` as text, with nulls spread over the tasks by a hash of ``by``.
 

@@ -164,10 +164,9 @@ def best_sellers_by_age_band(db: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, t
     persons = _customer_persons(db, as_of).where(F.col("age").between(0, 120)).select(
         F.col("person_id").alias("cust_person_id"), ten_year_band(F.col("age")).alias("age_band")
     )
-    per_pair = db["buys_details"].groupBy("cust_person_id", "product_id").agg(F.sum("quantity").alias("units"))
     per_model = (
-        per_pair.join(persons, "cust_person_id")
-        .groupBy("age_band", "product_id").agg(F.sum("units").alias("units"))
+        db["buys_details"].select("cust_person_id", "product_id", "quantity").join(persons, "cust_person_id")
+        .groupBy("age_band", "product_id").agg(F.sum("quantity").alias("units"))
         .join(db["product"].select("product_id", "model"), "product_id")
         .groupBy("age_band", "model").agg(F.sum("units").cast("long").alias("units"))
     )

@@ -45,15 +45,16 @@ def split_at_cutoff(buys: DataFrame, cutoff=DEFAULT_CUTOFF) -> tuple[DataFrame,
 
 
 def insert_purchase_rows(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Insert the lines recorded from ``cutoff`` on into the lines recorded before it.
+    """Insert the lines recorded from ``cutoff`` on beside the lines recorded before it.
 
-    Returns every batch row with its status and writes the grown table to a new folder.
+    Returns every batch row with its status; the accepted rows go to a new folder, to be appended to the table,
+    whose stored rows are not rewritten.
     """
     db = load_tables(spark, tables_dir)
     table, batch = split_at_cutoff(db["buys_details"], cutoff)
-    statuses = changes.insert_statuses(table, batch, TABLES["buys_details"], db)
     out = work_dir(spark, "buys_details-inserted")
-    _write(changes.insert_rows(table, statuses), os.path.join(out, "buys_details"))
+    statuses = changes.insert_statuses(table, batch, TABLES["buys_details"], db).checkpoint()
+    statuses.where("status = 'inserted'").drop("status").write.parquet(os.path.join(out, "buys_details"))
     return statuses
 
 

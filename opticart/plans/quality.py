@@ -39,9 +39,16 @@ def key_text(cols: list[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
-def distinct_rows_with_copies(df: DataFrame) -> DataFrame:
-    """Distinct whole rows (nulls equal nulls) with how many stored rows each stands for."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def distinct_rows_with_copies(df: DataFrame, key: list[str]) -> DataFrame:
+    """Distinct whole rows (nulls equal nulls) with how many stored rows each stands for (``_copies``).
+
+    Rows are compared by two 64-bit fingerprints within their key, so that only keys and fingerprints are shuffled
+    and no long text is.
+    """
+    rest = [c for c in df.columns if c not in key]
+    nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in rest)) if rest else F.lit("")
+    return df.groupBy(*key, F.xxhash64(nulls, *rest).alias("_row"), F.xxhash64(*reversed(rest), nulls).alias("_row2")).agg(
+        F.count(F.lit(1)).alias("_copies"))
 
 
 def key_text_sql(cols: list[str]) -> str:
@@ -54,7 +61,7 @@ def primary_key_violations(db: Mapping[str, DataFrame], tables=TABLE_NAMES) -> D
     parts = []
     for name in tables:
         key = list(TABLES[name].key)
-        per_key = distinct_rows_with_copies(db[name]).groupBy(*key).agg(
+        per_key = distinct_rows_with_copies(db[name], key).groupBy(*key).agg(
             F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
         )
         null_part = " OR ".join(f"`{c}` IS NULL" for c in key)
@@ -158,7 +165,7 @@ def duplicate_fact_rows(db: Mapping[str, DataFrame], tables=DETAIL_TABLES) -> Da
     parts = []
     for name in tables:
         key = list(TABLES[name].key)
-        distinct = distinct_rows_with_copies(db[name])
+        distinct = distinct_rows_with_copies(db[name], key)
         per_key = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("rows"))
         parts.append(
             per_key.agg(

@@ -22,7 +22,7 @@ from opticart.functions.expressions import (
     season,
     year_month,
 )
-from opticart.operators.relational import divide_all, rank_within, scalar, top_k, with_fallback_row
+from opticart.operators.relational import divide_all, rank_within, rows_or_placeholder, scalar, top_k, with_fallback_row
 
 DEFAULT_AS_OF = "2026-01-15"
 NO_DATA = "No data"
@@ -94,8 +94,7 @@ def top_models_by_age(
 ) -> DataFrame:
     """The ``top_n`` most-bought models among customers aged ``min_age``..``max_age`` on ``as_of``."""
     people = eligible_customers(db, as_of, min_age, max_age).select(F.col("person_id").alias("cust_person_id"))
-    per_pair = db["buys_details"].groupBy("cust_person_id", "product_id").agg(F.sum("quantity").alias("quantity"))
-    lines = per_pair.join(people, "cust_person_id", "left_semi")
+    lines = db["buys_details"].select("cust_person_id", "product_id", "quantity").join(people, "cust_person_id", "left_semi")
     by_model = (
         _units_per_product(lines)
         .join(db["product"].select("product_id", "model"), "product_id")
@@ -184,8 +183,7 @@ def category_month_cube(db: Mapping[str, DataFrame], category: str = "sunglasses
         F.lit(NO_DATA).alias("year_month"), F.lit(NO_DATA).alias("brand"),
         F.lit(0).cast("long").alias("total_sold"), F.lit(0).cast("long").alias("_gid"),
     )
-    with_fb = result.unionByName(placeholder.where(~result.exists()))
-    return with_fb.orderBy(*order).drop("_gid")
+    return rows_or_placeholder(result, placeholder).orderBy(*order).drop("_gid")
 
 
 def peak_demand_months(db: Mapping[str, DataFrame], category: str = "sunglasses", top_n: int = 5) -> DataFrame:
@@ -302,7 +300,7 @@ def warranty_rollup(db: Mapping[str, DataFrame]) -> DataFrame:
         F.lit(0).cast("long").alias("warranty_count"), F.lit(0).cast("decimal(10,2)").alias("avg_warranty_months"),
         F.lit(0).cast("long").alias("_gid"),
     )
-    return rolled.unionByName(placeholder.where(~rolled.exists())).orderBy(*order).drop("_gid")
+    return rows_or_placeholder(rolled, placeholder).orderBy(*order).drop("_gid")
 
 
 def suppliers_covering_all_brands(db: Mapping[str, DataFrame], category: str = "Eyeglasses") -> DataFrame:
