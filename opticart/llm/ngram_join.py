@@ -3,10 +3,11 @@
 The document by n-gram incidence matrix is multiplied with its transpose in blocks of columns.  Only the columns
 that can decide are multiplied: with common n-grams ordered last, two sets that reach the similarity share ``k`` of
 their first ``n - ceil(t n) + k`` n-grams, where ``k`` grows with the smaller set.  Documents and products with fewer
-shared columns than their sizes demand are discarded, the others are checked on the whole sets.
+shared columns than their sizes demand are discarded, the others are checked on the whole sets.  Before that, one
+pass over all n-grams drops every document whose n-grams are mostly its own.
 
-Groups of near copies never become all pairs: each document is first compared with the hub that it shares most
-columns with; only documents still in different components are paired with each other afterwards.
+Near copies are first compared with hubs, the central ones of those that share a column; only documents still in
+different components are paired with each other afterwards.
 """
 
 from __future__ import annotations
@@ -64,14 +65,12 @@ def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def pack_set(grams: np.ndarray) -> bytes:
-    """Sorted hashes as their first 40 bits, by differences in byte planes, which compress well."""
-    steps = np.diff(np.sort(grams >> np.uint64(64 - GRAM_BITS)), prepend=np.uint64(0))
-    return steps.view(np.uint8).reshape(-1, 8)[:, :GRAM_BITS // 8].T.tobytes()
+    """Sorted hashes by differences in byte planes, which compress well."""
+    return np.diff(grams, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def unpack_set(packed: bytes) -> np.ndarray:
-    steps = np.zeros((len(packed) * 8 // GRAM_BITS, 8), np.uint8)
-    steps[:, :GRAM_BITS // 8] = np.frombuffer(packed, np.uint8).reshape(GRAM_BITS // 8, -1).T
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
     return np.cumsum(steps.view(np.uint64)[:, 0], dtype=np.uint64)
 
 
@@ -104,71 +103,141 @@ def member_bits(ids: DataFrame) -> np.ndarray:
     return found.reshape(-1)
 
 
-def _sets(docs: DataFrame, members: np.ndarray, words: int, slice_bytes: int) -> DataFrame:
-    """Set size, parity sketch and packed set of all documents whose ids are members, and of a few others whose ids
-    have the same hash."""
+def _members(docs: DataFrame, members: np.ndarray) -> DataFrame:
+    """The texts whose ids are members, and a few others whose ids have the same hash."""
     shared = docs.sparkSession.sparkContext.broadcast(members)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slot = batch.column(2).to_numpy()
-            yield batch.filter(pa.array(shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0, pa.bool_()))
+            yield batch.select(["id", "text"]).filter(pa.array(shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0, pa.bool_()))
+
+    return docs.select("id", "text", _slot("id").alias("slot")).mapInArrow(chosen, "id long, text string")
+
+
+def _sets(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
+    """Set size, parity sketch and packed set of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(chosen(batches), 1, slice_bytes):
+        for batch in bounded_slices(batches, 1, slice_bytes):
             sets = ngram_sets(batch.column(1), words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
                  pa.array([parity_sketch(x) for x in sets], pa.binary()), pa.array([pack_set(x) for x in sets], pa.binary())],
                 ["id", "n", "sketch", "grams"])
 
-    return docs.select("id", "text", _slot("id")).mapInArrow(run, "id long, n long, sketch binary, grams binary")
+    return docs.mapInArrow(run, "id long, n long, sketch binary, grams binary")
 
 
-def _summaries(docs: DataFrame, words: int, least: int, slice_bytes: int) -> DataFrame:
-    """Rows of two kinds from one pass over the texts: each document's set size and fingerprint (null if empty), and
-    for each slice of texts the first bits of all its n-grams, by bucket."""
+def _summaries(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
+    """Each document's set size and fingerprint (null if empty)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, 1, slice_bytes):
             sets = ngram_sets(batch.column(1), words)
-            marks, met = np.unique(np.concatenate(sets) >> np.uint64(64 - ORDER_BITS), return_counts=True)
-            marks = np.repeat(marks, np.minimum(met, least))
-            cuts = np.searchsorted(marks >> np.uint64(ORDER_BITS - 8), np.arange(257, dtype=np.uint64))
-            dealt = [(i, pack_set(marks[x:y] << np.uint64(64 - ORDER_BITS))) for i, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if y > x]
-            none = [None] * len(dealt)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column(0).to_pylist() + none, pa.int64()), pa.array([len(x) for x in sets] + none, pa.int64()),
-                 pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets] + none, pa.binary()),
-                 pa.array([None] * len(sets) + [i for i, _ in dealt], pa.int32()),
-                 pa.array([None] * len(sets) + [x for _, x in dealt], pa.binary())], ["id", "n", "fingerprint", "bucket", "marks"])
+                [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary())], ["id", "n", "fingerprint"])
 
-    return docs.mapInArrow(run, "id long, n long, fingerprint binary, bucket int, marks binary")
+    return docs.mapInArrow(run, "id long, n long, fingerprint binary")
 
 
-def common_ngrams(summaries: DataFrame, least: int, most: int) -> np.ndarray:
-    """The first bits of the ``most`` most frequent n-grams of all documents among those met ``least`` times.
+def _met_elsewhere(docs: DataFrame, words: int, bits: int, least: int, slice_bytes: int) -> DataFrame:
+    """Which n-grams occur in more than one document, in rows of two kinds.
 
-    They only decide the order of columns, never the result, so that the bound costs time at most.
+    Slices of texts deal their n-grams to blocks by hash, each n-gram once.  Rows of the first kind say for a slice
+    which of its documents hold n-grams met elsewhere: ``ids``, ``n`` and ``own`` (n-grams that the slice itself
+    repeats) come from the slice, packed ``hits`` (a document's place, from 1, for each further n-gram) from every block.
+    Rows of the second kind list the first bits of n-grams in ``least`` slices or more: ``mark`` and ``met``.
     """
+    rest = np.uint64(GRAM_BITS - bits)
 
-    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, 1, slice_bytes):
+            sets = ngram_sets(batch.column(1), words)
+            ids, sizes = batch.column(0).to_numpy(), np.array([len(x) for x in sets])
+            grams, which = np.concatenate(sets) >> np.uint64(64 - GRAM_BITS), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(grams, kind="stable")
+            grams, which = grams[order], which[order]
+            first = np.concatenate((np.ones(min(len(grams), 1), bool), grams[1:] != grams[:-1]))
+            alone = first & np.append(first[1:], np.ones(min(len(grams), 1), bool))
+            own = np.bincount(which[~alone], minlength=len(sets))
+            grams, entries = grams[first], np.array([grams[first] & np.uint64((1 << int(rest)) - 1), 2 * which[first] + 2 + alone[first]], np.uint64)
+            cuts = np.flatnonzero(np.diff((grams >> rest).astype(np.int64), prepend=-1))
+            packed = []
+            for part in np.split(entries, cuts[1:], 1) if len(cuts) else []:
+                part[0] = np.diff(part[0], prepend=np.uint64(0))
+                packed.append(pack_entries(part))
+            key = xxhash.xxh3_64_intdigest(ids.tobytes()) >> 1
+            lists = [pa.array([x.tolist()] + [None] * len(cuts), pa.list_(pa.int64())) for x in (ids, sizes, own)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(-1 - key % (1 << bits), grams[cuts] >> rest).astype(np.int64)), pa.array([key] * (len(cuts) + 1), pa.int64()),
+                 *lists, pa.array([None, *packed], pa.binary())], ["bucket", "slice", "ids", "n", "own", "entries"])
+
+    def match(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["slice", "ids", "n", "own", "hits", "mark", "met"]
+        row = lambda count, **columns: pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(count, t)) for c, t in zip(names, types)], names)
+        types = [pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary(), pa.int64(), pa.int64()]
+        slices, parts = [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                fresh = np.concatenate([unpack_set(x.as_buffer()) for x in batch.column(1).slice(at, 256)])
-                weights = np.concatenate((counts, np.ones(len(fresh), np.int64)))
-                marks = np.concatenate((marks, fresh))
-                order = np.argsort(marks, kind="stable")
-                marks, weights = marks[order], weights[order]
-                first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1])))
-                marks, counts = marks[first], np.add.reduceat(weights, first)
-        often = counts >= least
-        found = marks[often] >> np.uint64(GRAM_BITS - ORDER_BITS)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts[often])], ["mark", "met"])
-
-    found = summaries.where("marks IS NOT NULL").select("bucket", "marks").groupBy("bucket").applyInArrow(count, "mark long, met long")
-    top = found.orderBy(F.desc("met"), "mark").limit(most).select("mark").toArrow()
+            if key[0].as_py() < 0:
+                yield row(batch.num_rows, **{c: batch.column(c) for c in names[:4]})
+                continue
+            slices += batch.column("slice").to_pylist()
+            parts += [unpack_entries(x.as_buffer(), 2) for x in batch.column("entries")]
+        if parts:
+            grams = np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in parts])
+            places = np.concatenate([p[1] for p in parts])
+            source = np.repeat(np.arange(len(parts), dtype=np.int32), [p.shape[1] for p in parts])
+            order = np.argsort(grams, kind="stable")
+            starts = np.flatnonzero(np.concatenate(([True], np.diff(grams[order]) != 0)))
+            met = np.diff(starts, append=len(grams))
+            hit = np.zeros(len(grams), bool)
+            hit[order] = np.repeat(met > 1, met)
+            hit &= places & np.uint64(1) > 0
+            cuts = np.searchsorted(source[hit], np.arange(len(parts) + 1))
+            places = places[hit] >> np.uint64(1)
+            found = [np.sort(places[x:y]) for x, y in zip(cuts[:-1], cuts[1:])]
+            kept = [i for i, x in enumerate(found) if len(x)]
+            yield row(len(kept), slice=pa.array([slices[i] for i in kept], pa.int64()),
+                      hits=pa.array([pack_entries(np.diff(found[i], prepend=np.uint64(0))[None]) for i in kept], pa.binary()))
+            often = np.flatnonzero(met >= least)
+            marks = (np.uint64(key[0].as_py()) << rest | grams[order][starts[often]]) >> np.uint64(GRAM_BITS - ORDER_BITS)
+            yield row(len(often), mark=pa.array(marks.astype(np.int64)), met=pa.array(met[often]))
+
+    dealt = docs.mapInArrow(deal, "bucket long, slice long, ids array<long>, n array<long>, own array<long>, entries binary")
+    return dealt.groupBy("bucket").applyInArrow(
+        match, "slice long, ids array<long>, n array<long>, own array<long>, hits binary, mark long, met long")
+
+
+def _shared_enough(found: DataFrame, percent: int) -> DataFrame:
+    """The documents of which other documents hold so many n-grams that a partner is possible: id and ``centre``, the
+    share of such n-grams in thousandths."""
+
+    def tally(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = sizes = own = None
+        hits = np.zeros(0, np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["ids"] is not None:
+                    ids, sizes, own = (np.array(row[c], np.int64) for c in ("ids", "n", "own"))
+                else:
+                    counts = np.bincount(np.cumsum(unpack_entries(row["hits"], 1)[0]).astype(np.int64))[1:]
+                    hits = np.pad(hits, (0, max(0, len(counts) - len(hits))))
+                    hits[:len(counts)] += counts
+        met = own + np.pad(hits, (0, len(own) - len(hits)))
+        kept = (sizes > 0) & (100 * met >= percent * sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(1000 * met[kept] // sizes[kept])], ["id", "centre"])
+
+    return found.where("slice IS NOT NULL").select("slice", "ids", "n", "own", "hits").groupBy("slice").applyInArrow(tally, "id long, centre long")
+
+
+def common_ngrams(found: DataFrame, most: int) -> np.ndarray:
+    """The first bits of the ``most`` most frequent n-grams among those met often.
+
+    They only decide the order of columns, never the result, so that the bound costs time at most.
+    """
+    top = found.where("mark IS NOT NULL").groupBy("mark").agg(F.max("met").alias("met")).orderBy(F.desc("met"), "mark").limit(most).select("mark").toArrow()
     return np.sort(top["mark"].to_numpy().astype(np.uint64))
 
 
@@ -300,19 +369,22 @@ def jaccard_components(
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    summaries = stored(_summaries(texts, words, common_least, slice_bytes), "summaries")
-    every = summaries.where("n IS NOT NULL").select("id", "n", "fingerprint")
+    every = stored(_summaries(texts, words, slice_bytes), "summaries")
     classes = stored(every.where("n > 0").groupBy("fingerprint").agg(F.min("id").alias("id")), "classes")
     total = every.agg(F.sum("n")).first()[0] or 0
+    bits = min(max(partitions, total // BLOCK_COLUMNS).bit_length(), 24)
+    found = stored(_met_elsewhere(_members(texts, member_bits(classes.select("id"))), words, bits, common_least, slice_bytes), "met")
+    likely = stored(_shared_enough(found, percent).join(classes.select("id"), "id", "left_semi").groupBy("id").agg(F.max("centre").alias("centre")), "likely")
+    texts = _members(texts, member_bits(likely.select("id")))
     buckets = max(partitions, total * (100 - percent) // 100 // BLOCK_COLUMNS)
-    columns = _columns(texts, words, percent, common_ngrams(summaries, common_least, common_most), buckets, slice_bytes)
-    columns = stored(columns.join(classes.select("id"), "id", "left_semi"), "shared")
+    columns = _columns(texts, words, percent, common_ngrams(found, common_most), buckets, slice_bytes)
+    columns = stored(columns.join(likely, "id"), "shared")
     # A partner has at least ceil(t n) n-grams and so shares at least this many columns.
     enough = columns.groupBy("id").agg(F.count("*").alias("met"), F.max("n").alias("n")).where(
         f"met > (n * {percent} + 99) div 100 * {percent} div 1600").select("id")
     columns = stored(columns.join(enough, "id", "left_semi"), "columns")
     # Only these documents are compared; the checkpoint keeps their sets dealt by id.
-    sets = _sets(texts, member_bits(columns.select("id")), words, slice_bytes).repartition(partitions, "id").checkpoint()
+    sets = _sets(texts, words, slice_bytes).repartition(partitions, "id").checkpoint()
 
     def possible(a: str, b: str) -> str:
         """Whether two sets that share a column can still reach the similarity, by sizes and places."""
@@ -332,7 +404,9 @@ def jaccard_components(
             a, b = placed.alias("a"), placed.alias("b")
             pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.id < b.id AND a.`group` != b.`group` AND {possible('a', 'b')}"))
         else:
-            chosen = [F.min(F.struct(F.xxhash64("id", F.lit(HUBS * step + i)).alias("order"), "id", "n", "place", "group")) for i in range(HUBS)]
+            # The first hub is central: most of its n-grams occur elsewhere, as in the text that a group's copies come from.
+            orders = [F.struct(-F.col("centre") if i == 0 else F.lit(0).cast("long"), F.xxhash64("id", F.lit(HUBS * step + i))) for i in range(HUBS)]
+            chosen = [F.min(F.struct(order.alias("order"), "id", "n", "place", "group")) for order in orders]
             hubs = placed.groupBy("gram").agg(F.array(*chosen).alias("hubs"))
             a, b = placed.alias("a"), hubs.select("gram", F.inline("hubs")).alias("b")
             pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.`group` != b.`group` AND {possible('a', 'b')}"))
