@@ -6,8 +6,9 @@ their first ``n - ceil(t n) + k`` n-grams, where ``k`` grows with the smaller se
 shared columns than their sizes demand are discarded, the others are checked on the whole sets.  Before that, one
 pass over all n-grams drops every document whose n-grams are mostly its own.
 
-Near copies are first compared with hubs, the central ones of those that share a column; only documents still in
-different components are paired with each other afterwards.
+Groups of near copies never become pairs of rows: documents gather in clusters around hubs, the central ones of
+those that share a column.  Within a cluster the whole incidence matrix is multiplied in tiles, and only links that
+connect documents leave a tile.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opticart.llm.components import connected_components
@@ -350,9 +351,50 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def _tile_links(clusters: DataFrame, sets: DataFrame, percent: int, most_grams: int = 500_000, most_docs: int = 500) -> DataFrame:
+    """Links (a, b) that connect all documents of a cluster (id, cluster, group) which reach the similarity.
+
+    Clusters are cut into blocks of bounded size, and every two blocks meet in one task, unless all their documents
+    are already in one ``group``.  There a product of the documents' incidence matrices counts all overlaps at once,
+    so that pairs of documents are numbers in memory and never rows.
+    """
+    order = Window.partitionBy("cluster").orderBy("group", "id").rowsBetween(Window.unboundedPreceding, 0)
+    weight = F.greatest(F.col("n") / most_grams, F.lit(1 / most_docs))
+    dealt = clusters.join(sets.select("id", "n"), "id").withColumn("block", F.floor(F.sum(weight).over(order))).checkpoint()
+    blocks = dealt.groupBy("cluster", "block").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    tiles = blocks.alias("x").join(blocks.alias("y"), F.expr(
+        "x.cluster = y.cluster AND x.block <= y.block AND (x.low != y.high OR x.high != y.low)")).select(
+        "x.cluster", F.col("x.block").alias("x"), F.col("y.block").alias("y"), F.explode(F.array_distinct(F.array("x.block", "y.block"))).alias("block"))
+
+    def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, found = [], []
+        for batch in batches:
+            ids += batch.column(0).to_pylist()
+            found += [unpack_set(x.as_buffer()) for x in batch.column(1)]
+        sizes = np.array([len(x) for x in found])
+        grams, row = np.concatenate(found), np.repeat(np.arange(len(ids)), sizes)
+        order = np.argsort(grams, kind="stable")
+        column = np.cumsum(np.concatenate(([0], grams[order][1:] != grams[order][:-1])))
+        row, both = row[order], np.zeros((len(ids), len(ids)), np.float32)
+        for first in range(0, int(column[-1]) + 1, 4096):
+            at = slice(*np.searchsorted(column, (first, first + 4096)))
+            part = np.zeros((len(ids), 4096), np.float32)
+            part[row[at], column[at] - first] = 1
+            both += part @ part.T
+        linked = (100 + percent) * both.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+        label, before = np.arange(len(ids)), None
+        while before is None or (label != before).any():
+            before, label = label, np.where(linked, label, len(ids)).min(1)
+        ids, apart = np.array(ids, np.int64), label != np.arange(len(ids))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[apart]), pa.array(ids[label[apart]])], ["a", "b"])
+
+    rows = tiles.join(dealt, ["cluster", "block"]).join(sets.select("id", "grams"), "id")
+    return rows.select("id", "grams", "cluster", "x", "y").groupBy("cluster", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def jaccard_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
-    common_least: int = 16, common_most: int = 1_000_000, star_rounds: int = 2, slice_bytes: int = 4 << 20,
+    common_least: int = 16, common_most: int = 1_000_000, slice_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` or more, directly or in steps.
 
@@ -391,38 +433,34 @@ def jaccard_components(
         most = f"least({a}.place, {b}.place) + 1 + least({a}.n - {a}.place, {b}.n - {b}.place) - 1"
         return f"{100 + percent} * ({most}) >= {percent} * ({a}.n + {b}.n)"
 
-    links = spark.createDataFrame([], "a long, b long")
-    placed = columns.withColumn("group", F.col("id"))
-    for step in range(star_rounds + 1):
-        counts = placed.groupBy("gram", "group").agg(F.count("*").alias("k")).groupBy("gram").agg(
-            F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("same"))
-        left, rows = counts.agg(F.sum(F.expr("(k * k - same) div 2")), F.sum("k")).first()
-        if not left:
-            break
-        last = step == star_rounds or left <= 2 * rows
-        if last:
-            a, b = placed.alias("a"), placed.alias("b")
-            pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.id < b.id AND a.`group` != b.`group` AND {possible('a', 'b')}"))
-        else:
-            # The first hub is central: most of its n-grams occur elsewhere, as in the text that a group's copies come from.
-            orders = [F.struct(-F.col("centre") if i == 0 else F.lit(0).cast("long"), F.xxhash64("id", F.lit(HUBS * step + i))) for i in range(HUBS)]
-            chosen = [F.min(F.struct(order.alias("order"), "id", "n", "place", "group")) for order in orders]
-            hubs = placed.groupBy("gram").agg(F.array(*chosen).alias("hubs"))
-            a, b = placed.alias("a"), hubs.select("gram", F.inline("hubs")).alias("b")
-            pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.`group` != b.`group` AND {possible('a', 'b')}"))
-            shared = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "b.order").agg(F.count("*").alias("met"))
-            pairs = shared.groupBy("a").agg(F.max(F.struct("met", "order", "b"))["b"].alias("b"))
-        if last:
-            pairs = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
-                F.count("*").alias("met"), F.min(F.least("a.n", "b.n")).alias("n")).where(f"met > n * {percent} div 1600").select("a", "b")
-        pairs = stored(_near(pairs, sets, percent), f"pairs-{step}")
-        with rows_per_batch(spark, 1000):
-            links = links.union(_linked(pairs, sets.where("n > 0"), percent)).checkpoint()
-        groups = connected_components(links)
-        if last:
-            break
-        groups = groups.select("id", F.col("component_id").alias("found"))
-        placed = columns.join(groups, "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found")
+    # Each document meets the hub that it shares most columns with.  The first hub of a column is central: most of its
+    # n-grams occur elsewhere, as in the text that a group's copies come from.
+    orders = [F.struct(-F.col("centre") if i == 0 else F.lit(0).cast("long"), F.xxhash64("id", F.lit(i))) for i in range(HUBS)]
+    hubs = columns.groupBy("gram").agg(F.array(*(F.min(F.struct(order.alias("order"), "id", "n", "place")) for order in orders)).alias("hubs"))
+    a, b = columns.alias("a"), hubs.select("gram", F.inline("hubs")).alias("b")
+    met = a.join(b, F.expr(f"a.gram = b.gram AND a.id != b.id AND {possible('a', 'b')}")).groupBy(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b"), "b.order").agg(F.count("*").alias("met"), F.max("a.n").alias("n"))
+    best = met.groupBy("a", "n").agg(F.max(F.struct("met", "order", "b")).alias("best"))
+    # A hub with a fifth of a document's deciding columns puts both into one cluster.
+    near = stored(best.where(f"5 * best.met > n - (n * {percent} + 99) div 100 + n * {percent} div 1600").select("a", "best.b"), "hubs")
+    with rows_per_batch(spark, 1000):
+        links = _linked(_near(near, sets, percent), sets, percent).checkpoint()
+    groups = connected_components(links).select(F.col("id").alias("own"), F.col("component_id").alias("group"))
+    clusters = stored(connected_components(near).select("id", F.col("component_id").alias("cluster")), "clusters")
+    grouped = clusters.join(groups, F.col("id") == F.col("own"), "left").select("id", "cluster", F.coalesce("group", "id").alias("group"))
+    links = links.union(_tile_links(grouped, sets, percent))
+
+    # Documents of different clusters are compared where they share enough columns.
+    placed = stored(columns.join(clusters, "id", "left").withColumn("cluster", F.coalesce("cluster", "id")), "placed")
+    mixed = placed.groupBy("gram").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low != high").select("gram")
+    placed = placed.join(mixed, "gram", "left_semi")
+    a, b = placed.alias("a"), placed.alias("b")
+    pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.id < b.id AND a.cluster != b.cluster AND {possible('a', 'b')}")).groupBy(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("met"), F.min(F.least("a.n", "b.n")).alias("n")).where(
+        f"met > n * {percent} div 1600").select("a", "b")
+    pairs = stored(_near(pairs, sets, percent), "pairs")
+    with rows_per_batch(spark, 1000):
+        links = links.union(_linked(pairs, sets, percent)).checkpoint()
 
     groups = connected_components(links).withColumnRenamed("id", "own")
     classes = classes.join(groups, F.col("id") == F.col("own"), "left").select(
