@@ -13,7 +13,7 @@ connect documents leave a tile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -104,8 +104,8 @@ def member_bits(ids: DataFrame) -> np.ndarray:
     return found.reshape(-1)
 
 
-def _members(docs: DataFrame, members: np.ndarray) -> DataFrame:
-    """The texts whose ids are members, and a few others whose ids have the same hash."""
+def _map_texts(docs: DataFrame, members: np.ndarray, run: Callable, schema: str) -> DataFrame:
+    """``run`` on the texts whose ids are members, and on a few others whose ids have the same hash."""
     shared = docs.sparkSession.sparkContext.broadcast(members)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +113,10 @@ def _members(docs: DataFrame, members: np.ndarray) -> DataFrame:
             slot = batch.column(2).to_numpy()
             yield batch.select(["id", "text"]).filter(pa.array(shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0, pa.bool_()))
 
-    return docs.select("id", "text", _slot("id").alias("slot")).mapInArrow(chosen, "id long, text string")
+    return docs.select("id", "text", _slot("id").alias("slot")).mapInArrow(lambda batches: run(chosen(batches)), schema)
 
 
-def _sets(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
+def _sets(docs: DataFrame, members: np.ndarray, words: int, slice_bytes: int) -> DataFrame:
     """Set size, parity sketch and packed set of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,7 @@ def _sets(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
                  pa.array([parity_sketch(x) for x in sets], pa.binary()), pa.array([pack_set(x) for x in sets], pa.binary())],
                 ["id", "n", "sketch", "grams"])
 
-    return docs.mapInArrow(run, "id long, n long, sketch binary, grams binary")
+    return _map_texts(docs, members, run, "id long, n long, sketch binary, grams binary")
 
 
 def _summaries(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
@@ -143,13 +143,13 @@ def _summaries(docs: DataFrame, words: int, slice_bytes: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, fingerprint binary")
 
 
-def _met_elsewhere(docs: DataFrame, words: int, bits: int, least: int, slice_bytes: int) -> DataFrame:
+def _met_elsewhere(docs: DataFrame, members: np.ndarray, words: int, bits: int, least: int, slice_bytes: int) -> DataFrame:
     """Which n-grams occur in more than one document, in rows of two kinds.
 
     Slices of texts deal their n-grams to blocks by hash, each n-gram once.  Rows of the first kind say for a slice
     which of its documents hold n-grams met elsewhere: ``ids``, ``n`` and ``own`` (n-grams that the slice itself
     repeats) come from the slice, packed ``hits`` (a document's place, from 1, for each further n-gram) from every block.
-    Rows of the second kind list the first bits of n-grams in ``least`` slices or more: ``mark`` and ``met``.
+    Rows of the second kind list the first bits of n-grams in ``least`` documents or more: ``mark`` and ``met``.
     """
     rest = np.uint64(GRAM_BITS - bits)
 
@@ -163,7 +163,10 @@ def _met_elsewhere(docs: DataFrame, words: int, bits: int, least: int, slice_byt
             first = np.concatenate((np.ones(min(len(grams), 1), bool), grams[1:] != grams[:-1]))
             alone = first & np.append(first[1:], np.ones(min(len(grams), 1), bool))
             own = np.bincount(which[~alone], minlength=len(sets))
-            grams, entries = grams[first], np.array([grams[first] & np.uint64((1 << int(rest)) - 1), 2 * which[first] + 2 + alone[first]], np.uint64)
+            # An n-gram of one document carries its place, any other the number of documents.
+            times = np.minimum(np.diff(np.flatnonzero(first), append=len(grams)), least)
+            known = np.where(alone[first], 2 * which[first] + 3, 2 * times)
+            grams, entries = grams[first], np.array([grams[first] & np.uint64((1 << int(rest)) - 1), known], np.uint64)
             cuts = np.flatnonzero(np.diff((grams >> rest).astype(np.int64), prepend=-1))
             packed = []
             for part in np.split(entries, cuts[1:], 1) if len(cuts) else []:
@@ -192,10 +195,11 @@ def _met_elsewhere(docs: DataFrame, words: int, bits: int, least: int, slice_byt
             source = np.repeat(np.arange(len(parts), dtype=np.int32), [p.shape[1] for p in parts])
             order = np.argsort(grams, kind="stable")
             starts = np.flatnonzero(np.concatenate(([True], np.diff(grams[order]) != 0)))
-            met = np.diff(starts, append=len(grams))
+            alone = places & np.uint64(1) > 0
+            met = np.add.reduceat(np.where(alone, 1, places >> np.uint64(1)).astype(np.int64)[order], starts)
             hit = np.zeros(len(grams), bool)
-            hit[order] = np.repeat(met > 1, met)
-            hit &= places & np.uint64(1) > 0
+            hit[order] = np.repeat(met > 1, np.diff(starts, append=len(grams)))
+            hit &= alone
             cuts = np.searchsorted(source[hit], np.arange(len(parts) + 1))
             places = places[hit] >> np.uint64(1)
             found = [np.sort(places[x:y]) for x, y in zip(cuts[:-1], cuts[1:])]
@@ -206,7 +210,7 @@ def _met_elsewhere(docs: DataFrame, words: int, bits: int, least: int, slice_byt
             marks = (np.uint64(key[0].as_py()) << rest | grams[order][starts[often]]) >> np.uint64(GRAM_BITS - ORDER_BITS)
             yield row(len(often), mark=pa.array(marks.astype(np.int64)), met=pa.array(met[often]))
 
-    dealt = docs.mapInArrow(deal, "bucket long, slice long, ids array<long>, n array<long>, own array<long>, entries binary")
+    dealt = _map_texts(docs, members, deal, "bucket long, slice long, ids array<long>, n array<long>, own array<long>, entries binary")
     return dealt.groupBy("bucket").applyInArrow(
         match, "slice long, ids array<long>, n array<long>, own array<long>, hits binary, mark long, met long")
 
@@ -271,7 +275,9 @@ def unpack_entries(packed: bytes, rows: int) -> np.ndarray:
     return planes.reshape(rows, 8, -1).transpose(0, 2, 1).copy("C").view(np.uint64)[:, :, 0]
 
 
-def _columns(docs: DataFrame, words: int, percent: int, common: np.ndarray, buckets: int, slice_bytes: int) -> DataFrame:
+def _columns(
+    docs: DataFrame, members: np.ndarray, words: int, percent: int, common: np.ndarray, buckets: int, slice_bytes: int,
+) -> DataFrame:
     """The deciding columns that several documents share: n-gram, id, size of the set ``n`` and place in the order.
 
     Blocks of columns travel packed.  Of a column that a slice of texts holds repeatedly, only one entry goes to the
@@ -317,7 +323,7 @@ def _columns(docs: DataFrame, words: int, percent: int, common: np.ndarray, buck
         entries[3] >>= np.uint64(1)
         yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in entries], ["gram", "id", "n", "place"])
 
-    return docs.mapInArrow(deal, "bucket long, entries binary").groupBy("bucket").applyInArrow(match, "gram long, id long, n long, place long")
+    return _map_texts(docs, members, deal, "bucket long, entries binary").groupBy("bucket").applyInArrow(match, "gram long, id long, n long, place long")
 
 
 def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -375,13 +381,13 @@ def _tile_links(clusters: DataFrame, sets: DataFrame, percent: int, most_grams:
         grams, row = np.concatenate(found), np.repeat(np.arange(len(ids)), sizes)
         order = np.argsort(grams, kind="stable")
         column = np.cumsum(np.concatenate(([0], grams[order][1:] != grams[order][:-1])))
-        row, both = row[order], np.zeros((len(ids), len(ids)), np.float32)
-        for first in range(0, int(column[-1]) + 1, 4096):
-            at = slice(*np.searchsorted(column, (first, first + 4096)))
-            part = np.zeros((len(ids), 4096), np.float32)
-            part[row[at], column[at] - first] = 1
-            both += part @ part.T
-        linked = (100 + percent) * both.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+        often = np.bincount(column) > 1
+        kept, column = often[column], (np.cumsum(often) - 1)[column]
+        row, column = row[order][kept], column[kept]
+        matrix = np.zeros((len(ids), (int(often.sum()) >> 6) + 1), np.uint64)
+        np.bitwise_or.at(matrix, (row, column >> 6), np.uint64(1) << (column & 63).astype(np.uint64))
+        both = np.array([np.bitwise_count(matrix & own).sum(1, dtype=np.int64) for own in matrix]) + np.diag(sizes - np.bincount(row, minlength=len(ids)))
+        linked = (100 + percent) * both >= percent * (sizes[:, None] + sizes)
         label, before = np.arange(len(ids)), None
         while before is None or (label != before).any():
             before, label = label, np.where(linked, label, len(ids)).min(1)
@@ -415,18 +421,18 @@ def jaccard_components(
     classes = stored(every.where("n > 0").groupBy("fingerprint").agg(F.min("id").alias("id")), "classes")
     total = every.agg(F.sum("n")).first()[0] or 0
     bits = min(max(partitions, total // BLOCK_COLUMNS).bit_length(), 24)
-    found = stored(_met_elsewhere(_members(texts, member_bits(classes.select("id"))), words, bits, common_least, slice_bytes), "met")
+    found = stored(_met_elsewhere(texts, member_bits(classes.select("id")), words, bits, common_least, slice_bytes), "met")
     likely = stored(_shared_enough(found, percent).join(classes.select("id"), "id", "left_semi").groupBy("id").agg(F.max("centre").alias("centre")), "likely")
-    texts = _members(texts, member_bits(likely.select("id")))
+    members = member_bits(likely.select("id"))
     buckets = max(partitions, total * (100 - percent) // 100 // BLOCK_COLUMNS)
-    columns = _columns(texts, words, percent, common_ngrams(found, common_most), buckets, slice_bytes)
+    columns = _columns(texts, members, words, percent, common_ngrams(found, common_most), buckets, slice_bytes)
     columns = stored(columns.join(likely, "id"), "shared")
     # A partner has at least ceil(t n) n-grams and so shares at least this many columns.
     enough = columns.groupBy("id").agg(F.count("*").alias("met"), F.max("n").alias("n")).where(
         f"met > (n * {percent} + 99) div 100 * {percent} div 1600").select("id")
     columns = stored(columns.join(enough, "id", "left_semi"), "columns")
     # Only these documents are compared; the checkpoint keeps their sets dealt by id.
-    sets = _sets(texts, words, slice_bytes).repartition(partitions, "id").checkpoint()
+    sets = _sets(texts, members, words, slice_bytes).repartition(partitions, "id").checkpoint()
 
     def possible(a: str, b: str) -> str:
         """Whether two sets that share a column can still reach the similarity, by sizes and places."""
@@ -454,6 +460,8 @@ def jaccard_components(
     placed = stored(columns.join(clusters, "id", "left").withColumn("cluster", F.coalesce("cluster", "id")), "placed")
     mixed = placed.groupBy("gram").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low != high").select("gram")
     placed = placed.join(mixed, "gram", "left_semi")
+    enough = placed.groupBy("id").agg(F.count("*").alias("met"), F.max("n").alias("n")).where(f"met > (n * {percent} + 99) div 100 * {percent} div 1600")
+    placed = stored(placed.join(enough.select("id"), "id", "left_semi"), "mixed")
     a, b = placed.alias("a"), placed.alias("b")
     pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.id < b.id AND a.cluster != b.cluster AND {possible('a', 'b')}")).groupBy(
         F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("met"), F.min(F.least("a.n", "b.n")).alias("n")).where(
