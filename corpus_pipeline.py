@@ -46,7 +46,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens placed in sequences of 2048."""
-    return packing.pack_pieces(packing.cut_documents(docs, tokenizer_file("word_bpe_49k.json")))
+    pieces = packing.cut_documents(docs, tokenizer_file("word_bpe_49k.json"), slice_bytes=8 << 20)
+    return packing.pack_pieces(pieces)
 
 
 STAGES = [

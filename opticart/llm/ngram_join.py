@@ -400,7 +400,7 @@ def _tile_links(clusters: DataFrame, sets: DataFrame, percent: int, most_grams:
 
 def jaccard_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
-    common_least: int = 16, common_most: int = 1_000_000, slice_bytes: int = 4 << 20,
+    common_least: int = 16, common_most: int = 1_000_000, slice_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` or more, directly or in steps.
 
