@@ -1,24 +1,34 @@
 """URL filter by mined association rules.
 
-Labelled URLs become sets of tokens.  Parallel FP-growth finds the sets that are frequent with a label; those that
-imply it with enough confidence become rules, without rules that a shorter one already covers.  Sets grow only while
-more than one label occurs with them, so that a long URL that is often repeated does not make all its subsets.  Rules
-are a table that URLs join on each rule's rarest token.
+Labelled URLs become sets of tokens.  Spark's parallel FP-growth finds the combinations that are frequent with a
+label; those that imply it with enough confidence become rules, without rules that a shorter one already covers.
+Tokens that always occur together are mined as one item.  Rules are a table that URLs join on each rule's rarest item.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opticart.session import work_dir
 
+# Tokens are words of letters, so a label with this mark is never taken for one.
+LABEL_MARK = "="
+BLOCK_ROWS = 4096
+RULE = "key string, items array<string>, label string, confidence double, support long"
+
+
+class MinedRules(NamedTuple):
+    """``items``: the item that each token counts as; ``rules``: key (the rarest item), items, label, confidence, support."""
+
+    items: DataFrame
+    rules: DataFrame
+
 
 def url_host(url: Column) -> Column:
     """From the first ``://`` to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; empty without ``://``."""
@@ -49,56 +59,6 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return found
 
 
-def grow_rules(rows: Counter, chosen: tuple[str, ...], least: int, confidence: float) -> Iterator[tuple[tuple[str, ...], str, float, int]]:
-    """Rules (tokens, label, confidence, support) that add tokens to the ``chosen`` ones.
-
-    ``rows`` counts by (other tokens, label) the rows that hold all chosen tokens.  A token that all of them hold, or
-    that leaves one label only, is not combined further: the shorter set has a rule at least as good.
-    """
-    total, labels, met = rows.total(), Counter(), defaultdict(Counter)
-    for (tokens, label), n in rows.items():
-        labels[label] += n
-        for token in tokens:
-            met[token][label] += n
-    mixed = set()
-    for token, counts in met.items():
-        (label, right), size = counts.most_common(1)[0], counts.total()
-        if right < least or size == total:
-            continue
-        if right >= confidence * size and right * total > labels[label] * size:
-            yield (*chosen, token), label, right / size, right
-        if right < size:
-            mixed.add(token)
-    for token in mixed:
-        inner = Counter()
-        for (tokens, label), n in rows.items():
-            if token in tokens:
-                inner[tuple(t for t in tokens[:tokens.index(token)] if t in mixed), label] += n
-        yield from grow_rules(inner, (*chosen, token), least, confidence)
-
-
-def _combinations(sets: DataFrame, words: DataFrame, least: int, confidence: float) -> DataFrame:
-    """Rules of two and more tokens; ``key`` is the rarest.  Each token's task gets what stands before it by frequency."""
-
-    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = Counter()
-        for batch in batches:
-            for before, label, n in zip(*(column.to_pylist() for column in batch.columns[1:])):
-                rows[tuple(before), label] += n
-        word = key[0].as_py()
-        found = [(word, list(tokens), *rest) for tokens, *rest in grow_rules(rows, (word,), least, confidence)]
-        types = (pa.string(), pa.list_(pa.string()), pa.string(), pa.float64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], t) for i, t in enumerate(types)],
-                                         ["key", "tokens", "label", "confidence", "support"])
-
-    mixed = words.where("best.n < total").select("token", "total")
-    ranked = sets.select("*", F.explode("tokens").alias("token")).join(mixed, "token").groupBy("tokens", "label", "n").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("total")).alias("order"), "token")))["token"].alias("ranked"))
-    parts = ranked.select("ranked", "label", "n", F.posexplode("ranked").alias("place", "key"))
-    parts = parts.groupBy("key", F.slice("ranked", F.lit(1), F.col("place")).alias("before"), "label").agg(F.sum("n").alias("n"))
-    return parts.groupBy("key").applyInArrow(run, "key string, tokens array<string>, label string, confidence double, support long")
-
-
 def _stored(rows: DataFrame) -> DataFrame:
     path = f"{work_dir(rows.sparkSession, 'url-rules')}/rows"
     rows.write.parquet(path)
@@ -106,35 +66,70 @@ def _stored(rows: DataFrame) -> DataFrame:
 
 
 def _met(asked: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rows of ``asked`` with each ``rule`` whose tokens are all among theirs."""
-    rules = rules.select("key", F.struct("tokens", "label", "confidence").alias("rule"))
-    return asked.withColumn("key", F.explode("tokens")).join(rules, "key").where(F.size(F.array_except("rule.tokens", "tokens")) == 0)
+    """The rows of ``asked`` with each ``rule`` whose items are all among theirs."""
+    rules = rules.select("key", F.struct("items", "label", "confidence").alias("rule"))
+    return asked.withColumn("key", F.explode("items")).join(rules, "key").where(F.size(F.array_except("rule.items", "items")) == 0)
 
 
-def mine_rules(labelled: DataFrame, least: int = 3, confidence: float = 0.9) -> DataFrame:
-    """Association rules (key, tokens, label, confidence, support) from rows with ``tokens`` and ``label``.
+def _combinations(sets: DataFrame, items: DataFrame, least: int, confidence: float) -> DataFrame:
+    """Rules of two and more items, mined with FP-growth.
+
+    Items that occur with one label only have a rule of their own that no combination betters, and rows with fewer
+    than two other items hold no combination: both are left out.
+    """
+    spark, partitions = sets.sparkSession, int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mixed = items.where("best.n < total").select("token", "item")
+    baskets = sets.select("*", F.explode("tokens").alias("token")).join(mixed, "token").groupBy("tokens", "label", "n").agg(
+        F.collect_set("item").alias("items")).where("size(items) > 1")
+    label = F.concat(F.lit(LABEL_MARK), "label")
+    baskets = _stored(baskets.groupBy(F.array_append(F.array_sort("items"), label).alias("items")).agg(F.sum("n").alias("n")))
+    total = baskets.agg(F.sum("n")).first()[0]
+    if total is None:
+        return spark.createDataFrame([], RULE)
+    # Equal rows are counted by FP-growth itself; they are written out in blocks, spread over the tasks.
+    blocks = baskets.select("items", "n", F.explode(F.expr(f"sequence(0, (n - 1) div {BLOCK_ROWS})")).alias("block")).repartition(partitions)
+    rows = blocks.select("items", F.explode(F.expr(f"sequence(1, least({BLOCK_ROWS}, n - block * {BLOCK_ROWS}))")).alias("copy")).select("items")
+    # Half a row less keeps rounding from raising the least count.
+    mined = FPGrowth(minSupport=min(1.0, (least - 0.5) / total), minConfidence=confidence, numPartitions=partitions).fit(rows)
+    implied = F.col("consequent")[0]
+    rules = _stored(mined.associationRules.where(implied.startswith(LABEL_MARK) & (F.size("antecedent") > 1)).select(
+        F.array_sort("antecedent").alias("items"), F.substring(implied, len(LABEL_MARK) + 1, 1 << 30).alias("label"), "confidence",
+        F.round(F.col("support") * total).cast("long").alias("support")))
+    sizes = items.where("item = token").select("item", "total")
+    return rules.withColumn("item", F.explode("items")).join(sizes, "item").groupBy("items", "label", "confidence", "support").agg(
+        F.min(F.struct("total", "item"))["item"].alias("key")).select("key", "items", "label", "confidence", "support")
+
+
+def mine_rules(labelled: DataFrame, least: int = 3, confidence: float = 0.9) -> MinedRules:
+    """Association rules from rows with ``tokens`` and ``label``.
 
     A rule needs ``least`` rows that it is right about, however many others there are, so that rare hosts get rules too.
-    All tokens of a row count; rows with the same tokens and label are mined as one with their number.
+    All tokens of a row count.  Tokens that occur in the same labelled rows are one item, so that a long path that many
+    URLs share does not make all its subsets.
     """
     rows = labelled.where("label IS NOT NULL AND size(tokens) > 0")
     sets = _stored(rows.groupBy(F.array_sort("tokens").alias("tokens"), "label").agg(F.count("*").alias("n")))
-    words = sets.select(F.explode("tokens").alias("token"), "label", "n").groupBy("token", "label").agg(F.sum("n").alias("n"))
-    words = words.groupBy("token").agg(F.sum("n").alias("total"), F.max(F.struct("n", "label")).alias("best"))
-    words = _stored(words.where(F.col("best.n") >= least))
-    single = words.select(F.col("token").alias("key"), F.array("token").alias("tokens"), "best.label",
-                          (F.col("best.n") / F.col("total")).alias("confidence"), F.col("best.n").alias("support"))
-    found = _stored(single.where(F.col("confidence") >= confidence).union(_combinations(sets, words, least, confidence)))
-    covered = _met(found.where("size(tokens) > 1").select("tokens", "label", "confidence"), found).where(
-        "size(rule.tokens) < size(tokens) AND rule.label = label AND rule.confidence >= confidence")
-    return _stored(found.join(covered.select("tokens").distinct(), "tokens", "left_anti"))
-
-
-def learned_verdicts(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    words = sets.select(F.explode("tokens").alias("token"), "label", "n", F.xxhash64("tokens", "label").alias("place"))
+    words = words.groupBy("token", "label").agg(F.sum("n").alias("n"), F.bit_xor("place").alias("places")).groupBy("token").agg(
+        F.sum("n").alias("total"), F.max(F.struct("n", "label")).alias("best"), F.bit_xor("places").alias("places"))
+    together = Window.partitionBy("total", "best", "places")
+    items = _stored(words.where(F.col("best.n") >= least).withColumn("item", F.min("token").over(together)).drop("places"))
+    single = items.where("item = token").select(
+        F.col("item").alias("key"), F.array("item").alias("items"), "best.label",
+        (F.col("best.n") / F.col("total")).alias("confidence"), F.col("best.n").alias("support"))
+    found = _stored(single.where(F.col("confidence") >= confidence).union(_combinations(sets, items, least, confidence)))
+    covered = _met(found.where("size(items) > 1").select("items", "label", "confidence"), found).where(
+        "size(rule.items) < size(items) AND rule.label = label AND rule.confidence >= confidence")
+    return MinedRules(items.select("token", "item"), _stored(found.join(covered.select("items").distinct(), "items", "left_anti")))
+
+
+def learned_verdicts(sets: DataFrame, mined: MinedRules) -> DataFrame:
     """For each distinct ``tokens`` that meets a rule, the most confident one's label as ``learned``; block comes after
     allow in ties."""
     best = F.max(F.struct("rule.confidence", "rule.label"))
-    return _met(sets.select("tokens").distinct(), rules).groupBy("tokens").agg(best["label"].alias("learned"))
+    asked = sets.select("tokens").distinct().withColumn("token", F.explode("tokens")).join(mined.items, "token").groupBy("tokens").agg(
+        F.collect_set("item").alias("items"))
+    return _met(asked, mined.rules).groupBy("tokens").agg(best["label"].alias("learned"))
 
 
 def judge_urls(

@@ -119,6 +119,15 @@ def test_every_mined_rule_counts(spark):
     assert found.where("verdict = 'block'").count() == found.count() == 677
 
 
+def test_repeated_rows_count_fully_and_no_labels_give_no_rules(spark):
+    rows = [(["x", "y"], "block", 9001), (["x", "y"], "allow", 999), (["x", "z"], "allow", 5000), (["y", "z"], "allow", 9000), (None, "block", 5), (["x"], None, 5)]
+    frame = spark.createDataFrame(rows, "tokens array<string>, label string, n int").withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
+    found = {(tuple(r["items"]), r.label): (r.support, r.key) for r in url_rules.mine_rules(frame).rules.collect()}
+    assert found == {(("x", "y"), "block"): (9001, "x"), (("z",), "allow"): (14000, "z")}
+    assert url_rules.mine_rules(frame.where("label IS NULL")).rules.isEmpty()
+    assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string"), [("net/", "block")]).isEmpty()
+
+
 def test_archives_return_every_payload(spark, tmp_path):
     payloads = ["", None, "short", "short", "é" * 60, "é" * 60, "x" * 100, "x" * 100, "long\r\n\r\n" * 9000]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://h/{i} \n", p) for i, p in enumerate(payloads)], "page_id long, url string, html string")
