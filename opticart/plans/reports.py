@@ -36,9 +36,11 @@ def _category_match(category: str):
     return F.lower(F.col("category")).contains(category.lower())
 
 
-def brand_profitability(db: Mapping[str, DataFrame], min_margin: float = 0.20) -> DataFrame:
+def brand_profitability(db: Mapping[str, DataFrame], min_margin: float = 0.20, top_n: int | None = None) -> DataFrame:
     """Revenue, cost, profit and margin per brand, for brands whose margin is strictly above ``min_margin``.
 
+    ``top_n`` keeps that many brands, those with the highest margins.
+
     Cost is units bought times the product's unweighted mean delivered unit cost (0 if never costed).
     """
     mean_cost = (
@@ -67,9 +69,10 @@ def brand_profitability(db: Mapping[str, DataFrame], min_margin: float = 0.20) -
         )
         .where(F.col("profit_margin") > F.lit(min_margin))
     )
-    return with_fallback_row(result, (NO_DATA, 0, 0, 0, 0)).orderBy(
+    ranked = with_fallback_row(result, (NO_DATA, 0, 0, 0, 0)).orderBy(
         F.desc_nulls_last("profit_margin"), F.asc_nulls_last("brand")
     )
+    return ranked if top_n is None else ranked.limit(top_n)
 
 
 def eligible_customers(db: Mapping[str, DataFrame], as_of, min_age: int | None = None, max_age: int | None = None):

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from opticart.plans import models
+from opticart.plans import models, reports
 from opticart.sources.tables import load_tables
 
 
@@ -32,6 +32,10 @@ def test_forecast_beats_or_matches_seasonal_naive(db):
     out = models.product_demand_forecast(db)
     assert out.where(F.col("forecast_units") < 0).count() == 0
     assert out.select("product_id").distinct().count() == out.count()
+    new = db["product"].limit(1).withColumn("product_id", F.lit(-1).cast("long"))
+    with_new = models.product_demand_forecast(dict(db) | {"product": db["product"].unionByName(new)})
+    (row,) = with_new.where("product_id = -1").collect()
+    assert (row.last_quarter_units, row.same_quarter_last_year_units) == (0.0, 0.0)
 
 
 def test_segments_cover_every_buying_customer(db):
@@ -46,13 +50,25 @@ def test_affinity_never_recommends_bought_products(db):
     recs = models.customer_product_affinity(db, top_n=3)
     bought = db["buys_details"].select("cust_person_id", "product_id").distinct()
     assert recs.join(bought, ["cust_person_id", "product_id"]).count() == 0
-    assert recs.groupBy("cust_person_id").count().where("count > 3").count() == 0
-
-
-def test_staffing_model_one_row_per_month(db):
-    out = models.store_staffing_model(db)
+    buyers = db["buys_details"].where("product_id IS NOT NULL").groupBy("cust_person_id", "product_id").agg(F.sum("quantity").alias("n"))
+    catalogue = buyers.where("n > 0").select("product_id").distinct()
+    left = buyers.where("n > 0").select("cust_person_id").distinct().where("cust_person_id IS NOT NULL").join(
+        buyers.join(catalogue, "product_id").groupBy("cust_person_id").agg(F.count("*").alias("had")), "cust_person_id")
+    want = left.select("cust_person_id", F.least(F.lit(3), F.lit(catalogue.count()) - F.col("had")).alias("n")).where("n > 0")
+    found = recs.groupBy("cust_person_id").agg(F.count("*").alias("n"))
+    assert want.exceptAll(found.select("cust_person_id", F.col("n").cast("long"))).isEmpty()
+    assert found.count() == want.count()
+
+
+def test_staffing_model_predicts_months_it_has_not_seen(db):
+    out = models.store_staffing_model(db).orderBy("year_month").collect()
     months = db["sells_details"].select(F.date_format("date_sold", "yyyy-MM")).distinct().count()
-    assert out.count() == months
+    assert [r.period for r in out] == ["fitted"] * (months - 6) + ["held_out"] * 6 + ["future"] * 3
+    known = [r for r in out if r.period == "held_out"]
+    mean = sum(r.units for r in out[:-9]) / (months - 6)
+    error = sum(abs(r.units - r.predicted_units) for r in known)
+    assert error <= 0.7 * sum(abs(r.units - mean) for r in known)
+    assert all(r.units is None and r.predicted_units > 0 for r in out[-3:])
 
 
 def test_dense_ids_are_consecutive_and_unique(spark):
@@ -70,3 +86,8 @@ def test_refund_exposure_adds_up_over_active_plans(db):
     refunds = active.agg(F.sum(F.col("refund_amt").cast("double"))).first()[0]
     assert sum(r.refund_total or 0.0 for r in out) == pytest.approx(refunds)
     assert all((r.expected_refunds or 0.0) <= (r.refund_total or 0.0) + 1e-6 for r in out)
+
+
+def test_profitability_keeps_the_best_brands(db):
+    every = reports.brand_profitability(db, min_margin=-10.0).collect()
+    assert len(every) > 3 and reports.brand_profitability(db, min_margin=-10.0, top_n=3).collect() == every[:3]
