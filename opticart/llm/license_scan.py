@@ -37,6 +37,11 @@ def phrase(text: str, label: str) -> Template:
     return Template(label, text, text, 1.0, True)
 
 
+def name(label: str, text: str) -> Template:
+    """A short name, all words of which must stand."""
+    return Template(label, text, text, 1.0)
+
+
 PHRASES = (
     phrase("gnu general public license", "gpl"),
     phrase("apache license", "apache"),
@@ -57,7 +62,28 @@ NOTICES = (
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
     Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    Template("apache-2.0", "you may not use this file except in compliance with the license", "except in compliance with the license"),
+    Template("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission", "endorse or promote products derived from"),
+)
+#: Versions as they are spelled in names of licences.
+NAMES = (
+    name("gpl-3.0", "general public license v3"),
+    name("gpl-2.0", "general public license v2"),
+    name("gpl-3.0", "gplv3"),
+    name("gpl-2.0", "gplv2"),
+    name("gpl-3.0", "gpl v3"),
+    name("gpl-2.0", "gpl v2"),
+    name("lgpl", "lgplv3"),
+    name("agpl", "agplv3"),
+    name("mpl-2.0", "mozilla public license 2 0"),
+    name("mpl-2.0", "mozilla public license version 2 0"),
 )
+#: Identifiers of the SPDX licence list, as words, with their labels.
+SPDX_NAMES = {
+    "gpl 2 0": "gpl-2.0", "gpl 3 0": "gpl-3.0", "lgpl": "lgpl", "agpl": "agpl", "apache 2 0": "apache-2.0", "mpl 2 0": "mpl-2.0", "mit": "mit",
+    "bsd": "bsd", "bsd 3 clause": "bsd-3-clause", "isc": "isc", "unlicense": "unlicense", "cc0": "cc0", "epl 2 0": "epl-2.0",
+}
+SPDX_LINES = tuple(name(label, f"spdx license identifier {words}") for words, label in SPDX_NAMES.items())
 
 
 def _words(text: Column) -> Column:
@@ -93,7 +119,7 @@ INDEX_TYPE = (
 
 
 def scan_licenses(
-    docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES + NAMES + SPDX_LINES, id_col: str = "doc_id", text_col: str = "text",
     rare_words: int = 2,
 ) -> DataFrame:
     """Find licence notices in every whole text.

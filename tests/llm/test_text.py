@@ -103,6 +103,19 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert ngram_join.jaccard_components(frame(spark, ["x"]).where("false")).count() == 0
 
 
+def test_each_licence_template_finds_its_notice_and_no_near_miss(spark):
+    # Made-up texts: each notice between other words, whole and with the last word of its key phrase replaced.
+    templates = license_scan.NOTICES + license_scan.NAMES + license_scan.SPDX_LINES
+    miss = [t.text.replace(t.key, " ".join([*t.key.split()[:-1], "otherwise"])) for t in templates]
+    spelled = ["GNU General Public License v3.0", "// SPDX-License-Identifier: GPL-3.0-only", "GPLv2", "Mozilla Public License 2.0"]
+    texts = [f"See: {t.text.upper()}, please." for t in templates] + [f"See: {m}, please." for m in miss] + spelled
+    found = {r.doc_id: {s.label for s in r.spans if not s.basic} for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
+    for i, t in enumerate(templates):
+        assert t.label in found[i], t
+        assert t.label not in found[len(templates) + i], t
+    assert [found[2 * len(templates) + i] for i in range(4)] == [{"gpl-3.0"}, {"gpl-3.0"}, {"gpl-2.0"}, {"mpl-2.0"}]
+
+
 def test_licence_phrases_are_found_at_every_place(spark):
     texts = ODD + ["Under the GNU General  Public-License, version 3. MIT license", "cc by cc by-NC", "the mit. License", "submit license", "Apache", "mİt license"]
     found = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
