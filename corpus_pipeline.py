@@ -35,7 +35,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     rows, key = docs, "doc_id"
     if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        key, path = "row_number", f"{work_dir(spark, 'numbered')}/rows"
+        # Longer than every column's name, so that it overwrites none.
+        key, path = "row_number".ljust(max(map(len, docs.columns)) + 1, "_"), f"{work_dir(spark, 'numbered')}/rows"
         ordered = docs.dropDuplicates(["doc_id", "text"]).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
         ordered.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
         rows = spark.read.parquet(path)
