@@ -1,9 +1,11 @@
 """Near-duplicate embeddings by an epsilon grid order join.
 
 Unit vectors are projected on their leading principal dimensions and sorted by grid cells as wide as the largest
-distance of a link.  The sorted sequence is cut into blocks; intervals of blocks are joined recursively, and pairs
-of intervals whose bounding boxes lie farther apart than that distance are skipped with all they hold.  The pairs
-of blocks that remain are compared in full.
+distance of a link.  The sorted sequence is cut into blocks, and pairs of blocks whose bounding boxes lie farther
+apart than that distance are skipped.  The pairs that remain are compared in full.
+
+Each task reads two stretches of blocks from where they are stored and compares them, so that no vector is shuffled
+or written again for the blocks it is compared with: disk use grows with the vectors, not with their pairs.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ from opticart.llm.components import connected_components
 from opticart.llm.flat import rows_per_batch
 from opticart.session import checkpoint_root
 
-FAN_OUT = 8
 MARGIN = 1e-4
+#: Blocks that one stretch holds at most, and stretches that few vectors are cut into, so that all cores get pairs.
+STRETCH_BLOCKS = 32
+LEAST_STRETCHES = 8
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -121,8 +125,9 @@ def cosine_components(
     kind = groups.schema["vector"].dataType.simpleString()
     cells, places = [f"c{k}" for k in range(axes)], [f"p{k}" for k in range(axes)]
     placed = groups.mapInArrow(project, f"vector {kind}, id long, copies long, " + ", ".join([f"{c} int" for c in cells] + [f"{p} double" for p in places]))
-    spans = max(1, -(-count // block_rows))
-    ordered = placed.repartitionByRange(spans, *cells, *places).sortWithinPartitions(*cells, *places)
+    blocks_needed = -(-count // block_rows)
+    stretches = max(min(LEAST_STRETCHES, blocks_needed), -(-blocks_needed // STRETCH_BLOCKS))
+    ordered = placed.repartitionByRange(stretches, *cells, *places).sortWithinPartitions(*cells, *places).coalesce(stretches)
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 20
@@ -139,7 +144,6 @@ def cosine_components(
 
     bounds = [f"{side}{k}" for side in ("lo", "hi") for k in range(axes)]
     blocks = ordered.mapInArrow(block, "block long, ids binary, copies binary, unit binary, " + ", ".join(f"{x} double" for x in bounds)).checkpoint()
-    pairs = _near_pairs(blocks.select("block", *bounds), axes, reach)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def read(row: dict, side: str) -> dict:
@@ -152,9 +156,11 @@ def cosine_components(
                 found = _compare(read(row, "1"), None if row["a"] == row["b"] else read(row, "2"), threshold)
                 yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1].astype(np.int64)), pa.array(found[2])], ["id", "links", "root"])
 
-    sides = [blocks.select(F.col("block").alias(name), *(F.col(c).alias(c + side) for c in ("ids", "copies", "unit"))) for name, side in (("a", "1"), ("b", "2"))]
+    one, two = (blocks.select(F.col("block").alias(name), *(F.col(c).alias(c + side) for c in ("ids", "copies", "unit", *bounds))) for name, side in (("a", "1"), ("b", "2")))
+    gap = " + ".join(f"power(greatest(0, lo{k}1 - hi{k}2, lo{k}2 - hi{k}1), 2)" for k in range(axes))
+    pairs = one.join(two.hint("shuffle_replicate_nl"), F.expr(f"a <= b AND {gap} <= {reach * reach}"))
     with rows_per_batch(spark, 8):
-        links = pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(compare, "id long, links long, root long").checkpoint()
+        links = pairs.drop(*(c + side for c in bounds for side in "12")).mapInArrow(compare, "id long, links long, root long").checkpoint()
     found = connected_components(links, "id", "root").select("id", F.col("component_id").alias("found"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     groups = groups.join(counts, "id", "left").join(found, "id", "left").select(
@@ -163,20 +169,3 @@ def cosine_components(
     return everyone.join(groups, F.col("vector") == F.col("own"), "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
-
-def _near_pairs(boxes: DataFrame, axes: int, reach: float) -> DataFrame:
-    """Pairs of blocks (a <= b) whose boxes come within ``reach``, found from long intervals down to blocks."""
-    levels = [boxes.withColumnRenamed("block", "part")]
-    while levels[-1].count() > FAN_OUT:
-        levels.append(levels[-1].groupBy(F.expr(f"part div {FAN_OUT}").alias("part")).agg(
-            *(F.min(f"lo{k}").alias(f"lo{k}") for k in range(axes)), *(F.max(f"hi{k}").alias(f"hi{k}") for k in range(axes))))
-    gap = " + ".join(f"power(greatest(0, a.lo{k} - b.hi{k}, b.lo{k} - a.hi{k}), 2)" for k in range(axes))
-    near = F.expr(f"a.part <= b.part AND {gap} <= {reach * reach}")
-    one, two = (levels[-1].withColumn("top", F.lit(0)).alias(x) for x in "ab")
-    pairs = one.join(two, F.col("a.top") == F.col("b.top")).where(near).select(F.col("a.part").alias("a"), F.col("b.part").alias("b")).checkpoint()
-    for level in reversed(levels[:-1]):
-        inner = level.withColumn("above", F.expr(f"part div {FAN_OUT}"))
-        upper = pairs.select(F.col("a").alias("above_a"), F.col("b").alias("above_b"))
-        pairs = upper.join(inner.alias("a"), F.expr("above_a = a.above")).join(inner.alias("b"), F.expr("above_b = b.above")).where(near).select(
-            F.col("a.part").alias("a"), F.col("b.part").alias("b")).checkpoint()
-    return pairs

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import re
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -36,6 +37,20 @@ def test_embedding_groups_equal_brute_force(spark):
     assert embedding_dedup.cosine_components(frame.where("vec_id >= 300")).where("n_links = 0 AND kept").count() == 6
 
 
+def test_embeddings_are_not_shuffled_for_each_comparison(spark):
+    rows = np.random.default_rng(6).normal(size=(2000, 64))
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {f: f.stat().st_size for d in folders for f in Path(d).rglob("shuffle_*.data")}
+    before, limit = shuffled(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        embedding_dedup.cosine_components(frame, 0.95, block_rows=64)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(size for f, size in shuffled().items() if f not in before) < 8 * rows.nbytes
+
+
 def test_top_matches_equal_brute_force(spark):
     frame, rows = vectors(spark)
     whole = np.floor(256 * np.vstack((rows, np.zeros(16)))).astype(int)
