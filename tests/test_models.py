@@ -46,6 +46,12 @@ def test_segments_cover_every_buying_customer(db):
     assert sorted(spend) == [0, 1, 2, 3] and [spend[k] for k in sorted(spend)] == sorted(spend.values())
 
 
+def test_customer_figures_are_stored_before_they_are_clustered(db, capsys):
+    models.customer_rfm(db).explain()
+    plan = capsys.readouterr().out
+    assert "ExistingRDD" in plan and "Exchange" not in plan and "Sort" not in plan
+
+
 def test_affinity_never_recommends_bought_products(db):
     recs = models.customer_product_affinity(db, top_n=3)
     bought = db["buys_details"].select("cust_person_id", "product_id").distinct()
