@@ -80,19 +80,22 @@ def primary_key_violations(db: Mapping[str, DataFrame], tables=TABLE_NAMES) -> D
 def foreign_key_violations(db: Mapping[str, DataFrame], references=REFERENCES) -> DataFrame:
     """Reference values that name no parent row, with how many child rows carry each.
 
-    Values of a reference of several columns are joined with '|'; one with a null part passes.
+    Values of a reference of several columns are joined with '|'; one with a null part passes.  Child and parent
+    values are counted together in one aggregation, which holds each distinct value once and sorts nothing.
     """
     parts = []
     for ref in references:
         names = [f"_v{i}" for i in range(len(ref.columns))]
         renamed = lambda columns: [f"`{c}` AS {n}" for c, n in zip(columns, names)]
-        values = db[ref.child].selectExpr(*renamed(ref.columns)).dropna().groupBy(*names).agg(F.count(F.lit(1)).alias("child_rows"))
-        parents = db[ref.parent].selectExpr(*renamed(ref.parent_columns)).dropna().distinct()
+        children = db[ref.child].selectExpr(*renamed(ref.columns), "1L AS child_rows", "false AS known")
+        parents = db[ref.parent].selectExpr(*renamed(ref.parent_columns), "0L AS child_rows", "true AS known")
+        values = children.unionByName(parents).dropna(subset=names).groupBy(*names).agg(
+            F.sum("child_rows").alias("child_rows"), F.max("known").alias("known"))
         parts.append(
-            values.join(parents, names, "left_anti").selectExpr(
+            values.where("NOT known").selectExpr(
                 f"'{ref.label}' AS reference",
                 f"{key_text_sql(names)} AS orphan_value",
-                "CAST(child_rows AS BIGINT) AS child_rows",
+                "child_rows",
             )
         )
     return _union_all(parts)

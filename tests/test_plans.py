@@ -44,3 +44,9 @@ def test_revenue_share_reads_only_needed_columns(db):
     plan = _plan(reports.supplier_revenue_share(db))
     assert "ReadSchema: struct<product_id:bigint,quantity:int>" in plan or "product_id#" in plan
     assert "total_sale_value" not in plan and "payment_method" not in plan
+
+
+def test_reference_audit_joins_and_sorts_nothing(spark, sf001, capsys):
+    quality.foreign_key_violations(load_tables(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Join" not in plan and "Sort" not in plan
