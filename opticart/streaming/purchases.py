@@ -221,7 +221,7 @@ def stream_customer_visits(
     )
     log = Changelog(output, ["cust_person_id", "buy_date"], CUSTOMER_DAY_SCHEMA)
     run_available(per_day.writeStream.outputMode("update").foreachBatch(changelog_sink(log)), checkpoint)
-    runs = sessions_by_gap(log.current(spark), "cust_person_id", "buy_date", gap_days)
+    runs = sessions_by_gap(log.current(spark, together="cust_person_id"), "cust_person_id", "buy_date", gap_days)
     return runs.groupBy("cust_person_id", "_run").agg(
         F.min("buy_date").alias("visit_start"), F.max("buy_date").alias("visit_end"),
         F.sum("lines").cast("long").alias("lines"), F.sum("units").cast("long").alias("units"),

@@ -98,3 +98,8 @@ def test_changelog_snapshots_keep_the_current_values(spark, tmp_path):
     assert got == [(0, 4), (10, 0), (11, 1), (12, 2), (13, 3), (14, 4)]
     assert os.path.isdir(tmp_path / "log" / "snapshots" / "v=000000000003")
     assert sorted(tuple(r) for r in log.current(spark, upto=2).collect()) == [(0, 2), (10, 0), (11, 1), (12, 2)]
+
+
+def test_visits_are_drawn_after_one_shuffle(spark, sf001, tmp_path, capsys):
+    purchases.stream_customer_visits(spark, sf001, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
