@@ -16,12 +16,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from opticart.operators.relational import spread_nulls
-from opticart.session import checkpoint_root
+from opticart.session import checkpoint_root, work_dir
 from opticart.sources.schema import MODEL, QUANTITY_RANGE, TABLES, TableSpec
 from opticart.sources.tables import read_table
 
+#: So many values of a reference without a parent are sent to every task, rather than moving whole rows to them.
+FEW_VALUES = 1_000_000
+
 # Load order: parents before children; each reference names the loaded parent it is checked against.
 LOAD_ORDER: tuple[tuple[str, tuple[tuple[str, str, str], ...]], ...] = (
     ("person", ()),
@@ -64,42 +68,44 @@ def type_problem(spec: TableSpec) -> Column:
     return problem
 
 
-def _duplicate_problem(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Flag distinct rows sharing a key: all of them, or for detail tables all but a unique newest load."""
-    key = list(spec.key)
-    keyed = rows.where(F.greatest(*[F.col(k).isNotNull() for k in key]) if len(key) > 1 else F.col(key[0]).isNotNull())
-    if spec.version_column:
-        v = spec.version_column
-        stats = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_versions"), F.max(v).alias("_newest"))
-        ties = keyed.join(stats, key).where(F.col(v) == F.col("_newest")).groupBy(*key).agg(F.count(F.lit(1)).alias("_ties"))
-        return stats.join(ties, key).select(*key, "_versions", "_newest", "_ties")
-    return keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_versions"))
+def _orphans(rows: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
+    """Values of ``column`` that no parent has, as text in ``_ref``; stored, and joined as a broadcast if they are few."""
+    children = rows.select(F.col(column).cast("string").alias("_ref"), F.lit(False).alias("_known"))
+    known = parents.select(F.col(parent_column).cast("string").alias("_ref"), F.lit(True).alias("_known"))
+    values = children.union(known).where("_ref IS NOT NULL").groupBy("_ref").agg(F.max("_known").alias("_known"))
+    found = values.where("NOT _known").select("_ref", F.lit(True).alias("_orphan")).checkpoint()
+    return F.broadcast(found) if found.count() <= FEW_VALUES else found
 
 
 def settle_table(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], refs) -> DataFrame:
-    """Distinct conformed rows with a ``_problem`` column (null when the row loads)."""
+    """Distinct conformed rows with a ``_problem`` column (null when the row loads).
+
+    Whole rows are shuffled once, by their key; copies, versions of a key and its newest load are all told there.
+    """
     key = list(spec.key)
-    distinct = conform(rows, spec).groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_copies"))
-    dup = _duplicate_problem(distinct, spec)
-    flagged = distinct.join(dup, key, "left")
+    checkpoint_root(rows.sparkSession)
+    conformed = conform(rows, spec)
+    same_key = Window.partitionBy(*key)
+    flagged = conformed.repartition(*key).groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
+        "_versions", F.count(F.lit(1)).over(same_key))
     null_key = F.greatest(*[F.col(k).isNull() for k in key]) if len(key) > 1 else F.col(key[0]).isNull()
+    keep = F.col("_versions") == 1
     if spec.version_column:
-        keep = (F.col("_versions") == 1) | ((F.col(spec.version_column) == F.col("_newest")) & (F.col("_ties") == 1))
-    else:
-        keep = F.col("_versions") == 1
+        newest = F.col(spec.version_column) == F.col("_newest")
+        flagged = flagged.withColumn("_newest", F.max(spec.version_column).over(same_key)).withColumn(
+            "_ties", F.nullif(F.count(F.when(newest, 1)).over(same_key), F.lit(0)))
+        keep = keep | (newest & (F.col("_ties") == 1))
     problem = (
         F.when(null_key, F.lit("null_key"))
         .when(type_problem(spec).isNotNull(), type_problem(spec))
         .when(~F.coalesce(keep, F.lit(True)), F.lit("duplicate_key"))
     )
     flagged = flagged.withColumn("_problem", problem)
-    for i, (column, parent, parent_column) in enumerate(refs):
-        known = parents[parent].select(F.col(parent_column).cast("string").alias("_ref")).distinct().withColumn(f"_ok{i}", F.lit(True))
-        flagged = flagged.withColumn("_ref", spread_nulls(column, key)).join(known, "_ref", "left").drop("_ref").withColumn(
-            "_problem",
-            F.when(F.col("_problem").isNull() & F.col(column).isNotNull() & F.col(f"_ok{i}").isNull(),
-                   F.lit(f"orphan:{column}")).otherwise(F.col("_problem")),
-        )
+    for column, parent, parent_column in refs:
+        orphans = _orphans(conformed, column, parents[parent], parent_column)
+        flagged = flagged.withColumn("_ref", spread_nulls(column, key)).join(orphans, "_ref", "left").withColumn(
+            "_problem", F.when(F.col("_problem").isNull() & F.col("_orphan"), F.lit(f"orphan:{column}")).otherwise(F.col("_problem")),
+        ).drop("_ref", "_orphan")
     return flagged.select(*spec.column_names, "_copies", "_problem")
 
 
@@ -141,8 +147,10 @@ def load_into(spark: SparkSession, raw_dir: str, store) -> DataFrame:
     """Load every raw table of ``raw_dir``, parents before children.
 
     ``store.keep(name, rows)`` takes the rows that load and returns the stored table; ``store.reject(name, rows)``
-    takes the others with their ``broken_rule`` and number of ``copies``.
+    takes the others with their ``broken_rule`` and number of ``copies``.  Each table's judged rows are kept as Parquet
+    in the session's shared folder, where they take a fraction of a checkpoint's room.
     """
+    settled_dir = work_dir(spark, "settled")
     loaded: dict[str, DataFrame] = {}
     counts = []
     for name, refs in LOAD_ORDER:
@@ -151,8 +159,8 @@ def load_into(spark: SparkSession, raw_dir: str, store) -> DataFrame:
         settled = settle_table(raw, spec, loaded, refs)
         if name == "employee":
             settled = _supervisor_check(settled)
-        checkpoint_root(spark)
-        settled = settled.checkpoint(eager=True)
+        settled.write.parquet(f"{settled_dir}/{name}")
+        settled = spark.read.parquet(f"{settled_dir}/{name}")
         loaded[name] = store.keep(name, settled.where(F.col("_problem").isNull()).select(*spec.column_names))
         store.reject(name, settled.where(F.col("_problem").isNotNull()).select(
             *spec.column_names, F.col("_problem").alias("broken_rule"), F.col("_copies").alias("copies")))
