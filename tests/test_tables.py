@@ -1,6 +1,9 @@
 import os
 
 from opticart.sources import tables
+from opticart.sources import loader
+from opticart.sources.schema import TABLES
+from opticart.sources.tables import read_table
 from opticart.sources.schema import TABLE_NAMES
 
 
@@ -18,3 +21,9 @@ def test_command_line_lists_every_job():
     assert {"brand_profitability", "load_raw_tables", "run_report_suite", "stream_daily_sales",
             "delete_persons_with_rules", "warranty_claim_model"} <= names
     assert "report_suite_job" not in names
+
+
+def test_loader_shuffles_whole_rows_once(spark, sf001, capsys):
+    spec = TABLES["buys_details"]
+    loader.settle_table(read_table(spark, sf001, "buys_details"), spec, {}, ()).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
