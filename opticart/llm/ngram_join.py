@@ -8,7 +8,8 @@ pass over all n-grams drops every document whose n-grams are mostly its own.
 
 Groups of near copies never become pairs of rows: documents gather in clusters around hubs, the central ones of
 those that share a column.  Within a cluster the whole incidence matrix is multiplied in tiles, and only links that
-connect documents leave a tile.
+connect documents leave a tile.  Documents of different clusters meet in tiles too where many of them share a column,
+so that pairs of rows come from columns of few documents only and grow no faster than the input.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ ORDER_BITS = 32
 BLOCK_COLUMNS = 2_000_000
 MEMBER_BITS = 1 << 26
 HUBS = 2
+#: Documents that share a column become pairs of rows only if they are no more than this.
+FEW_SHARERS = 16
 _KIND = np.ones(256, np.uint8)
 _KIND[list(WHITESPACE)] = 0
 _PLACE = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5,
@@ -398,6 +401,16 @@ def _tile_links(clusters: DataFrame, sets: DataFrame, percent: int, most_grams:
     return rows.select("id", "grams", "cluster", "x", "y").groupBy("cluster", "x", "y").applyInArrow(compare, "a long, b long")
 
 
+def crowds_and_rest(columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents of crowded columns (id and ``crowd``, the smallest id of those so joined), and the other columns.
+
+    All documents of a crowded column are in one crowd, so that those of different crowds share other columns only.
+    """
+    crowded = columns.groupBy("gram").agg(F.count("*").alias("sharers"), F.min("id").alias("b")).where(F.col("sharers") > FEW_SHARERS)
+    met = columns.join(crowded, "gram").select(F.col("id").alias("a"), "b")
+    return connected_components(met).select("id", F.col("component_id").alias("crowd")), columns.join(crowded, "gram", "left_anti")
+
+
 def jaccard_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
     common_least: int = 16, common_most: int = 1_000_000, slice_bytes: int = 2 << 20,
@@ -462,8 +475,15 @@ def jaccard_components(
     placed = placed.join(mixed, "gram", "left_semi")
     enough = placed.groupBy("id").agg(F.count("*").alias("met"), F.max("n").alias("n")).where(f"met > (n * {percent} + 99) div 100 * {percent} div 1600")
     placed = stored(placed.join(enough.select("id"), "id", "left_semi"), "mixed")
+    crowds, rest = crowds_and_rest(placed)
+    crowds = stored(crowds, "crowds")
+    # Documents of one cluster have met already.
+    members = placed.select("id", F.col("cluster").alias("group")).distinct().join(crowds.withColumnRenamed("crowd", "cluster"), "id")
+    links = links.union(_tile_links(members, sets, percent))
+    placed = rest.join(crowds, "id", "left").withColumn("crowd", F.coalesce("crowd", "id"))
     a, b = placed.alias("a"), placed.alias("b")
-    pairs = a.join(b, F.expr(f"a.gram = b.gram AND a.id < b.id AND a.cluster != b.cluster AND {possible('a', 'b')}")).groupBy(
+    pairs = a.join(b, F.expr(
+        f"a.gram = b.gram AND a.id < b.id AND a.cluster != b.cluster AND a.crowd != b.crowd AND {possible('a', 'b')}")).groupBy(
         F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("met"), F.min(F.least("a.n", "b.n")).alias("n")).where(
         f"met > n * {percent} div 1600").select("a", "b")
     pairs = stored(_near(pairs, sets, percent), "pairs")

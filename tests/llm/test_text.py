@@ -103,6 +103,24 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert ngram_join.jaccard_components(frame(spark, ["x"]).where("false")).count() == 0
 
 
+def test_documents_of_crowded_columns_form_crowds(spark):
+    sharers = {1: range(40), 2: range(30, 60), 3: (70, 71), 4: (5, 80), 5: range(100, 120)}
+    columns = spark.createDataFrame([(gram, i) for gram, ids in sharers.items() for i in ids], "gram long, id long")
+    crowds, rest = ngram_join.crowds_and_rest(columns)
+    assert {r.id: r.crowd for r in crowds.collect()} == {**dict.fromkeys(range(60), 0), **dict.fromkeys(range(100, 120), 100)}
+    assert sorted((r.gram, r.id) for r in rest.collect()) == [(3, 70), (3, 71), (4, 5), (4, 80)]
+
+
+def test_jaccard_links_between_clusters_are_found_in_crowds(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FEW_SHARERS", 1)
+    order = np.random.default_rng(5)
+    passages = [" ".join(f"p{i}w{j}" for j in range(40)) for i in range(60)]
+    texts = [" ".join(passages[i] for i in order.choice(60, 12, replace=False)) for _ in range(120)]
+    texts += [text.replace(passages[i % 60], f"other words {i}") for i, text in enumerate(texts)] + [f"{text} {passages[i % 60]}" for i, text in enumerate(texts)]
+    found = ngram_join.jaccard_components(frame(spark, texts), common_least=4)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_components(texts)
+
+
 def test_each_licence_template_finds_its_notice_and_no_near_miss(spark):
     # Made-up texts: each notice between other words, whole and with the last word of its key phrase replaced.
     templates = license_scan.NOTICES + license_scan.NAMES + license_scan.SPDX_LINES
