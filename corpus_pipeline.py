@@ -47,7 +47,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens placed in sequences of 2048."""
-    pieces = packing.cut_documents(docs, tokenizer_file("word_bpe_49k.json"), slice_bytes=8 << 20)
+    pieces = packing.cut_documents(docs, tokenizer_file("word_bpe_49k.json"), slice_bytes=2 << 20)
     return packing.pack_pieces(pieces)
 
 

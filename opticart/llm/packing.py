@@ -25,6 +25,7 @@ from opticart.session import checkpoint_root
 CLASSES = 32
 MOST_PARTS = 4
 WORDS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 16
 
 #: Pairs of neighbouring bytes to keep together: words are cut at white space and between an ASCII letter and a
 #: stop or mark, where the word pattern of the tokenizer cuts as well.
@@ -46,7 +47,8 @@ def load_tokenizer(path: str):
 def encode_words(words: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words on end, and the number of ids of each word.
 
-    Words are encoded in long texts, kept apart by a special token, which no word pattern reaches across.
+    Words are encoded in long texts, kept apart by a special token, which no word pattern reaches across.  Of a few texts
+    at a time only the ids are kept: the library's results hold many times their size in tokens and offsets.
     """
     tokenizer = load_tokenizer(path)
     mark_id, mark = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
@@ -54,8 +56,8 @@ def encode_words(words: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     alone = pc.match_substring(words, mark).to_numpy(zero_copy_only=False)
     listed = pc.if_else(pa.array(alone), "", words).to_pylist()
     texts = [mark.join(listed[at:at + WORDS_AT_ONCE]) + mark for at in range(0, len(listed), WORDS_AT_ONCE)]
-    coded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ids = np.concatenate([np.array(x.ids, np.uint32) for x in coded] or [np.zeros(0, np.uint32)])
+    coded = (tokenizer.encode_batch_fast(texts[at:at + TEXTS_AT_ONCE], add_special_tokens=False) for at in range(0, len(texts), TEXTS_AT_ONCE))
+    ids = np.concatenate([np.array(x.ids, np.uint32) for some in coded for x in some] or [np.zeros(0, np.uint32)])
     marks = ids == mark_id
     lengths = np.diff(np.flatnonzero(marks), prepend=-1) - 1
     ids = ids[~marks]

@@ -58,6 +58,27 @@ def test_packing_places_every_token_once(spark):
     assert sum(r.length for r in packed) > 0.93 * 2048 * len(by_sequence)
 
 
+def test_words_are_encoded_a_few_texts_at_a_time(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, sizes = packing.load_tokenizer(path), []
+
+    class Counted:
+        def __getattr__(self, name):
+            return getattr(whole, name)
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return whole.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(packing, "load_tokenizer", lambda _: Counted())
+    words = [f"word{i}" for i in range(20 * packing.WORDS_AT_ONCE + 1)]
+    ids, lengths = packing.encode_words(pa.array(words), path)
+    assert sum(sizes) == 21 and max(sizes) <= 16
+    ends = np.cumsum(lengths)
+    for row in (0, 15999, 16000, 20000):
+        assert ids[ends[row] - lengths[row]:ends[row]].tolist() == whole.encode(words[row], add_special_tokens=False).ids
+
+
 def test_least_squares_find_known_mixtures():
     patterns = packing.window_patterns(8, 3)
     true = np.zeros(patterns.shape[1])
