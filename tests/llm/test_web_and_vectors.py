@@ -71,6 +71,27 @@ def test_components_follow_long_chains(spark):
     assert connected_components(links).select("component_id").distinct().count() == 1
 
 
+def test_components_of_few_links_take_few_tasks(spark):
+    links = spark.range(1, 3000).select("id", (F.col("id") - F.col("id") % 50).alias("hub"))
+    partitions = 64
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    tracker, group = spark.sparkContext.statusTracker(), "components of few links"
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup(group, group)
+        found = {r.id: r.component_id for r in connected_components(links, "id", "hub").collect()}
+        stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        tasks = sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert found == {i: i - i % 50 for i in range(3000)}
+    assert tasks < 8 * partitions
+
+
 def test_urls_follow_the_longest_rule_or_mined_ones(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("org/", "allow")]
     urls = ["HTTP://A.Example.NET/en/x?q#f", "http://example.net/de/", "http://xexample.net/en/", "http://net", "mailto:x", None, "http://b.org/a://c/d",
