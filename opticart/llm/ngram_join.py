@@ -463,7 +463,7 @@ def jaccard_components(
     # A hub with a fifth of a document's deciding columns puts both into one cluster.
     near = stored(best.where(f"5 * best.met > n - (n * {percent} + 99) div 100 + n * {percent} div 1600").select("a", "best.b"), "hubs")
     with rows_per_batch(spark, 1000):
-        links = _linked(_near(near, sets, percent), sets, percent).checkpoint()
+        links = stored(_linked(_near(near, sets, percent), sets, percent), "near-links")
     groups = connected_components(links).select(F.col("id").alias("own"), F.col("component_id").alias("group"))
     clusters = stored(connected_components(near).select("id", F.col("component_id").alias("cluster")), "clusters")
     grouped = clusters.join(groups, F.col("id") == F.col("own"), "left").select("id", "cluster", F.coalesce("group", "id").alias("group"))
@@ -488,7 +488,7 @@ def jaccard_components(
         f"met > n * {percent} div 1600").select("a", "b")
     pairs = stored(_near(pairs, sets, percent), "pairs")
     with rows_per_batch(spark, 1000):
-        links = links.union(_linked(pairs, sets, percent)).checkpoint()
+        links = stored(links.union(_linked(pairs, sets, percent)), "links")
 
     groups = connected_components(links).withColumnRenamed("id", "own")
     classes = classes.join(groups, F.col("id") == F.col("own"), "left").select(
