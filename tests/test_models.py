@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,26 @@ def test_affinity_never_recommends_bought_products(db):
     assert found.count() == want.count()
 
 
+def test_affinity_scores_customers_in_slices_not_in_pairs_of_blocks(db, capsys):
+    models.customer_product_affinity(db).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "CartesianProduct" not in plan
+
+
+def test_best_products_leave_out_what_was_bought(monkeypatch):
+    monkeypatch.setattr(models, "SCORES_AT_ONCE", 8)  # two customers at a time
+    product = {7: (2, [1.0, 0.0]), 8: (0, [1.0, 0.0]), 9: (1, [0.0, 2.0]), 10: (3, [3.0, 0.0])}
+    customer = {4: [1.0, 0.0], 5: [0.0, 1.0], 6: [1.0, 1.0]}
+    rows = [{"id": i, "features": f, "product_id": p} for p, (i, f) in product.items()]
+    rows += [{"id": i, "features": f, "product_id": None} for i, f in customer.items()]
+    had = [(6, 0), (4, 3), (6, 1), (5, 2), (6, 2)]
+    got = models.best_not_had(
+        pa.Table.from_pylist(rows[::-1], pa.schema({"id": pa.int32(), "features": pa.list_(pa.float32()), "product_id": pa.int64()})),
+        pa.table({"user": [u for u, _ in had], "item": [i for _, i in had], "cust_person_id": [100 + u for u, _ in had]}), 2)
+    assert sorted(tuple(r.values()) for r in got.to_pylist()) == [
+        (104, 1, 7, 1.0), (104, 2, 8, 1.0), (105, 1, 9, 2.0), (105, 2, 8, 0.0), (106, 1, 10, 3.0)]
+
+
 def test_staffing_model_predicts_months_it_has_not_seen(db):
     out = models.store_staffing_model(db).orderBy("year_month").collect()
     months = db["sells_details"].select(F.date_format("date_sold", "yyyy-MM")).distinct().count()
