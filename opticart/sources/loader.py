@@ -26,6 +26,9 @@ from opticart.sources.tables import read_table
 #: So many values of a reference without a parent are sent to every task, rather than moving whole rows to them.
 FEW_VALUES = 1_000_000
 
+#: So many whole rows go to one task on average, so that it can group and sort them in its memory.
+TASK_ROWS = 250_000
+
 # Load order: parents before children; each reference names the loaded parent it is checked against.
 LOAD_ORDER: tuple[tuple[str, tuple[tuple[str, str, str], ...]], ...] = (
     ("person", ()),
@@ -81,12 +84,14 @@ def settle_table(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
     """Distinct conformed rows with a ``_problem`` column (null when the row loads).
 
     Whole rows are shuffled once, by their key; copies, versions of a key and its newest load are all told there.
+    The number of tasks follows the number of rows: larger tables take more tasks, not larger ones that spill to disk.
     """
     key = list(spec.key)
     checkpoint_root(rows.sparkSession)
     conformed = conform(rows, spec)
     same_key = Window.partitionBy(*key)
-    flagged = conformed.repartition(*key).groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
+    tasks = 1 + rows.count() // TASK_ROWS
+    flagged = conformed.repartition(tasks, *key).groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
         "_versions", F.count(F.lit(1)).over(same_key))
     null_key = F.greatest(*[F.col(k).isNull() for k in key]) if len(key) > 1 else F.col(key[0]).isNull()
     keep = F.col("_versions") == 1

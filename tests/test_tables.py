@@ -27,3 +27,10 @@ def test_loader_shuffles_whole_rows_once(spark, sf001, capsys):
     spec = TABLES["buys_details"]
     loader.settle_table(read_table(spark, sf001, "buys_details"), spec, {}, ()).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_loader_gives_larger_tables_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(loader, "TASK_ROWS", 100)
+    rows = read_table(spark, sf001, "buys_details")
+    settled = loader.settle_table(rows, TABLES["buys_details"], {}, ())
+    assert settled.rdd.getNumPartitions() == 1 + rows.count() // 100
